@@ -121,8 +121,9 @@ def sql(template: str, c: str) -> str:
     return template.format(c=c)
 
 
-def word_match_sql(c: str, term: str) -> str:
-    escaped = term.replace("'", "''")
+def word_match_sql(c: str, term_expr: str) -> str:
+    """Whole-word, case-insensitive match of the term given by SQL ``term_expr``."""
     return (
-        f"coalesce(regexp_matches({c}, '(^|[^\\p{{L}}\\p{{N}}_])\\Q{escaped}\\E($|[^\\p{{L}}\\p{{N}}_])', 'i'), false)"
+        f"coalesce(regexp_matches({c}, '(^|[^\\p{{L}}\\p{{N}}_])\\Q' || {term_expr} || "
+        f"'\\E($|[^\\p{{L}}\\p{{N}}_])', 'i'), false)"
     )
