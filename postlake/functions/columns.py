@@ -100,6 +100,12 @@ def mention_handles(c) -> Column:
     return F.transform(F.coalesce(handles, F.array().cast("array<string>")), F.lower)
 
 
+def n_elements(c) -> Column:
+    """Number of elements of an array; 0 for a null array."""
+    c = _col(c)
+    return F.when(c.isNull(), F.lit(0)).otherwise(F.size(c))
+
+
 def whole_seconds(later, earlier) -> Column:
     """Whole seconds from ``earlier`` to ``later`` (timestamps)."""
     return F.unix_seconds(_col(later)) - F.unix_seconds(_col(earlier))

@@ -9,6 +9,7 @@ rows are replaced.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,3 +89,52 @@ def write_parquet(df: DataFrame, dest: str, partition_by: Sequence[str] = (), mo
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(dest)
+
+
+def _sql_literal(value) -> str:
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if hasattr(value, "isoformat"):
+        return f"DATE '{value.isoformat()}'"
+    return str(value)
+
+
+def replace_partitions(
+    df: DataFrame,
+    dest: str,
+    partition_by: Sequence[str],
+    emptied: Sequence[dict] = (),
+) -> None:
+    """Replace the partitions of ``dest`` that ``df`` covers; leave the rest.
+
+    Rows are written with dynamic partition overwrite, which replaces exactly
+    the partitions that receive rows. ``emptied`` lists partitions (as
+    {column: value}) that the caller owns but that now have no rows; they are
+    emptied with a static ``INSERT OVERWRITE ... PARTITION`` so a rerun that
+    finds nothing does not leave stale rows behind.
+    """
+    spark = df.sparkSession
+    cols = list(partition_by)
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*cols)
+        .parquet(dest)
+    )
+    if not emptied:
+        return
+    table = f"postlake_replace_{uuid.uuid4().hex}"
+    data_cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    spark.sql(
+        f"CREATE TABLE `{table}` ({data_cols}) USING parquet "
+        f"PARTITIONED BY ({', '.join(f'`{c}`' for c in cols)}) LOCATION {_sql_literal(dest)}"
+    )
+    try:
+        nulls = ", ".join(
+            f"CAST(NULL AS {f.dataType.simpleString()})" for f in df.schema.fields if f.name not in cols
+        )
+        for part in emptied:
+            spec = ", ".join(f"`{c}` = {_sql_literal(part[c])}" for c in cols)
+            spark.sql(f"INSERT OVERWRITE TABLE `{table}` PARTITION ({spec}) SELECT {nulls} WHERE false")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS `{table}`")
