@@ -19,7 +19,8 @@ from postlake.functions.columns import (
     sql,
     word_match_sql,
 )
-from postlake.operators import activity, selection
+from postlake.operators import activity, replies, selection
+from postlake.plans.gold import KEPT_POSTS_SQL
 from postlake.plans.params import (
     FOCAL_ID_SQL,
     LATEST_PROCESS_DATE_SQL,
@@ -286,3 +287,35 @@ where a.process_date = {LATEST_PROCESS_DATE_SQL}
   and a.id in (select author_id from posts where process_date = {LATEST_PROCESS_DATE_SQL}
                and author_id is not null)
 """
+
+
+def run_focal_response_times(spark, root, focal_id: str | None = None):
+    focal_id = focal_id or focal_account(spark, root)
+    return replies.focal_response_times(_posts(spark, root), focal_id)
+
+
+def run_unanswered_replies(spark, root, focal_id: str | None = None):
+    focal_id = focal_id or focal_account(spark, root)
+    return replies.unanswered_replies(_posts(spark, root), focal_id)
+
+
+FOCAL_RESPONSE_TIMES_SQL = f"""
+with f as (select {FOCAL_ID_SQL} as fid),
+k as ({KEPT_POSTS_SQL.format(keys='id', src='posts')}),
+kt as (select *, {_T} as t from k where {_T} is not null),
+r as (select kt.* from kt, f where in_reply_to_user_id = fid and author_id is not null and author_id <> fid),
+fp as (select conversation_id, t from kt, f where author_id = fid and conversation_id is not null),
+a as (select r.id, r.conversation_id, r.t as replied_at,
+             (select min(fp.t) from fp where fp.conversation_id = r.conversation_id and fp.t > r.t) as answered_at
+      from r)
+select id, conversation_id, replied_at, answered_at,
+       trunc((epoch_us(answered_at) - epoch_us(replied_at)) / 1000000)::bigint as response_seconds
+from a
+"""
+
+UNANSWERED_REPLIES_SQL = f"""
+with t as ({FOCAL_RESPONSE_TIMES_SQL})
+select cast(replied_at as date) as reply_date, count(*)::bigint as n_replies,
+       count(answered_at)::bigint as n_answered, (count(*) - count(answered_at))::bigint as n_unanswered
+from t group by 1
+"""
