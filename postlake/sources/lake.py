@@ -37,3 +37,21 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     configure(spark)
     return spark.read.parquet(table_path(root, name))
+
+
+def read_stream(spark: SparkSession, root: str, name: str, **options) -> DataFrame:
+    """A table as a file stream: new files under it become new micro-batches.
+
+    A table stored as one ``<name>.parquet`` file is streamed from its folder
+    with a file-name filter; a table directory is streamed as is. The schema
+    is taken from the table itself (file streams need a declared schema).
+    """
+    configure(spark)
+    path = table_path(root, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    if path.endswith(".parquet"):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
+    return reader.parquet(path)
