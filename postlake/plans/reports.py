@@ -19,7 +19,7 @@ from postlake.functions.columns import (
     sql,
     word_match_sql,
 )
-from postlake.operators import activity, replies, selection
+from postlake.operators import activity, graph, replies, selection, sketches
 from postlake.plans.gold import KEPT_POSTS_SQL
 from postlake.plans.params import (
     FOCAL_ID_SQL,
@@ -319,3 +319,41 @@ select cast(replied_at as date) as reply_date, count(*)::bigint as n_replies,
        count(answered_at)::bigint as n_answered, (count(*) - count(answered_at))::bigint as n_unanswered
 from t group by 1
 """
+
+
+def run_approx_distinct_authors_daily(spark, root):
+    return sketches.approx_distinct_authors_daily(_posts(spark, root))
+
+
+def run_approx_like_quantiles(spark, root):
+    return sketches.approx_like_quantiles(_posts(spark, root))
+
+
+def run_approx_top_authors(spark, root):
+    return sketches.approx_top_authors(_posts(spark, root))
+
+
+def run_reply_graph_components(spark, root):
+    return graph.connected_components(_posts(spark, root))
+
+
+def run_account_rank(spark, root):
+    return graph.account_rank(_posts(spark, root))
+
+
+REPLY_GRAPH_COMPONENTS_SQL = """
+with recursive e as (
+  select distinct author_id as a, in_reply_to_user_id as b from posts
+  where author_id is not null and in_reply_to_user_id is not null and author_id <> in_reply_to_user_id
+  union
+  select distinct in_reply_to_user_id, author_id from posts
+  where author_id is not null and in_reply_to_user_id is not null and author_id <> in_reply_to_user_id),
+lab(v, c) using key (v) as (
+  select a, min(least(a, b)) from e group by a
+  union
+  select e.b, min(lab.c) from lab join e on lab.v = e.a
+  group by e.b having min(lab.c) < (select l2.c from recurring.lab l2 where l2.v = e.b)),
+final as (select v, c from lab)
+select v as account_id, c as component_id, (count(*) over (partition by c))::bigint as component_size
+from final
+"""

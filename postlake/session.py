@@ -68,7 +68,14 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/postlake/{label}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder (reliable checkpoint)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    The result's plan starts at that table, so iterative jobs keep short plans,
+    and a lost executor never forces recomputation of earlier steps. One job,
+    where an RDD checkpoint would compute the data twice.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
