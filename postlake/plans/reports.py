@@ -19,7 +19,7 @@ from postlake.functions.columns import (
     sql,
     word_match_sql,
 )
-from postlake.operators import activity, graph, replies, selection, sketches
+from postlake.operators import activity, graph, learning, replies, selection, sketches
 from postlake.plans.gold import KEPT_POSTS_SQL
 from postlake.plans.params import (
     FOCAL_ID_SQL,
@@ -29,6 +29,7 @@ from postlake.plans.params import (
     focal_account,
     latest_date,
 )
+from postlake.session import fresh_dir
 from postlake.sources.lake import read_table
 
 # Default half-open range of posts_in_time_range: one week of run intervals.
@@ -357,3 +358,14 @@ final as (select v, c from lab)
 select v as account_id, c as component_id, (count(*) over (partition by c))::bigint as component_size
 from final
 """
+
+
+def run_like_count_model(spark, root, model_path: str | None = None):
+    """Train the like-count model, save it, and score the held-out posts."""
+    return learning.like_count_model(
+        _posts(spark, root), read_table(spark, root, "accounts"), model_path or fresh_dir(spark, "like-model")
+    )
+
+
+def run_post_topic_clusters(spark, root):
+    return learning.post_topics(_posts(spark, root))
