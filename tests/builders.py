@@ -34,3 +34,34 @@ def engagement_case(spark: SparkSession) -> DataFrame:
         {"id": i, "author_id": a, "conversation_id": c, "in_reply_to_user_id": r, "created_at": t}
         for i, a, c, r, t in rows
     ])
+
+
+def page_row(run_id, query, label, page_no, landed_at, posts=None, users=None, next_token=None,
+             result_count=None):
+    """One bronze page; ``posts`` are (id, author_id, conversation_id, in_reply_to_user_id, created_at)."""
+    data = None
+    if posts is not None:
+        data = [
+            {"author_id": a, "conversation_id": c, "created_at": t, "id": i, "in_reply_to_user_id": r,
+             "public_metrics": {"like_count": 1, "quote_count": 0, "reply_count": 0, "retweet_count": 0},
+             "text": f"post {i}"}
+            for i, a, c, r, t in posts
+        ]
+    includes = None
+    if users is not None:
+        includes = {"users": [{"created_at": "2020-01-01T00:00:00.000Z", "id": u, "name": f"N{u}",
+                               "username": f"u{u}"} for u in users]}
+    meta = {
+        "newest_id": posts[0][0] if posts else None,
+        "next_token": next_token,
+        "oldest_id": posts[-1][0] if posts else None,
+        "result_count": len(posts or []) if result_count is None else result_count,
+    }
+    return {"run_id": run_id, "query": query, "extract_date": label, "page_no": page_no,
+            "landed_at": landed_at, "data": data, "includes": includes, "meta": meta}
+
+
+def pages_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    from postlake.sources.schemas import BRONZE_TYPE
+
+    return spark.createDataFrame([tuple(r[f] for f in BRONZE_TYPE.fieldNames()) for r in rows], BRONZE_TYPE)
