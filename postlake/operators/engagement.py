@@ -6,7 +6,7 @@ replied to the focal account.
 
 Two counting modes:
 
-* ``pairs`` counts joined pairs the way the original gold job did: a post is
+* ``pairs`` counts joined pairs, the historical gold definition: a post is
   matched with *every* row written by the focal account in the same
   conversation (any date), so duplicate rows on either side multiply the sums.
 * ``posts`` first keeps one row per post id and counts each post at most once.

@@ -18,7 +18,7 @@ from postlake.sources.lake import read_table
 
 
 def run_daily_engagement(spark: SparkSession, root: str, focal_id: str | None = None) -> DataFrame:
-    """Gold rows counted as joined pairs, as the original gold job counts them."""
+    """Gold rows counted as joined pairs (the lake's historical gold definition)."""
     focal_id = focal_id or focal_account(spark, root)
     return eng.daily_engagement_pairs(read_table(spark, root, "posts"), focal_id)
 
