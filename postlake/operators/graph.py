@@ -107,7 +107,7 @@ def account_rank(
     later, which changes the path to the fixed point but not the fixed point.
     """
     spark = posts.sparkSession
-    edges = weighted_reply_edges(posts)
+    edges = cut_lineage(weighted_reply_edges(posts), "rank-edges")
     out_w = edges.groupBy(F.col("src").alias("v")).agg(F.sum("w").alias("out_weight"))
     in_w = edges.groupBy(F.col("dst").alias("v")).agg(F.sum("w").alias("in_weight"))
     vertices = edges.select(F.col("src").alias("v")).unionByName(edges.select(F.col("dst").alias("v"))).distinct()
@@ -132,8 +132,9 @@ def account_rank(
         .unionByName(vertices.select(sink.alias("src"), F.col("v").alias("dst"), F.lit(1.0 / n).alias("p")))
     )
     links = cut_lineage(links, "rank-links")
-    nodes = cut_lineage(
-        vertices.select("v").unionByName(spark.range(1).select(sink.alias("v"))), "rank-nodes"
+    zeros = cut_lineage(
+        vertices.select("v").unionByName(spark.range(1).select(sink.alias("v"))).withColumn("c", F.lit(0.0)),
+        "rank-nodes",
     )
     ranks = cut_lineage(
         vertices.select("v", F.lit(1.0 / n).alias("rank")).unionByName(
@@ -146,24 +147,29 @@ def account_rank(
         # written out; convergence is checked between consecutive blocks.
         nxt = ranks
         for _ in range(CHECKPOINT_EVERY):
+            # Contributions along edges plus a zero for every vertex, summed in
+            # one aggregation: a vertex without incoming edges keeps its row.
             flows = (
                 links.join(nxt.withColumnRenamed("v", "src"), "src")
-                .groupBy(F.col("dst").alias("v"))
-                .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
+                .select(F.col("dst").alias("v"), (F.col("rank") * F.col("p")).alias("c"))
+                .unionByName(zeros)
+                .groupBy("v")
+                .agg(F.sum("c").alias("inflow"))
             )
-            inflow = F.coalesce(F.col("inflow"), F.lit(0.0))
-            nxt = nodes.join(flows, "v", "left").select(
+            nxt = flows.select(
                 "v",
-                F.when(F.col("v") == sink, inflow)
-                .otherwise(F.lit((1.0 - damping) / n) + F.lit(damping) * inflow)
+                F.when(F.col("v") == sink, F.col("inflow"))
+                .otherwise(F.lit((1.0 - damping) / n) + F.lit(damping) * F.col("inflow"))
                 .alias("rank"),
             )
-        nxt = cut_lineage(nxt, "ranks")
-        delta = (
-            nxt.alias("a").join(ranks.alias("b"), "v")
-            .agg(F.sum(F.abs(F.col("a.rank") - F.col("b.rank"))))
-            .collect()[0][0]
+        # The change since the previous block is written with the block, so
+        # the convergence check reads one small column instead of a join.
+        block = nxt.join(ranks.withColumnRenamed("rank", "_before"), "v").select(
+            "v", "rank", F.abs(F.col("rank") - F.col("_before")).alias("_change")
         )
+        block = cut_lineage(block, "ranks")
+        delta = block.agg(F.sum("_change")).collect()[0][0]
+        nxt = block.select("v", "rank")
         ranks = nxt
         if delta is not None and delta < tolerance:
             break

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from postlake.functions.columns import event_date
 from postlake.operators.dedup import keep_first, latest_post_rows
+from postlake.session import cut_lineage
 
 # Held-out posts: ids ending in 0 or 1. Within the training ids, those ending
 # in 2 validate the model's settings before the final fit.
@@ -108,7 +109,8 @@ def like_count_model(posts: DataFrame, accounts: DataFrame | None = None,
     never read before scoring. ``accounts`` is accepted for author features
     and not needed by this model.
     """
-    labelled = post_kind(labelled_posts(posts)).select("id", "author_id", "kind", "y")
+    # One row per post, small next to silver: written once, read by every step.
+    labelled = cut_lineage(post_kind(labelled_posts(posts)).select("id", "author_id", "kind", "y"), "likes")
     held = F.col("id").rlike(HELD_OUT_PATTERN)
     training = labelled.where(~held)
     validation = F.col("id").rlike(VALIDATION_PATTERN)
@@ -133,10 +135,12 @@ TOKEN_PATTERN = r"[^\p{L}\p{N}_#]+"
 
 def post_topics(posts: DataFrame, k: int = TOPIC_COUNT, vocab_size: int = 5000) -> DataFrame:
     """Topic of every post (one row per post id), per term and creation day."""
-    kept = latest_post_rows(posts).where(F.col("text").isNotNull()).select(
+    # The fit makes several passes (vocabulary, IDF, k-means); they read the
+    # de-duplicated texts from one written table instead of re-deduplicating.
+    kept = cut_lineage(latest_post_rows(posts).where(F.col("text").isNotNull()).select(
         "id", "query", event_date("created_at").alias("created_date"),
         F.regexp_replace("text", r"@\w+|https?://\S+", " ").alias("clean_text"),
-    )
+    ), "topic-texts")
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="clean_text", outputCol="tokens", pattern=TOKEN_PATTERN, minTokenLength=2),
         StopWordsRemover(inputCol="tokens", outputCol="words"),
