@@ -36,7 +36,18 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> D
     return picked.select(*keys, *[F.col(f"_pick.{c}").alias(c) for c in rest]).select(*df.columns)
 
 
-def latest_post_rows(posts: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
-    """One row per post id (or per ``keys``): latest process_date first."""
+def latest_post_rows(
+    posts: DataFrame, keys: Sequence[str] = ("id",), columns: Sequence[str] | None = None
+) -> DataFrame:
+    """One row per post id (or per ``keys``): latest process_date first.
+
+    ``columns`` limits what the chosen rows carry: columns a caller does not
+    need (long texts above all) then never enter the shuffle, which Catalyst
+    cannot prune from inside the aggregated struct by itself.
+    """
     order = [F.lit(0) - F.unix_date("process_date")] + [F.col(c) for c in POST_TIE_BREAK]
-    return keep_first(posts.where(F.col("id").isNotNull()), list(keys), order)
+    rows = posts.where(F.col("id").isNotNull())
+    if columns is not None:
+        needed = dict.fromkeys([*keys, *columns, "process_date", *POST_TIE_BREAK])
+        rows = rows.select(*needed)
+    return keep_first(rows, list(keys), order)

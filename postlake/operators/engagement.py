@@ -27,6 +27,9 @@ from pyspark.sql import functions as F
 from postlake.functions.columns import event_date, weekday
 from postlake.operators.dedup import latest_post_rows
 
+# Post columns the engagement counts read.
+ENGAGEMENT_COLUMNS = ("id", "author_id", "conversation_id", "in_reply_to_user_id", "created_at")
+
 GOLD_COLUMNS = (
     "created_date",
     "n_posts",
@@ -112,7 +115,7 @@ def engagement_counts(flagged: DataFrame, focal_id, keys: tuple[str, ...] = ())
 
 def daily_engagement_posts(posts: DataFrame, focal_id: str) -> DataFrame:
     """Gold rows counting each post id at most once."""
-    kept = latest_post_rows(posts).withColumn("created_date", event_date("created_at"))
+    kept = latest_post_rows(posts, columns=ENGAGEMENT_COLUMNS).withColumn("created_date", event_date("created_at"))
     flagged = _focal_flagged(kept, focal_id)
     return _finish(engagement_counts(flagged, F.lit(focal_id)))
 
@@ -134,7 +137,7 @@ def engagement_per_term(posts: DataFrame, watchlist: DataFrame) -> DataFrame:
     terms = watchlist.select("query", "focal_account_id")
     tracked = posts.join(terms, "query", "left_semi")
     kept = (
-        latest_post_rows(tracked, keys=("query", "id"))
+        latest_post_rows(tracked, keys=("query", "id"), columns=ENGAGEMENT_COLUMNS)
         .join(terms, "query")
         .withColumn("created_date", event_date("created_at"))
     )

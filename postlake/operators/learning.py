@@ -34,10 +34,13 @@ MIN_AUTHOR_POSTS = (5, 10, 20, 40, None)
 MEDIAN_ACCURACY = 10_000
 
 
-def labelled_posts(posts: DataFrame) -> DataFrame:
+def labelled_posts(posts: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """One row per id (latest process_date, then most likes) with y = ln(1 + likes)."""
     order = [F.lit(0) - F.unix_date("process_date"), F.col("like_count").isNull(), F.lit(0) - F.col("like_count")]
-    kept = keep_first(posts.where(F.col("id").isNotNull()), ["id"], order)
+    rows = posts.where(F.col("id").isNotNull())
+    if columns is not None:
+        rows = rows.select(*dict.fromkeys(["id", *columns, "process_date", "like_count"]))
+    kept = keep_first(rows, ["id"], order)
     return kept.where(F.col("like_count").isNotNull()).withColumn("y", F.log1p(F.col("like_count").cast("double")))
 
 
@@ -110,7 +113,8 @@ def like_count_model(posts: DataFrame, accounts: DataFrame | None = None,
     and not needed by this model.
     """
     # One row per post, small next to silver: written once, read by every step.
-    labelled = cut_lineage(post_kind(labelled_posts(posts)).select("id", "author_id", "kind", "y"), "likes")
+    kinds = post_kind(posts).select("id", "author_id", "kind", "process_date", "like_count")
+    labelled = cut_lineage(labelled_posts(kinds, ("author_id", "kind")).select("id", "author_id", "kind", "y"), "likes")
     held = F.col("id").rlike(HELD_OUT_PATTERN)
     training = labelled.where(~held)
     validation = F.col("id").rlike(VALIDATION_PATTERN)
@@ -137,7 +141,7 @@ def post_topics(posts: DataFrame, k: int = TOPIC_COUNT, vocab_size: int = 5000)
     """Topic of every post (one row per post id), per term and creation day."""
     # The fit makes several passes (vocabulary, IDF, k-means); they read the
     # de-duplicated texts from one written table instead of re-deduplicating.
-    kept = cut_lineage(latest_post_rows(posts).where(F.col("text").isNotNull()).select(
+    kept = cut_lineage(latest_post_rows(posts, columns=("query", "text")).where(F.col("text").isNotNull()).select(
         "id", "query", event_date("created_at").alias("created_date"),
         F.regexp_replace("text", r"@\w+|https?://\S+", " ").alias("clean_text"),
     ), "topic-texts")

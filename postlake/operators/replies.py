@@ -27,7 +27,7 @@ from postlake.operators.dedup import latest_post_rows
 
 def focal_response_times(posts: DataFrame, focal_id: str) -> DataFrame:
     kept = (
-        latest_post_rows(posts)
+        latest_post_rows(posts, columns=("id", "author_id", "conversation_id", "in_reply_to_user_id", "created_at"))
         .withColumn("t", post_time("created_at"))
         .where(F.col("t").isNotNull())
     )
