@@ -78,6 +78,31 @@ def interval_end(label) -> Column:
     return interval_start(F.date_add(label, 1))
 
 
+def interval_labels(label) -> Column:
+    """Text labels of a run interval: ``yyyy-MM-dd``, ``yyyyMMdd`` and its bounds.
+
+    The bounds are written as the search service expects them, with a
+    literal ``.00Z`` ending (for example ``2024-03-04T09:00:00.00Z``).
+    """
+    bound = "yyyy-MM-dd'T'HH:mm:ss'.00Z'"
+    return F.struct(
+        F.date_format(label, "yyyy-MM-dd").alias("label"),
+        F.date_format(label, "yyyyMMdd").alias("compact_label"),
+        F.date_format(interval_start(label), bound).alias("start_time"),
+        F.date_format(interval_end(label), bound).alias("end_time"),
+    )
+
+
+def page_cursor(payload) -> Column:
+    """The cursor to the next page in a raw response (null on the last page)."""
+    return F.get_json_object(_col(payload), "$.meta.next_token")
+
+
+def encode_page(page) -> Column:
+    """A decoded page back to one line of JSON text."""
+    return F.to_json(_col(page))
+
+
 def weekday(d) -> Column:
     """English three-letter day name (Mon to Sun); null for a null date."""
     return F.date_format(_col(d), "E")

@@ -52,6 +52,26 @@ def recorded_work_list(spark: SparkSession, root: str) -> list[dict]:
     return [r.asDict() for r in work.collect()]
 
 
+def extract_and_load(spark: SparkSession, intervals: list[dict], bronze: str, lake: str, **transport) -> DataFrame:
+    """Backfill: extract a set of intervals, land them, and rebuild their silver.
+
+    All intervals go through one extraction job (one partition each) and one
+    silver write; rerunning the same intervals gives the same tables. Returns
+    the silver posts of those intervals.
+    """
+    from postlake.plans.silver import read_silver, write_silver
+
+    configure(spark)
+    landed = land_extract(search.extract(spark, intervals, **transport), bronze)
+    pages = landed.withColumn("run_id", F.lit(None).cast("bigint")).withColumn(
+        "landed_at", F.lit(None).cast("timestamp")
+    )
+    write_silver(pages, lake)
+    covered = pages.select("query", F.col("extract_date").alias("process_date")).distinct()
+    posts = read_silver(spark, lake)
+    return posts.join(covered, ["query", "process_date"], "left_semi").select(*posts.columns)
+
+
 def run_search_extract(spark: SparkSession, root: str, bronze: str | None = None) -> DataFrame:
     """Re-extract every replayable interval from the recorded responses and land it."""
     configure(spark)

@@ -11,8 +11,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postlake.session import configure
+from postlake.sources.schemas import PAGE_TYPE
 
 # The lake's own tables.
 TABLES = (
@@ -55,3 +58,32 @@ def read_stream(spark: SparkSession, root: str, name: str, **options) -> DataFra
     if path.endswith(".parquet"):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
     return reader.parquet(path)
+
+
+def read_json_pages(spark: SparkSession, path: str, schema: StructType | None = PAGE_TYPE) -> DataFrame:
+    """Bronze pages stored as JSON Lines (one response per line).
+
+    With the declared page schema (the default) a day without posts or
+    without replies still has every column; ``schema=None`` infers the schema
+    instead, which keeps keys the declared schema does not know. Partition
+    folders such as ``extract_date=2024-03-04`` become columns.
+    """
+    configure(spark)
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(path)
+
+
+def read_partition(spark: SparkSession, root: str, **partition) -> DataFrame:
+    """One partition of a partitioned table, keeping the partition columns.
+
+    Reading ``root`` and filtering on the partition columns lets Spark list
+    only the matching folders (partition pruning), and ``basePath`` keeps the
+    columns when a caller points at a leaf folder directly.
+    """
+    configure(spark)
+    df = spark.read.option("basePath", root).parquet(root)
+    for column, value in partition.items():
+        df = df.where(F.col(column) == F.lit(value))
+    return df
