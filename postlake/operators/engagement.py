@@ -81,7 +81,7 @@ def daily_engagement_pairs(posts: DataFrame, focal_id: str) -> DataFrame:
     other_author = F.col("author_id").isNotNull() & (F.col("author_id") != F.lit(focal_id))
     m = F.when(other_author, F.coalesce(F.col("focal_rows"), F.lit(0))).otherwise(F.lit(0))
     replies = F.when(F.col("in_reply_to_user_id") == F.lit(focal_id), F.greatest(m, F.lit(1))).otherwise(0)
-    return _finish(
+    return finish_gold(
         joined.groupBy("created_date").agg(
             F.count_distinct("id").alias("n_posts"),
             F.count_distinct("conversation_id").alias("n_conversation"),
@@ -117,7 +117,7 @@ def daily_engagement_posts(posts: DataFrame, focal_id: str) -> DataFrame:
     """Gold rows counting each post id at most once."""
     kept = latest_post_rows(posts, columns=ENGAGEMENT_COLUMNS).withColumn("created_date", event_date("created_at"))
     flagged = _focal_flagged(kept, focal_id)
-    return _finish(engagement_counts(flagged, F.lit(focal_id)))
+    return finish_gold(engagement_counts(flagged, F.lit(focal_id)))
 
 
 def daily_engagement(posts: DataFrame, focal_id: str, count: str = "pairs") -> DataFrame:
@@ -149,10 +149,11 @@ def engagement_per_term(posts: DataFrame, watchlist: DataFrame) -> DataFrame:
     )
     flagged = kept.join(focal_conv, ["query", "conversation_id"], "left")
     out = engagement_counts(flagged, F.col("focal_account_id"), keys=("query", "focal_account_id"))
-    return _finish(out.drop("focal_account_id"), leading=("query",))
+    return finish_gold(out.drop("focal_account_id"), leading=("query",))
 
 
-def _finish(df: DataFrame, leading: tuple[str, ...] = ()) -> DataFrame:
+def finish_gold(df: DataFrame, leading: tuple[str, ...] = ()) -> DataFrame:
+    """Gold columns in order, sums as BIGINT and the weekday name."""
     return df.select(
         *leading,
         "created_date",

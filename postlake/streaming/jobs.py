@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.functions.columns import INTERVAL_DATE_SQL, POST_TIME_SQL, interval_date, post_time, sql
+from postlake.functions.columns import INTERVAL_DATE_SQL, POST_TIME_SQL, event_date, interval_date, post_time, sql
 from postlake.operators import engagement, flatten, sessions
+from postlake.operators.dedup import latest_post_rows
 from postlake.plans.gold import DAILY_ENGAGEMENT_POSTS_SQL
 from postlake.plans.params import focal_account
 from postlake.plans.silver import BACKFILL_SILVER_SQL, read_silver, write_silver
@@ -110,29 +111,86 @@ def author_sessions(spark: SparkSession, root: str, state_dir: str, **source_opt
     return _finish(state, spark, empty)
 
 
+def _kept_engagement_rows(rows: DataFrame) -> DataFrame:
+    kept = latest_post_rows(rows, columns=engagement.ENGAGEMENT_COLUMNS)
+    return kept.withColumn("created_date", event_date("created_at"))
+
+
+def _null_safe_semi(df: DataFrame, keys: DataFrame, column: str, how: str = "left_semi") -> DataFrame:
+    return df.join(keys, df[column].eqNullSafe(keys[column]), how)
+
+
+def restate_engagement(
+    stored: DataFrame, earlier: DataFrame, batch: DataFrame, previous: DataFrame | None, focal_id: str
+) -> DataFrame:
+    """Gold after a micro-batch, recomputing only the days the batch can change.
+
+    ``stored`` holds every row so far, ``earlier`` the rows before this batch.
+    A re-delivered post can leave one day and join another, and a focal post
+    that appears or moves changes ``focal_conversation`` of every post in its
+    conversation, on any day. Those days are recomputed from their posts'
+    kept rows; every other day of ``previous`` is kept as it was.
+    """
+    fid = F.lit(focal_id)
+    touched = batch.where(F.col("id").isNotNull()).select("id").distinct()
+    moved = _kept_engagement_rows(earlier.join(touched, "id", "left_semi")).unionByName(
+        _kept_engagement_rows(stored.join(touched, "id", "left_semi"))
+    )
+    focal_moves = moved.where((F.col("author_id") == fid) & F.col("conversation_id").isNotNull()).select(
+        "conversation_id"
+    ).distinct()
+    in_conversations = _kept_engagement_rows(
+        stored.join(stored.join(focal_moves, "conversation_id", "left_semi").select("id").distinct(), "id",
+                    "left_semi")
+    ).join(focal_moves, "conversation_id", "left_semi")
+    days = moved.select("created_date").unionByName(in_conversations.select("created_date")).distinct()
+
+    dated = stored.withColumn("created_date", event_date("created_at"))
+    day_ids = _null_safe_semi(dated, days, "created_date").select("id").distinct()
+    scope = _null_safe_semi(_kept_engagement_rows(stored.join(day_ids, "id", "left_semi")), days, "created_date")
+
+    focal_ids = stored.where(F.col("author_id") == fid).select("id").distinct()
+    focal_conv = (
+        _kept_engagement_rows(stored.join(focal_ids, "id", "left_semi"))
+        .where((F.col("author_id") == fid) & F.col("conversation_id").isNotNull())
+        .select("conversation_id")
+        .distinct()
+        .withColumn("in_focal", F.lit(True))
+    )
+    fresh = engagement.finish_gold(
+        engagement.engagement_counts(scope.join(focal_conv, "conversation_id", "left"), fid)
+    )
+    if previous is None:
+        return fresh
+    unchanged = _null_safe_semi(previous, days, "created_date", "left_anti")
+    return unchanged.unionByName(fresh.select(*unchanged.columns))
+
+
 def continuous_engagement(
     spark: SparkSession, root: str, state_dir: str, focal_id: str, **source_options
 ) -> DataFrame:
     """Daily engagement (posts mode) kept current as silver partitions stream in.
 
-    A new focal post changes the counts of earlier days in its conversation,
-    and a newer load of a post can move it to another day, so each micro-batch
-    republishes the whole table (replacing, never appending).
+    Each micro-batch is stored under its batch id (replays overwrite it), the
+    days it can change are restated, and a new version of the whole table is
+    published: the table is replaced, never appended.
     """
     state = KeyedState(state_dir)
     columns = ("id", "author_id", "conversation_id", "created_at", "in_reply_to_user_id", "process_date")
 
-    def prepare(batch: DataFrame) -> DataFrame:
-        return batch.select(*columns)
-
-    def recompute(rows: DataFrame) -> DataFrame:
-        return engagement.daily_engagement_posts(rows, focal_id)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark_ = batch.sparkSession
+        batch.select(*columns).write.mode("overwrite").parquet(f"{state.rows}/batch_id={batch_id}")
+        rows = spark_.read.parquet(state.rows)
+        stored = rows.where(F.col("batch_id") <= batch_id).drop("batch_id")
+        earlier = rows.where(F.col("batch_id") < batch_id).drop("batch_id")
+        this_batch = rows.where(F.col("batch_id") == batch_id).drop("batch_id")
+        previous = state.result(spark_, before=batch_id)
+        restate_engagement(stored, earlier, this_batch, previous, focal_id).write.mode("overwrite").parquet(
+            f"{state.results}/v={batch_id}"
+        )
 
-    run_to_end(
-        read_stream(spark, root, "posts", **source_options),
-        keyed_batch_handler(state, prepare, recompute),
-        state.checkpoint,
-    )
+    run_to_end(read_stream(spark, root, "posts", **source_options), handle, state.checkpoint)
     empty = spark.createDataFrame(
         [],
         "created_date date, n_posts bigint, n_conversation bigint, focal_conversation bigint, "

@@ -122,3 +122,35 @@ def test_focal_replies_with_static_watchlist(spark, lake, scratch_dir):
     state = f"{scratch_dir}/state"
     out = run_twice(lambda: jobs.stream_focal_replies(spark, root, state, maxFilesPerTrigger=1), pages)
     assert_same(out, connection(root), jobs.STREAM_FOCAL_REPLIES_SQL)
+
+
+def test_late_focal_post_restates_earlier_days(spark):
+    import datetime as dt
+
+    from builders import posts_frame
+    from postlake.operators.engagement import daily_engagement_posts
+    from postlake.streaming.jobs import restate_engagement
+
+    cols = ["id", "author_id", "conversation_id", "created_at", "in_reply_to_user_id", "process_date"]
+    d1, d2 = dt.date(2024, 3, 4), dt.date(2024, 3, 6)
+    first = posts_frame(spark, [
+        {"id": "1", "author_id": "2", "conversation_id": "c", "created_at": "2024-03-04T10:00:00.000Z",
+         "process_date": d1},
+        {"id": "2", "author_id": "3", "conversation_id": "d", "created_at": "2024-03-05T10:00:00.000Z",
+         "process_date": d1},
+    ]).select(*cols)
+    # Later load: a focal post in conversation c and post 2 re-delivered with another time.
+    second = posts_frame(spark, [
+        {"id": "9", "author_id": "7", "conversation_id": "c", "created_at": "2024-03-06T10:00:00.000Z",
+         "process_date": d2},
+        {"id": "2", "author_id": "3", "conversation_id": "d", "created_at": "2024-03-06T11:00:00.000Z",
+         "process_date": d2},
+    ]).select(*cols)
+    gold1 = restate_engagement(first, first.limit(0), first, None, "7")
+    stored = first.unionByName(second)
+    gold2 = restate_engagement(stored, first, second, gold1, "7")
+    expected = sorted(tuple(r) for r in daily_engagement_posts(stored, "7").collect())
+    assert sorted(tuple(r) for r in gold2.collect()) == expected
+    day1 = [r for r in gold2.collect() if r.created_date == d1][0]
+    assert day1.focal_conversation == 1
+    assert not [r for r in gold2.collect() if r.created_date == dt.date(2024, 3, 5)]
