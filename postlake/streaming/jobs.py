@@ -204,8 +204,8 @@ def stream_dedup_posts(spark: SparkSession, root: str, state_dir: str, **source_
 
     Within a micro-batch the earliest occurrence of an id is found with a
     ``min`` over (landed_at, run_id, page_no, position); ids already emitted by
-    earlier batches are removed with an anti-join against the append-only
-    output, which doubles as the set of seen ids.
+    earlier batches are removed by looking them up in the append-only output,
+    which doubles as the set of seen ids.
     """
     out = f"{state_dir}/emitted"
     checkpoint = f"{state_dir}/checkpoint"
@@ -224,7 +224,12 @@ def stream_dedup_posts(spark: SparkSession, root: str, state_dir: str, **source_
         ).select("id", "f.*").drop("pos")
         emitted = read_parquet_or_none(spark_, out)
         if emitted is not None:
-            first = first.join(emitted.where(F.col("batch_id") < batch_id).select("id"), "id", "left_anti")
+            # Look up only this batch's ids among the emitted ones: the batch's
+            # ids are the small, broadcastable side, so the growing output is
+            # scanned but never shuffled.
+            candidates = first.select("id")
+            seen = emitted.where(F.col("batch_id") < batch_id).select("id").join(candidates, "id", "left_semi")
+            first = first.join(seen, "id", "left_anti")
         first.select(*fields).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     run_to_end(read_stream(spark, root, "search_pages", **source_options), handle, checkpoint)
