@@ -81,6 +81,7 @@ class MedianModel:
 
     def predictions(self, rows: DataFrame, thresholds) -> DataFrame:
         """One prediction column per candidate threshold."""
+        # by_kind has at most eight rows (2 x 2 x 2 kinds), so it is broadcast.
         joined = rows.join(self.by_author_kind, ["author_id", "kind"], "left").join(
             F.broadcast(self.by_kind), "kind", "left"
         )
@@ -162,6 +163,7 @@ def post_topics(posts: DataFrame, k: int = TOPIC_COUNT, vocab_size: int = 5000)
     spark = posts.sparkSession
     terms = spark.createDataFrame(leading, "topic int, topic_terms array<string>")
     labelled = model.transform(kept).select("query", "created_date", "id", F.col("topic").cast("int"))
+    # One row per topic (k rows): broadcast.
     return labelled.join(F.broadcast(terms), "topic").select(
         "query", "created_date", "id", "topic", "topic_terms"
     )
