@@ -4,15 +4,15 @@ For each reply, the answer is the focal account's earliest post in the same
 conversation strictly after the reply: an as-of lookup. It is computed
 without pairing replies with focal posts:
 
-1. Within one (conversation, UTC day), replies and focal posts are ordered by
-   time, latest first, and a running ``min`` over the rows before each reply
-   gives the next focal post that day (a linear, spillable window).
-2. For answers on a later day, the focal posts are first reduced to one row
-   per (conversation, day) (their earliest time); a window over those small
-   per-conversation day lists gives, for every day, the earliest focal post on
-   any later day.
+1. Within one (conversation, UTC hour), replies and focal posts are ordered
+   by time, latest first, and a running ``min`` over the rows before each
+   reply gives the next focal post that hour (a linear, spillable window).
+2. For answers in a later hour, the focal posts are first reduced to one row
+   per (conversation, hour) (their earliest time); a window over those small
+   per-conversation lists gives, for every hour, the earliest focal post in
+   any later hour.
 
-A long thread therefore never puts more than one of its days into a window
+A long thread therefore never puts more than one of its hours into a window
 partition, and no conversation produces reply x answer pairs.
 """
 
@@ -38,36 +38,38 @@ def focal_response_times(posts: DataFrame, focal_id: str) -> DataFrame:
     focal = kept.where((F.col("author_id") == fid) & F.col("conversation_id").isNotNull()).select(
         F.lit(None).cast("string").alias("id"), "conversation_id", "t", F.lit(True).alias("is_focal")
     )
-    rows = replies.unionByName(focal).withColumn("day", F.to_date("t"))
+    rows = replies.unionByName(focal).withColumn("bucket", F.date_trunc("hour", "t"))
 
-    # 1. Next focal post later the same day. Latest first; at equal times the
+    # 1. Next focal post later the same hour. Latest first; at equal times the
     # reply sorts before the focal post, so a simultaneous post is not "after".
-    same_day = (
-        Window.partitionBy("conversation_id", "day")
+    same_bucket = (
+        Window.partitionBy("conversation_id", "bucket")
         .orderBy(F.col("t").desc(), F.col("is_focal").asc())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    rows = rows.withColumn("_same_day", F.min(F.when(F.col("is_focal"), F.col("t"))).over(same_day))
+    rows = rows.withColumn("_same_bucket", F.min(F.when(F.col("is_focal"), F.col("t"))).over(same_bucket))
 
-    # 2. Earliest focal post on a later day, from one row per (conversation, day).
-    focal_days = focal.groupBy("conversation_id", F.to_date("t").alias("day")).agg(F.min("t").alias("_first"))
-    reply_days = replies.select("conversation_id", F.to_date("t").alias("day")).distinct()
-    days = reply_days.join(focal_days, ["conversation_id", "day"], "full")
+    # 2. Earliest focal post in a later hour, from one row per (conversation, hour).
+    focal_buckets = focal.groupBy("conversation_id", F.date_trunc("hour", "t").alias("bucket")).agg(
+        F.min("t").alias("_first")
+    )
+    reply_buckets = replies.select("conversation_id", F.date_trunc("hour", "t").alias("bucket")).distinct()
+    buckets = reply_buckets.join(focal_buckets, ["conversation_id", "bucket"], "full")
     later = (
         Window.partitionBy("conversation_id")
-        .orderBy(F.col("day").desc())
+        .orderBy(F.col("bucket").desc())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    next_day = days.withColumn("_later_day", F.min("_first").over(later)).select(
-        "conversation_id", "day", "_later_day"
+    next_bucket = buckets.withColumn("_later_bucket", F.min("_first").over(later)).select(
+        "conversation_id", "bucket", "_later_bucket"
     )
 
     answered = (
         rows.where(~F.col("is_focal"))
-        .join(next_day, ["conversation_id", "day"], "left")
+        .join(next_bucket, ["conversation_id", "bucket"], "left")
         .select(
             "id", "conversation_id", F.col("t").alias("replied_at"),
-            F.when(F.col("conversation_id").isNotNull(), F.coalesce("_same_day", "_later_day")).alias(
+            F.when(F.col("conversation_id").isNotNull(), F.coalesce("_same_bucket", "_later_bucket")).alias(
                 "answered_at"
             ),
         )
