@@ -59,7 +59,7 @@ def export_clustered(posts: DataFrame, dest: str) -> DataFrame:
     spark = posts.sparkSession
     key = event_date("created_at").alias("created_date")
     placed = posts.withColumn("created_date", key).repartition("created_date")
-    placed.write.mode("overwrite").partitionBy("created_date").json(dest)
+    placed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("created_date").json(dest)
     return spark.read.schema(posts.schema).option("recursiveFileLookup", "true").json(dest)
 
 

@@ -52,16 +52,19 @@ def publish_json(
     mode: str = "overwrite",
     files: int | None = None,
     partition_by: Sequence[str] = (),
+    replace: str = "static",
 ) -> DataFrame:
     """Write JSON Lines and return the written table read back.
 
     ``mode`` is a Spark save mode: ``overwrite`` replaces the target,
-    ``errorifexists`` fails without touching an existing target. Non-ASCII
+    ``errorifexists`` fails without touching an existing target. With
+    partition columns, ``replace="static"`` replaces the whole target and
+    ``replace="dynamic"`` only the partitions that receive rows. Non-ASCII
     text is written as is.
     """
     writer = _limit_files(df, files).write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.option("partitionOverwriteMode", replace).partitionBy(*partition_by)
     writer.json(dest)
     return read_json(df.sparkSession, dest, df.schema)
 
@@ -84,10 +87,18 @@ def export_csv(df: DataFrame, dest: str, files: int | None = None) -> DataFrame:
     return read_csv(df.sparkSession, dest, df.schema)
 
 
-def write_parquet(df: DataFrame, dest: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
+def write_parquet(
+    df: DataFrame,
+    dest: str,
+    partition_by: Sequence[str] = (),
+    mode: str = "overwrite",
+    replace: str = "dynamic",
+) -> None:
+    """Write Parquet; with partition columns only the partitions that receive
+    rows are replaced unless ``replace="static"``."""
     writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.option("partitionOverwriteMode", replace).partitionBy(*partition_by)
     writer.parquet(dest)
 
 

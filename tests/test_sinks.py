@@ -6,6 +6,8 @@ from collections import Counter
 import pytest
 from pyspark.errors import AnalysisException
 
+from pyspark.sql import functions as F
+
 from builders import posts_frame
 from conftest import data_dir
 from postlake.operators.engagement import daily_engagement
@@ -132,3 +134,14 @@ def test_merge_partitions_one_by_one_equals_all_at_once(spark, scratch_dir):
     assert multiset(stepwise) == multiset(at_once)
     again = exports.merge_posts(stepwise, some.where(some.process_date == days[-1]))
     assert multiset(again) == multiset(at_once)
+
+
+def test_event_date_export_replaces_whole_target(spark, scratch_dir):
+    df = awkward_posts(spark)
+    dest = f"{scratch_dir}/by-date"
+    exports.export_by_event_date(df, dest)
+    moved = df.withColumn("created_at", F.lit("2024-03-09T10:00:00.000Z"))
+    back = exports.export_by_event_date(moved, dest)
+    dirs = {os.path.basename(p) for p in glob.glob(f"{dest}/created_date=*")}
+    assert dirs == {"created_date=2024-03-09"}
+    assert back.count() == df.count()
