@@ -131,6 +131,9 @@ def restate_engagement(
     conversation, on any day. Those days are recomputed from their posts'
     kept rows; every other day of ``previous`` is kept as it was.
     """
+    if previous is None:
+        # Nothing published yet: every day is new, so compute the table directly.
+        return engagement.daily_engagement_posts(stored, focal_id)
     fid = F.lit(focal_id)
     touched = batch.where(F.col("id").isNotNull()).select("id").distinct()
     moved = _kept_engagement_rows(earlier.join(touched, "id", "left_semi")).unionByName(
@@ -160,8 +163,6 @@ def restate_engagement(
     fresh = engagement.finish_gold(
         engagement.engagement_counts(scope.join(focal_conv, "conversation_id", "left"), fid)
     )
-    if previous is None:
-        return fresh
     unchanged = _null_safe_semi(previous, days, "created_date", "left_anti")
     return unchanged.unionByName(fresh.select(*unchanged.columns))
 
