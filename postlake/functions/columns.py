@@ -27,6 +27,9 @@ WORD_CHAR_CLASS = r"[\p{L}\p{N}_]"
 # A mention: '@' not preceded by a word character, then ASCII word characters.
 MENTION_PATTERN = r"(?<![\p{L}\p{N}_])@([A-Za-z0-9_]+)"
 
+# A hashtag: '#' not preceded by a word character, then word characters (any script).
+HASHTAG_PATTERN = r"(?<![\p{L}\p{N}_])#([\p{L}\p{N}_]+)"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -131,6 +134,12 @@ def n_elements(c) -> Column:
     return F.when(c.isNull(), F.lit(0)).otherwise(F.size(c))
 
 
+def hashtags(c) -> Column:
+    """Lower-cased #hashtags of a text, as an array (empty for null text)."""
+    tags = F.regexp_extract_all(_col(c), F.lit(HASHTAG_PATTERN), 1)
+    return F.transform(F.coalesce(tags, F.array().cast("array<string>")), F.lower)
+
+
 def whole_seconds(later, earlier) -> Column:
     """Whole seconds from ``earlier`` to ``later`` (timestamps)."""
     return F.unix_seconds(_col(later)) - F.unix_seconds(_col(earlier))

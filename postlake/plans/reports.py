@@ -74,6 +74,10 @@ def run_mention_counts(spark, root):
     return activity.mention_counts(_posts(spark, root))
 
 
+def run_hashtag_counts(spark, root):
+    return activity.hashtag_counts(_posts(spark, root))
+
+
 def run_reply_edges(spark, root):
     return activity.reply_edges(_posts(spark, root))
 
@@ -196,6 +200,15 @@ select created_date, lower(handle) as handle, count(distinct id)::bigint as n_po
 from m group by 1, 2
 """
 
+HASHTAG_COUNTS_SQL = f"""
+with m as (
+  select id, {_D} as created_date,
+         unnest(regexp_extract_all(text, '(?:^|[^\\p{{L}}\\p{{N}}_])#([\\p{{L}}\\p{{N}}_]+)', 1)) as tag
+  from posts where id is not null)
+select created_date, lower(tag) as hashtag, count(distinct id)::bigint as n_posts
+from m group by 1, 2
+"""
+
 REPLY_EDGES_SQL = f"""
 select author_id, in_reply_to_user_id, count(distinct id)::bigint as n_posts,
        min({_D}) as first_date, max({_D}) as last_date

@@ -40,7 +40,8 @@ CASES = {
 }
 for _name in (
     "daily_post_counts", "distinct_counts_by_day", "author_daily_activity", "new_authors_daily",
-    "hourly_weekday_pivot", "interval_volume", "keyword_daily_share", "mention_counts", "reply_edges",
+    "hourly_weekday_pivot", "interval_volume", "keyword_daily_share", "mention_counts", "hashtag_counts",
+    "reply_edges",
     "conversation_summary", "latest_posts", "top_posts_daily", "counter_growth", "posts_for_process_date",
     "account_posts", "posts_in_time_range", "keyword_posts", "rank_posts_by_likes", "first_posts",
     "assign_interval", "authors_of_posts", "focal_response_times", "unanswered_replies",
