@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlake.session import cut_lineage
 from postlake.sources.schemas import POST_FIELDS, USER_FIELDS
 
 PAGE_KEYS = ("run_id", "page_no", "query", "extract_date")
@@ -67,14 +68,19 @@ def current_copies(pages: DataFrame) -> DataFrame:
     return best
 
 
-def current_pages(pages: DataFrame) -> DataFrame:
+def current_pages(pages: DataFrame, materialize: bool = False) -> DataFrame:
     """Only the pages of current copies.
 
     The copy list has one row per stored interval; the semi-join is planned as
     a broadcast when it is small at run time (adaptive execution), otherwise
-    as a shuffle join.
+    as a shuffle join. Jobs that read the pages several times set
+    ``materialize`` so the list is computed once and written to the shared
+    checkpoint folder.
     """
-    return pages.join(current_copies(pages), ["query", "extract_date", "run_id"], "left_semi")
+    copies = current_copies(pages)
+    if materialize:
+        copies = cut_lineage(copies, "current-copies")
+    return pages.join(copies, ["query", "extract_date", "run_id"], "left_semi")
 
 
 def silver_posts(pages: DataFrame) -> DataFrame:

@@ -58,14 +58,14 @@ def bronze_to_silver(bronze: DataFrame, lake: str, day: dt.date | str) -> DataFr
     Returns the posts partition(s) of that label read back.
     """
     d = F.lit(day).cast("date")
-    pages = fl.current_pages(bronze.where(F.col("extract_date") == d))
+    pages = fl.current_pages(bronze.where(F.col("extract_date") == d), materialize=True)
     write_silver(pages, lake)
     return read_silver(bronze.sparkSession, lake).where(F.col("process_date") == d)
 
 
 def backfill_silver(bronze: DataFrame, lake: str) -> DataFrame:
     """Rebuild silver for every stored interval in one job; returns silver posts."""
-    write_silver(fl.current_pages(bronze), lake)
+    write_silver(fl.current_pages(bronze, materialize=True), lake)
     covered = bronze.select("query", F.col("extract_date").alias("process_date")).distinct()
     posts = read_silver(bronze.sparkSession, lake)
     return posts.join(covered, ["query", "process_date"], "left_semi").select(*posts.columns)

@@ -257,7 +257,7 @@ def incremental_silver(spark: SparkSession, root: str, lake: str, checkpoint: st
         spark_ = batch.sparkSession
         touched = batch.select("query", "extract_date").distinct()
         bronze = spark_.read.parquet(bronze_path).join(touched, ["query", "extract_date"], "left_semi")
-        write_silver(flatten.current_pages(bronze), lake)
+        write_silver(flatten.current_pages(bronze, materialize=True), lake)
 
     run_to_end(read_stream(spark, root, "search_pages", **source_options), handle, checkpoint)
     if read_parquet_or_none(spark, f"{lake}/posts") is None:
