@@ -27,6 +27,23 @@ def land_extract(raw: DataFrame, bronze: str) -> DataFrame:
     return stored.select(*pages.columns)
 
 
+def land_json_lines(raw: DataFrame, bronze: str) -> None:
+    """Land fetched pages as JSON Lines text, one response per line.
+
+    Files go under ``query=.../extract_date=...`` in page order; only the
+    intervals that were fetched are replaced, so a rerun of an interval swaps
+    its file and leaves the others. The text is stored exactly as fetched.
+    """
+    lines = raw.repartition("query", "extract_date").sortWithinPartitions("query", "extract_date", "page_no")
+    (
+        lines.select("payload", "query", "extract_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("query", "extract_date")
+        .text(bronze)
+    )
+
+
 def recorded_work_list(spark: SparkSession, root: str) -> list[dict]:
     """Intervals of tracked terms that loaded successfully and whose stored copy is whole.
 

@@ -192,17 +192,21 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(SearchDataSource)
 
 
-def extract(spark: SparkSession, intervals: list[dict], **options) -> DataFrame:
+def extract(spark: SparkSession, intervals: list[dict], concurrency: int | None = None, **options) -> DataFrame:
     """Fetch every page of the given intervals; one Spark partition per interval.
 
     ``intervals`` is the (small) work list: dicts with ``query``, ``label``
-    (yyyy-mm-dd) and, for recorded responses, ``run_id``.
+    (yyyy-mm-dd) and, for recorded responses, ``run_id``. ``concurrency``
+    caps how many intervals are fetched at the same time (tasks then walk
+    several chains one after another), to stay within the service's rate
+    limits.
     """
     register(spark)
     reader = spark.read.format("search_pages").option("intervals", json.dumps(intervals, default=str))
     for key, value in options.items():
         reader = reader.option(key, value)
-    return reader.load()
+    pages = reader.load()
+    return pages.coalesce(concurrency) if concurrency else pages
 
 
 def decode_pages(raw: DataFrame) -> DataFrame:

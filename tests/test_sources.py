@@ -66,3 +66,30 @@ def test_extract_and_load_backfill_is_repeatable(spark, scratch_dir):
     first = sorted(r.id for r in extract_and_load(spark, work, f"{scratch_dir}/b", f"{scratch_dir}/s", **args).collect())
     again = sorted(r.id for r in extract_and_load(spark, work, f"{scratch_dir}/b", f"{scratch_dir}/s", **args).collect())
     assert first == again == ["11", "12"]
+
+
+def test_land_json_lines_reads_back_as_pages(spark, scratch_dir):
+    from postlake.plans.extract import land_json_lines
+    from postlake.sources import search
+
+    d = dt.date(2024, 3, 4)
+    t = dt.datetime(2024, 3, 5, 9, 30)
+    # Made-up recorded responses with non-ASCII text.
+    recorded = pages_frame(spark, [
+        page_row(7, "acme", d, 1, t, [("11", "1", "11", None, "2024-03-04T10:00:00.000Z")], ["1"], next_token="a"),
+        page_row(7, "acme", d, 2, t, [("12", "2", "11", "1", "2024-03-04T11:00:00.000Z")], ["2"]),
+    ]).withColumn("data", F.expr("transform(data, p -> named_struct('author_id', p.author_id, "
+                                 "'conversation_id', p.conversation_id, 'created_at', p.created_at, 'id', p.id, "
+                                 "'in_reply_to_user_id', p.in_reply_to_user_id, 'public_metrics', p.public_metrics, "
+                                 "'text', 'olá ✓'))"))
+    recorded.write.parquet(f"{scratch_dir}/recorded")
+    raw = search.extract(spark, [{"query": "acme", "label": "2024-03-04", "run_id": 7}], concurrency=1,
+                         transport="recorded", recorded=f"{scratch_dir}/recorded")
+    land_json_lines(raw, f"{scratch_dir}/bronze")
+    files = [f for f in os.listdir(f"{scratch_dir}/bronze/query=acme/extract_date=2024-03-04")
+             if f.endswith(".txt")]
+    text = "".join(open(f"{scratch_dir}/bronze/query=acme/extract_date=2024-03-04/{f}", encoding="utf-8").read()
+                   for f in files)
+    assert "olá ✓" in text and len(text.strip().splitlines()) == 2
+    pages = read_json_pages(spark, f"{scratch_dir}/bronze")
+    assert sorted(r.id for r in pages.select(F.explode("data.id").alias("id")).collect()) == ["11", "12"]
