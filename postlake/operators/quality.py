@@ -114,42 +114,62 @@ def late_landings(pages: DataFrame, lag: dt.timedelta = dt.timedelta(days=1)) ->
     )
 
 
-def _distinct_rows(posts: DataFrame) -> DataFrame:
-    """Distinct rows with their multiplicity (partial aggregation collapses copies map-side)."""
-    return posts.groupBy(*posts.columns).agg(F.count(F.lit(1)).alias("_copies"))
+def _row_hash(df: DataFrame) -> Column:
+    """A 64-bit hash of every column; equal rows (nulls equal) hash alike."""
+    return F.xxhash64(*[F.col(c) for c in df.columns])
 
 
-def post_quality_checks(posts: DataFrame) -> DataFrame:
-    rows = _distinct_rows(posts)
-    c = F.col("_copies")
+def distinct_row_counts(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``keys`` group: rows and distinct rows (all columns, nulls equal), exactly.
 
-    def weighted(cond: Column) -> Column:
-        return F.sum(F.when(F.coalesce(cond, F.lit(False)), c).otherwise(0))
+    Whole rows (long texts included) are never shuffled for this. Rows are
+    grouped by a 64-bit hash of all columns first; a hash seen once in its
+    group is a distinct row for certain. Only rows whose hash repeats are
+    compared column by column, so hash collisions cannot miscount.
+    """
+    hashed = df.withColumn("_h", _row_hash(df))
+    per_hash = hashed.groupBy(*keys, "_h").agg(F.count(F.lit(1)).alias("_n"))
+    single = per_hash.groupBy(*keys).agg(
+        F.sum("_n").alias("n_rows"), F.count_if(F.col("_n") == 1).alias("_unique")
+    )
+    repeated = per_hash.where(F.col("_n") > 1).select(*keys, "_h")
+    candidates = hashed.join(repeated, [*keys, "_h"], "left_semi").drop("_h")
+    exact = candidates.distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("_repeated_distinct"))
+    counted = single.join(exact, keys, "left")
+    return counted.select(
+        *keys,
+        F.col("n_rows").cast("bigint").alias("n_rows"),
+        (F.col("_unique") + F.coalesce(F.col("_repeated_distinct"), F.lit(0))).cast("bigint").alias("n_distinct"),
+    )
 
+
+def post_quality_checks(posts: DataFrame) -> DataFrame:
     any_null = F.lit(False)
     any_negative = F.lit(False)
     for k in COUNTERS:
         any_null = any_null | F.col(k).isNull()
         any_negative = any_negative | F.coalesce(F.col(k) < 0, F.lit(False))
-    out = rows.groupBy("query", "process_date").agg(
-        F.sum(c).alias("n_rows"),
-        (F.sum(c) - F.count(F.lit(1))).alias("n_dup_rows"),
-        weighted(F.col("author_id").isNull()).alias("n_null_author"),
-        weighted(F.col("conversation_id").isNull()).alias("n_null_conversation"),
-        weighted(~is_valid_time("created_at")).alias("n_bad_time"),
-        weighted(F.col("text").isNull()).alias("n_null_text"),
-        weighted(F.col("text").rlike(BLANK_TEXT)).alias("n_blank_text"),
-        weighted(any_null).alias("n_null_counters"),
-        weighted(any_negative).alias("n_negative"),
+    rules = posts.groupBy("query", "process_date").agg(
+        _count_if(F.col("author_id").isNull()).alias("n_null_author"),
+        _count_if(F.col("conversation_id").isNull()).alias("n_null_conversation"),
+        _count_if(~is_valid_time("created_at")).alias("n_bad_time"),
+        _count_if(F.col("text").isNull()).alias("n_null_text"),
+        _count_if(F.col("text").rlike(BLANK_TEXT)).alias("n_blank_text"),
+        _count_if(any_null).alias("n_null_counters"),
+        _count_if(any_negative).alias("n_negative"),
+    )
+    dups = distinct_row_counts(posts, ["query", "process_date"])
+    out = dups.join(rules, ["query", "process_date"]).select(
+        "query", "process_date", "n_rows", (F.col("n_rows") - F.col("n_distinct")).alias("n_dup_rows"),
+        "n_null_author", "n_null_conversation", "n_bad_time", "n_null_text", "n_blank_text",
+        "n_null_counters", "n_negative",
     )
     return out.select("query", "process_date", *[F.col(x).cast("bigint") for x in out.columns[2:]])
 
 
 def duplicate_report(posts: DataFrame) -> DataFrame:
-    rows = _distinct_rows(posts)
-    exact = rows.groupBy("process_date").agg(
-        F.sum("_copies").alias("n_rows"),
-        (F.sum("_copies") - F.count(F.lit(1))).alias("n_exact_dups"),
+    exact = distinct_row_counts(posts, ["process_date"]).select(
+        "process_date", "n_rows", (F.col("n_rows") - F.col("n_distinct")).alias("n_exact_dups")
     )
     pairs = posts.where(F.col("id").isNotNull()).select("id", "process_date").distinct()
     first = pairs.groupBy("id").agg(F.min("process_date").alias("_first"))

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from postlake.plans import audits, gold, reports, silver
@@ -63,3 +64,28 @@ def test_dedup_aggregates_before_shuffle(spark):
     partial = [line for line in plan.splitlines() if "partial_min(struct(" in line]
     assert partial
     assert all("text#" not in line for line in partial)
+
+
+def test_distinct_rows_are_exact_even_with_equal_hashes(spark):
+    from builders import posts_frame
+    from postlake.operators import quality
+
+    rows = [{"id": "1", "text": None}, {"id": "1", "text": None}, {"id": "1", "text": ""},
+            {"id": "2", "text": "a"}, {"id": "2", "text": "a "}]
+    df = posts_frame(spark, rows)
+    got = quality.distinct_row_counts(df, ["process_date"]).collect()[0]
+    assert (got.n_rows, got.n_distinct) == (5, 4)
+    # Force every row into one hash: the exact comparison must still separate them.
+    quality_hash = quality._row_hash
+    quality._row_hash = lambda frame: F.lit(7).cast("long")
+    try:
+        got = quality.distinct_row_counts(df, ["process_date"]).collect()[0]
+    finally:
+        quality._row_hash = quality_hash
+    assert (got.n_rows, got.n_distinct) == (5, 4)
+
+
+def test_quality_checks_group_rows_by_hash(spark):
+    plan = plan_of(audits.run_post_quality_checks(spark, os.path.join(data_dir(), "sf0.001")))
+    assert "xxhash64(" in plan
+    assert any("Exchange hashpartitioning" in line and "_h#" in line for line in plan.splitlines())
