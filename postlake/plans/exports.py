@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from postlake.functions.columns import EVENT_DATE_SQL, event_date, sql
 from postlake.operators.dedup import keep_first
@@ -119,24 +120,54 @@ def merge_posts(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return best.join(seen, "id").select(*MERGED_COLUMNS)
 
 
-def merge_partitions(posts: DataFrame, table: str, days: list[dt.date]) -> DataFrame:
-    """Apply silver partitions oldest first into a persisted table at ``table``.
+def id_bucket(id_col="id"):
+    """Storage bucket of a post id: its length and first four digits.
 
-    Each step reads the previous state back from storage and writes the new
-    state to a fresh sibling folder, so lineage stays one step long and a lost
-    executor only reruns its own tasks.
+    Post ids grow with time, so a bucket holds posts of a few days and a new
+    silver partition touches few buckets (its new posts plus reloaded ones).
     """
-    spark = posts.sparkSession
+    c = F.col(id_col) if isinstance(id_col, str) else id_col
+    return F.concat_ws("-", F.length(c).cast("string"), F.substring(c, 1, 4))
+
+
+def merge_into(table: str, batch: DataFrame) -> None:
+    """Upsert silver rows into the current-state table at ``table``.
+
+    Only the id buckets the batch touches are read, merged and rewritten
+    (dynamic partition overwrite); the merged buckets are staged in the shared
+    checkpoint folder first, because a table cannot be overwritten while it is
+    being read. Applying the same batch again changes nothing.
+    """
+    spark = batch.sparkSession
+    rows = batch.where(F.col("id").isNotNull())
+    buckets = [r[0] for r in rows.select(id_bucket().alias("b")).distinct().collect()]
+    if not buckets:
+        return
     current = None
-    path = None
-    for i, day in enumerate(sorted(days)):
-        merged = merge_posts(current, posts.where(F.col("process_date") == F.lit(day)))
-        path = f"{table}/v{i:05d}"
-        merged.write.mode("errorifexists").parquet(path)
-        current = spark.read.parquet(path)
-    if current is None:
-        return merge_posts(None, posts.limit(0))
-    return current
+    try:
+        stored = spark.read.parquet(table)
+        current = stored.where(F.col("bucket").isin(buckets)).drop("bucket")
+    except AnalysisException as err:
+        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+    merged = cut_lineage(merge_posts(current, rows).withColumn("bucket", id_bucket()), "merge")
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(table)
+    )
+
+
+def read_current(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.parquet(table).select(*MERGED_COLUMNS)
+
+
+def merge_partitions(posts: DataFrame, table: str, days: list[dt.date]) -> DataFrame:
+    """Apply silver partitions oldest first into the current-state table at ``table``."""
+    for day in sorted(days):
+        merge_into(table, posts.where(F.col("process_date") == F.lit(day)))
+    return read_current(posts.sparkSession, table)
 
 
 def run_export_posts_csv(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
@@ -174,10 +205,9 @@ def run_merge_current_posts(spark: SparkSession, root: str, table: str | None =
     applying them one by one, oldest first.
     """
     configure(spark)
-    posts = read_table(spark, root, "posts")
     dest = table or fresh_dir(spark, "current-posts")
-    merge_posts(None, posts).write.mode("errorifexists").parquet(dest)
-    return spark.read.parquet(dest)
+    merge_into(dest, read_table(spark, root, "posts"))
+    return read_current(spark, dest)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:

@@ -145,3 +145,20 @@ def test_event_date_export_replaces_whole_target(spark, scratch_dir):
     dirs = {os.path.basename(p) for p in glob.glob(f"{dest}/created_date=*")}
     assert dirs == {"created_date=2024-03-09"}
     assert back.count() == df.count()
+
+
+def test_merge_rewrites_only_touched_buckets(spark, scratch_dir):
+    table = f"{scratch_dir}/current"
+    old = posts_frame(spark, [{"id": "1111000000000000001", "process_date": dt.date(2024, 3, 1)},
+                              {"id": "2222000000000000001", "process_date": dt.date(2024, 3, 1)}])
+    exports.merge_into(table, old)
+    untouched = sorted(glob.glob(f"{table}/bucket=19-1111/*.parquet"))
+    stamps = [os.path.getmtime(f) for f in untouched]
+    newer = posts_frame(spark, [{"id": "2222000000000000001", "process_date": dt.date(2024, 3, 2), "like_count": 9}])
+    exports.merge_into(table, newer)
+    assert sorted(glob.glob(f"{table}/bucket=19-1111/*.parquet")) == untouched
+    assert [os.path.getmtime(f) for f in untouched] == stamps
+    got = {r.id: (r.like_count, r.first_seen, r.last_seen) for r in exports.read_current(spark, table).collect()}
+    assert got["2222000000000000001"] == (9, dt.date(2024, 3, 1), dt.date(2024, 3, 2))
+    exports.merge_into(table, newer)
+    assert exports.read_current(spark, table).count() == 2
