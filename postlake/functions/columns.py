@@ -141,8 +141,9 @@ def hashtags(c) -> Column:
 
 
 def whole_seconds(later, earlier) -> Column:
-    """Whole seconds from ``earlier`` to ``later`` (timestamps)."""
-    return F.unix_seconds(_col(later)) - F.unix_seconds(_col(earlier))
+    """Whole seconds from ``earlier`` to ``later`` (timestamps), truncated toward zero."""
+    micros = F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))
+    return (micros.cast("decimal(20,0)") / 1_000_000).cast("bigint")
 
 
 # DuckDB twins of the functions above, for reference queries.
@@ -154,7 +155,6 @@ POST_TIME_SQL = "(case when " + VALID_TIME_SQL + " then try_strptime({c}, '%Y-%m
 EVENT_DATE_SQL = "cast(" + POST_TIME_SQL + " as date)"
 INTERVAL_DATE_SQL = "cast((" + POST_TIME_SQL + " - interval 9 hour) as date)"
 WEEKDAY_SQL = "strftime({c}, '%a')"
-UTC_SQL = "({c} at time zone 'UTC')"
 
 
 def sql(template: str, c: str) -> str:

@@ -30,16 +30,6 @@ from postlake.operators.dedup import latest_post_rows
 # Post columns the engagement counts read.
 ENGAGEMENT_COLUMNS = ("id", "author_id", "conversation_id", "in_reply_to_user_id", "created_at")
 
-GOLD_COLUMNS = (
-    "created_date",
-    "n_posts",
-    "n_conversation",
-    "focal_conversation",
-    "reply_focal",
-    "weekday",
-)
-
-
 def focal_conversation_counts(posts: DataFrame, focal_id: str) -> DataFrame:
     """Rows written by the focal account, counted per conversation."""
     return (

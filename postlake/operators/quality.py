@@ -17,6 +17,7 @@ from postlake.functions.columns import (
     interval_end,
     is_valid_time,
     n_elements,
+    whole_seconds,
 )
 from postlake.operators.flatten import current_copies, current_pages
 
@@ -108,8 +109,7 @@ def late_landings(pages: DataFrame, lag: dt.timedelta = dt.timedelta(days=1)) ->
     late = per_run.where(F.unix_micros("first_landed_at") - F.unix_micros(end) > F.lit(lag_us))
     return late.select(
         "run_id", "query", "extract_date", "first_landed_at",
-        ((F.unix_micros("first_landed_at") - F.unix_micros(end)).cast("decimal(20,0)") / 1_000_000)
-        .cast("bigint").alias("lag_seconds"),
+        whole_seconds("first_landed_at", end).alias("lag_seconds"),
         F.col("n_pages").cast("bigint"),
     )
 

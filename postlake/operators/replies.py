@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlake.functions.columns import post_time
+from postlake.functions.columns import post_time, whole_seconds
 from postlake.operators.dedup import latest_post_rows
 
 
@@ -74,10 +74,7 @@ def focal_response_times(posts: DataFrame, focal_id: str) -> DataFrame:
             ),
         )
     )
-    seconds = (
-        (F.unix_micros("answered_at") - F.unix_micros("replied_at")).cast("decimal(20,0)") / 1_000_000
-    ).cast("bigint")
-    return answered.withColumn("response_seconds", seconds)
+    return answered.withColumn("response_seconds", whole_seconds("answered_at", "replied_at"))
 
 
 def unanswered_replies(posts: DataFrame, focal_id: str) -> DataFrame:

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlake.functions.columns import interval_end, interval_start
+from postlake.functions.columns import interval_end, interval_start, whole_seconds
 
 # How far back the catch-up looks by default: the last complete interval and
 # the six before it.
@@ -90,11 +90,7 @@ def run_sla_report(load_runs: DataFrame) -> DataFrame:
         F.count_if(F.col("state") == "running").alias("_running"),
         F.count_if(F.col("state") == "queued").alias("_queued"),
     )
-    delay = F.when(
-        F.col("_successes") > 0,
-        ((F.unix_micros("_delivered") - F.unix_micros("interval_end")).cast("decimal(20,0)") / 1_000_000)
-        .cast("bigint"),
-    )
+    delay = F.when(F.col("_successes") > 0, whole_seconds("_delivered", "interval_end"))
     per_query = per_interval.withColumn("_delay", delay).groupBy("query").agg(
         F.count(F.lit(1)).alias("n_intervals"),
         F.count_if(F.col("_successes") > 0).alias("n_success_intervals"),

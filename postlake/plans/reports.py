@@ -15,7 +15,6 @@ from postlake.functions.columns import (
     EVENT_DATE_SQL,
     INTERVAL_DATE_SQL,
     POST_TIME_SQL,
-    WEEKDAY_SQL,
     sql,
     word_match_sql,
 )
