@@ -1,6 +1,6 @@
 """Command-line runner for the lake's jobs.
 
-    spark-submit --py-files postlake.zip -m postlake.cli daily_engagement /lake --out /reports/gold
+    spark-submit --py-files postlake.zip postlake/cli.py daily_engagement /lake --out /reports/gold
     python -m postlake.cli keyword_daily_share /lake --show 20
 
 Every job reads the lake root and returns a table; ``--out`` writes it as
