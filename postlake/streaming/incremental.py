@@ -25,6 +25,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 
@@ -98,7 +99,13 @@ def keyed_batch_handler(
         spark = batch.sparkSession
         rows = prepare(batch)
         rows.write.mode("overwrite").parquet(f"{state.rows}/batch_id={batch_id}")
-        stored = spark.read.parquet(state.rows).where(F.col("batch_id") <= batch_id).drop("batch_id")
+        # The stored rows' schema is known, so no file footers are read to infer it.
+        schema = StructType([*rows.schema.fields, StructField("batch_id", LongType())])
+        stored = (
+            spark.read.schema(schema).parquet(state.rows)
+            .where(F.col("batch_id") <= batch_id)
+            .drop("batch_id")
+        )
         previous = state.result(spark, before=batch_id)
         if keys:
             touched = spark.read.parquet(f"{state.rows}/batch_id={batch_id}").select(*keys).distinct()
