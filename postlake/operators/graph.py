@@ -2,8 +2,9 @@
 
 An edge joins the author of a post and the account it replies to (both
 present and different). Both algorithms are iterative DataFrame jobs over the
-edge list: every round is a join plus an aggregation, and the state is cut
-from its lineage with a reliable checkpoint each round, so long runs neither
+edge list: every round is a join plus an aggregation. The state is written as
+a Parquet table in the shared checkpoint folder after every round (components)
+or every block of rounds (rank), which cuts its lineage, so long runs neither
 grow their plans nor lose work when an executor disappears.
 """
 
