@@ -140,16 +140,20 @@ def merge_into(table: str, batch: DataFrame) -> None:
     """
     spark = batch.sparkSession
     rows = batch.where(F.col("id").isNotNull())
-    buckets = [r[0] for r in rows.select(id_bucket().alias("b")).distinct().collect()]
-    if not buckets:
-        return
-    current = None
     try:
         stored = spark.read.parquet(table)
-        current = stored.where(F.col("bucket").isin(buckets)).drop("bucket")
     except AnalysisException as err:
         if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
+        stored = None
+    if stored is None:
+        # A new table: nothing to read back, so no staging is needed.
+        merge_posts(None, rows).withColumn("bucket", id_bucket()).write.partitionBy("bucket").parquet(table)
+        return
+    buckets = [r[0] for r in rows.select(id_bucket().alias("b")).distinct().collect()]
+    if not buckets:
+        return
+    current = stored.where(F.col("bucket").isin(buckets)).drop("bucket")
     merged = cut_lineage(merge_posts(current, rows).withColumn("bucket", id_bucket()), "merge")
     (
         merged.write.mode("overwrite")
