@@ -152,7 +152,7 @@ def post_topics(posts: DataFrame, k: int = TOPIC_COUNT, vocab_size: int = 5000)
         CountVectorizer(inputCol="words", outputCol="tf", vocabSize=vocab_size, minDF=3.0),
         IDF(inputCol="tf", outputCol="tfidf"),
         Normalizer(inputCol="tfidf", outputCol="features"),
-        KMeans(featuresCol="features", predictionCol="topic", k=k, seed=11, maxIter=20),
+        KMeans(featuresCol="features", predictionCol="topic", k=k, seed=11, maxIter=12, tol=1e-3),
     ])
     model = pipeline.fit(kept)
     vocabulary = model.stages[2].vocabulary
