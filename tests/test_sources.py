@@ -93,3 +93,32 @@ def test_land_json_lines_reads_back_as_pages(spark, scratch_dir):
     assert "olá ✓" in text and len(text.strip().splitlines()) == 2
     pages = read_json_pages(spark, f"{scratch_dir}/bronze")
     assert sorted(r.id for r in pages.select(F.explode("data.id").alias("id")).collect()) == ["11", "12"]
+
+
+def test_failed_fetch_keeps_earlier_landing(spark, scratch_dir):
+    import pytest
+
+    from postlake.plans.extract import land_json_lines
+    from postlake.sources import search
+
+    d = dt.date(2024, 3, 4)
+    t = dt.datetime(2024, 3, 5, 9, 30)
+    whole = pages_frame(spark, [
+        page_row(7, "acme", d, 1, t, [("11", "1", "11", None, "2024-03-04T10:00:00.000Z")], ["1"]),
+    ])
+    whole.write.parquet(f"{scratch_dir}/good")
+    # A made-up cut chain: the only page points at a page the service cannot serve.
+    cut = pages_frame(spark, [
+        page_row(8, "acme", d, 1, t, [("12", "1", "12", None, "2024-03-04T10:00:00.000Z")], ["1"], next_token="x"),
+    ])
+    cut.write.parquet(f"{scratch_dir}/cut")
+    work = [{"query": "acme", "label": "2024-03-04", "run_id": 7}]
+    land_json_lines(search.extract(spark, work, transport="recorded", recorded=f"{scratch_dir}/good"),
+                    f"{scratch_dir}/bronze")
+    before = read_json_pages(spark, f"{scratch_dir}/bronze").select(F.explode("data.id")).collect()
+    broken = [{"query": "acme", "label": "2024-03-04", "run_id": 8}]
+    with pytest.raises(Exception, match="no page for cursor"):
+        land_json_lines(search.extract(spark, broken, transport="recorded", recorded=f"{scratch_dir}/cut"),
+                        f"{scratch_dir}/bronze")
+    after = read_json_pages(spark, f"{scratch_dir}/bronze").select(F.explode("data.id")).collect()
+    assert before == after == [before[0]] and before[0][0] == "11"
