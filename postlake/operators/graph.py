@@ -10,6 +10,10 @@ grow their plans nor lose work when an executor disappears.
 
 from __future__ import annotations
 
+import math
+
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +23,9 @@ MAX_ROUNDS = 200
 DAMPING = 0.85
 RANK_TOLERANCE = 1e-10
 CHECKPOINT_EVERY = 10
+# Edges per shuffle partition in iterative rounds: rounds shuffle data sized
+# by the graph, not by the whole table, so their partition count follows it.
+EDGES_PER_PARTITION = 2_000_000
 # Id of the sink vertex that carries dangling rank; no account id starts with NUL.
 SINK = "\u0000sink"
 
@@ -50,6 +57,7 @@ def connected_components(posts: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     reply chains converge in a logarithmic number of rounds.
     """
     edges = cut_lineage(undirected_edges(posts))
+    parts = max(1, math.ceil(edges.count() / EDGES_PER_PARTITION))
     labels = cut_lineage(
         edges.groupBy(F.col("src").alias("v")).agg(F.min("dst").alias("m")).select(
             "v", F.least("v", "m").alias("label")
@@ -58,6 +66,7 @@ def connected_components(posts: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     for _ in range(max_rounds):
         via_edges = (
             edges.join(labels.withColumnRenamed("v", "src"), "src")
+            .repartition(parts, "dst")
             .groupBy(F.col("dst").alias("v"))
             .agg(F.min("label").alias("nbr"))
         )
@@ -133,6 +142,11 @@ def account_rank(
         .unionByName(vertices.select(sink.alias("src"), F.col("v").alias("dst"), F.lit(1.0 / n).alias("p")))
     )
     links = cut_lineage(links, "rank-links")
+    parts = max(1, math.ceil(links.count() / EDGES_PER_PARTITION))
+    # The edge table is static: partitioned by source once and kept, so a
+    # round only shuffles the (small) rank contributions; ranks come out of
+    # each round partitioned the same way, so the next join needs no exchange.
+    links = links.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
     zeros = cut_lineage(
         vertices.select("v").unionByName(spark.range(1).select(sink.alias("v"))).withColumn("c", F.lit(0.0)),
         "rank-nodes",
@@ -154,6 +168,7 @@ def account_rank(
                 links.join(nxt.withColumnRenamed("v", "src"), "src")
                 .select(F.col("dst").alias("v"), (F.col("rank") * F.col("p")).alias("c"))
                 .unionByName(zeros)
+                .repartition(parts, "v")
                 .groupBy("v")
                 .agg(F.sum("c").alias("inflow"))
             )
@@ -177,4 +192,6 @@ def account_rank(
     result = ranks.join(vertices, "v").select(
         F.col("v").alias("account_id"), "rank", "out_weight", "in_weight"
     )
-    return cut_lineage(result, "account-rank")
+    result = cut_lineage(result, "account-rank")
+    links.unpersist()
+    return result
