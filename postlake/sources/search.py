@@ -13,7 +13,9 @@ and page number, ready to be landed in bronze.
 Two transports are provided:
 
 * ``http``: the live service (endpoint from the options, bearer token read on
-  the executor from the environment variable the options name).
+  the executor from the environment variable the options name). Rate limits
+  and server errors are retried with exponential backoff (``attempts``,
+  ``backoff_s`` options); other errors fail the interval at once.
 * ``recorded``: responses recorded earlier in a bronze table, replayed by
   cursor. It serves re-extraction from stored responses and tests.
 """
@@ -23,6 +25,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import time
+import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Iterator
@@ -52,6 +56,31 @@ class FetchError(RuntimeError):
     pass
 
 
+class TransientFetchError(FetchError):
+    """A failure worth retrying: rate limiting, a server error, a timeout."""
+
+
+def with_retries(fetch, attempts: int = 1, backoff_s: float = 1.0, sleep=time.sleep):
+    """Retry transient failures of one page request with exponential backoff.
+
+    Only :class:`TransientFetchError` is retried; any other failure, and the
+    last transient one, propagates, so the interval fails as a whole and
+    nothing of it is landed.
+    """
+
+    def fetch_with_retries(query, start, end, cursor):
+        for attempt in range(attempts):
+            try:
+                return fetch(query, start, end, cursor)
+            except TransientFetchError:
+                if attempt == attempts - 1:
+                    raise
+                sleep(backoff_s * (2 ** attempt))
+        raise FetchError("no attempt was made")
+
+    return fetch_with_retries
+
+
 class HttpTransport:
     """The live search service."""
 
@@ -76,10 +105,15 @@ class HttpTransport:
             f"{self.endpoint}?{urllib.parse.urlencode(params)}",
             headers={"Authorization": f"Bearer {os.environ[self.token_env]}"},
         )
-        with urllib.request.urlopen(request, timeout=self.timeout) as response:
-            if response.status != 200:
-                raise FetchError(f"search service answered {response.status}")
-            return json.loads(response.read().decode("utf-8"))
+        try:
+            with urllib.request.urlopen(request, timeout=self.timeout) as response:
+                return json.loads(response.read().decode("utf-8"))
+        except urllib.error.HTTPError as err:
+            if err.code == 429 or err.code >= 500:
+                raise TransientFetchError(f"search service answered {err.code}") from err
+            raise FetchError(f"search service answered {err.code}") from err
+        except (urllib.error.URLError, TimeoutError) as err:
+            raise TransientFetchError(f"search service unreachable: {err}") from err
 
 
 class RecordedTransport:
@@ -171,6 +205,11 @@ class SearchReader(DataSourceReader):
             fetch = RecordedTransport(self.options).replay(partition.query, label, partition.run_id).fetch
         else:
             fetch = HttpTransport(self.options).fetch
+        fetch = with_retries(
+            fetch,
+            attempts=int(self.options.get("attempts", "1")),
+            backoff_s=float(self.options.get("backoff_s", "1.0")),
+        )
         yield from walk_chain(fetch, partition.query, label)
 
 

@@ -115,3 +115,34 @@ def test_recorded_extract_round_trip(spark, scratch_dir):
         for r in out.collect()
     )
     assert got == want
+
+
+def test_transient_failures_are_retried_then_given_up():
+    calls, waits = [], []
+    # A made-up service that is rate limited twice before answering.
+    def flaky(query, start, end, cursor):
+        calls.append(cursor)
+        if len(calls) <= 2:
+            raise search.TransientFetchError("429")
+        return {"meta": {}}
+
+    fetch = search.with_retries(flaky, attempts=3, backoff_s=0.5, sleep=waits.append)
+    assert list(search.walk_chain(fetch, "acme", dt.date(2024, 3, 4)))[0][2] == 1
+    assert waits == [0.5, 1.0]
+
+    def down(query, start, end, cursor):
+        raise search.TransientFetchError("503")
+
+    with pytest.raises(search.TransientFetchError):
+        list(search.walk_chain(search.with_retries(down, attempts=2, sleep=waits.append), "acme",
+                               dt.date(2024, 3, 4)))
+
+    def refused(query, start, end, cursor):
+        calls.append("refused")
+        raise search.FetchError("401")
+
+    before = len(calls)
+    with pytest.raises(search.FetchError):
+        list(search.walk_chain(search.with_retries(refused, attempts=5, sleep=waits.append), "acme",
+                               dt.date(2024, 3, 4)))
+    assert len(calls) == before + 1
