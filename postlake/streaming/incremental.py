@@ -24,6 +24,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
@@ -121,6 +122,22 @@ def keyed_batch_handler(
     return handle
 
 
+def start_continuous(
+    stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, every: str = "1 minute"
+) -> StreamingQuery:
+    """Run a job as a long-lived stream, one micro-batch per ``every``.
+
+    Same handler and checkpoint as a scheduled run, so a deployment can switch
+    between the two without losing or repeating rows.
+    """
+    return (
+        stream.writeStream.foreachBatch(handler)
+        .option("checkpointLocation", checkpoint)
+        .trigger(processingTime=every)
+        .start()
+    )
+
+
 def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process everything available now, then stop (restartable from the checkpoint)."""
     query = (

@@ -21,7 +21,13 @@ from postlake.plans.silver import BACKFILL_SILVER_SQL, read_silver, write_silver
 from postlake.session import configure, fresh_dir
 from postlake.sources.lake import read_stream, read_table, table_path
 from postlake.sources.schemas import SILVER_POSTS_TYPE
-from postlake.streaming.incremental import KeyedState, keyed_batch_handler, read_parquet_or_none, run_to_end
+from postlake.streaming.incremental import (
+    KeyedState,
+    keyed_batch_handler,
+    read_parquet_or_none,
+    run_to_end,
+    start_continuous,
+)
 
 
 def _finish(state: KeyedState, spark: SparkSession, empty: DataFrame) -> DataFrame:
@@ -243,14 +249,7 @@ def stream_dedup_posts(spark: SparkSession, root: str, state_dir: str, **source_
     )
 
 
-def incremental_silver(spark: SparkSession, root: str, lake: str, checkpoint: str, **source_options) -> DataFrame:
-    """Keep silver current from bronze pages read as a stream.
-
-    Each micro-batch only tells which (query, extract_date) intervals received
-    pages; those intervals are rebuilt from their current copy in bronze, so a
-    re-landed interval replaces its earlier rows and an interval whose current
-    copy is empty is emptied. Posts and users are rebuilt together.
-    """
+def _silver_handler(root: str, lake: str):
     bronze_path = table_path(root, "search_pages")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -259,7 +258,27 @@ def incremental_silver(spark: SparkSession, root: str, lake: str, checkpoint: st
         bronze = spark_.read.parquet(bronze_path).join(touched, ["query", "extract_date"], "left_semi")
         write_silver(flatten.current_pages(bronze, materialize=True), lake)
 
-    run_to_end(read_stream(spark, root, "search_pages", **source_options), handle, checkpoint)
+    return handle
+
+
+def start_incremental_silver(spark: SparkSession, root: str, lake: str, checkpoint: str, every: str = "1 minute",
+                             **source_options):
+    """Keep silver current continuously; returns the running streaming query."""
+    configure(spark)
+    return start_continuous(
+        read_stream(spark, root, "search_pages", **source_options), _silver_handler(root, lake), checkpoint, every
+    )
+
+
+def incremental_silver(spark: SparkSession, root: str, lake: str, checkpoint: str, **source_options) -> DataFrame:
+    """Keep silver current from bronze pages read as a stream.
+
+    Each micro-batch only tells which (query, extract_date) intervals received
+    pages; those intervals are rebuilt from their current copy in bronze, so a
+    re-landed interval replaces its earlier rows and an interval whose current
+    copy is empty is emptied. Posts and users are rebuilt together.
+    """
+    run_to_end(read_stream(spark, root, "search_pages", **source_options), _silver_handler(root, lake), checkpoint)
     if read_parquet_or_none(spark, f"{lake}/posts") is None:
         return spark.createDataFrame([], SILVER_POSTS_TYPE)
     return read_silver(spark, lake)

@@ -154,3 +154,15 @@ def test_late_focal_post_restates_earlier_days(spark):
     day1 = [r for r in gold2.collect() if r.created_date == d1][0]
     assert day1.focal_conversation == 1
     assert not [r for r in gold2.collect() if r.created_date == dt.date(2024, 3, 5)]
+
+
+def test_continuous_silver_matches_scheduled_run(spark, lake, scratch_dir):
+    root, _, _ = lake
+    query = jobs.start_incremental_silver(spark, root, f"{scratch_dir}/lake-c", f"{scratch_dir}/ckpt-c",
+                                          every="1 second", maxFilesPerTrigger=1)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    out = silver.read_silver(spark, f"{scratch_dir}/lake-c")
+    assert_same(out, connection(root), silver.BACKFILL_SILVER_SQL)
