@@ -94,6 +94,6 @@ def run_search_extract(spark: SparkSession, root: str, bronze: str | None = None
     configure(spark)
     intervals = recorded_work_list(spark, root)
     raw = search.extract(
-        spark, intervals, transport="recorded", recorded=table_path(root, "search_pages")
+        spark, intervals, transport="recorded", recorded=table_path(root, "search_pages", spark)
     )
     return land_extract(raw, bronze or fresh_dir(spark, "extract"))

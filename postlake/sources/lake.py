@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 from postlake.session import configure
 from postlake.sources.schemas import PAGE_TYPE
@@ -28,18 +29,33 @@ TABLES = (
 )
 
 
-def table_path(root: str, name: str) -> str:
+def _exists(spark: SparkSession | None, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Spark can read."""
+    if spark is None:
+        return os.path.exists(path[len("file:"):] if path.startswith("file:") else path)
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
+def table_path(root: str, name: str, spark: SparkSession | None = None) -> str:
+    """``<root>/<name>.parquet`` when that single file exists, else the folder ``<root>/<name>``.
+
+    With a session the check is a (lazy) Spark read, so it works for HDFS and
+    object stores as well as local folders.
+    """
     root = root.rstrip("/")
     single = f"{root}/{name}.parquet"
-    if "://" in root and not root.startswith("file:"):
-        return single
-    local = single[len("file:"):] if single.startswith("file:") else single
-    return single if os.path.exists(local) else f"{root}/{name}"
+    return single if _exists(spark, single) else f"{root}/{name}"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     configure(spark)
-    return spark.read.parquet(table_path(root, name))
+    return spark.read.parquet(table_path(root, name, spark))
 
 
 def read_stream(spark: SparkSession, root: str, name: str, **options) -> DataFrame:
@@ -50,12 +66,14 @@ def read_stream(spark: SparkSession, root: str, name: str, **options) -> DataFra
     is taken from the table itself (file streams need a declared schema).
     """
     configure(spark)
-    path = table_path(root, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    path = table_path(root, name, spark)
+    table = spark.read.parquet(path)
+    reader = spark.readStream.schema(table.schema)
     for key, value in options.items():
         reader = reader.option(key, value)
-    if path.endswith(".parquet"):
+    files = table.inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    if single_file:
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
     return reader.parquet(path)
 

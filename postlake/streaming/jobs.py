@@ -249,8 +249,8 @@ def stream_dedup_posts(spark: SparkSession, root: str, state_dir: str, **source_
     )
 
 
-def _silver_handler(root: str, lake: str):
-    bronze_path = table_path(root, "search_pages")
+def _silver_handler(spark: SparkSession, root: str, lake: str):
+    bronze_path = table_path(root, "search_pages", spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
@@ -266,7 +266,7 @@ def start_incremental_silver(spark: SparkSession, root: str, lake: str, checkpoi
     """Keep silver current continuously; returns the running streaming query."""
     configure(spark)
     return start_continuous(
-        read_stream(spark, root, "search_pages", **source_options), _silver_handler(root, lake), checkpoint, every
+        read_stream(spark, root, "search_pages", **source_options), _silver_handler(spark, root, lake), checkpoint, every
     )
 
 
@@ -278,7 +278,7 @@ def incremental_silver(spark: SparkSession, root: str, lake: str, checkpoint: st
     re-landed interval replaces its earlier rows and an interval whose current
     copy is empty is emptied. Posts and users are rebuilt together.
     """
-    run_to_end(read_stream(spark, root, "search_pages", **source_options), _silver_handler(root, lake), checkpoint)
+    run_to_end(read_stream(spark, root, "search_pages", **source_options), _silver_handler(spark, root, lake), checkpoint)
     if read_parquet_or_none(spark, f"{lake}/posts") is None:
         return spark.createDataFrame([], SILVER_POSTS_TYPE)
     return read_silver(spark, lake)

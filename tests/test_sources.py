@@ -122,3 +122,21 @@ def test_failed_fetch_keeps_earlier_landing(spark, scratch_dir):
                         f"{scratch_dir}/bronze")
     after = read_json_pages(spark, f"{scratch_dir}/bronze").select(F.explode("data.id")).collect()
     assert before == after == [before[0]] and before[0][0] == "11"
+
+
+def test_tables_as_files_or_folders(spark, scratch_dir):
+    from postlake.sources.lake import read_stream, table_path
+
+    posts = read_table(spark, os.path.join(data_dir(), "sf0.001"), "posts")
+    posts.write.parquet(f"{scratch_dir}/a/posts.parquet")
+    posts.write.parquet(f"{scratch_dir}/b/posts")
+    assert table_path(f"{scratch_dir}/a", "posts", spark).endswith("posts.parquet")
+    assert table_path(f"{scratch_dir}/b", "posts", spark).endswith("/posts")
+    for root in (f"{scratch_dir}/a", f"{scratch_dir}/b"):
+        assert read_table(spark, root, "posts").count() == posts.count()
+        seen = []
+        query = (read_stream(spark, root, "posts").writeStream
+                 .foreachBatch(lambda df, _: seen.append(df.count()))
+                 .option("checkpointLocation", f"{root}-ckpt").trigger(availableNow=True).start())
+        query.awaitTermination()
+        assert sum(seen) == posts.count()
