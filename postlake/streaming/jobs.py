@@ -16,6 +16,7 @@ from postlake.functions.columns import INTERVAL_DATE_SQL, POST_TIME_SQL, event_d
 from postlake.operators import engagement, flatten, sessions
 from postlake.operators.dedup import latest_post_rows
 from postlake.plans.gold import DAILY_ENGAGEMENT_POSTS_SQL
+from postlake.plans.exports import id_bucket
 from postlake.plans.params import focal_account
 from postlake.plans.silver import BACKFILL_SILVER_SQL, read_silver, write_silver
 from postlake.session import configure, fresh_dir
@@ -212,7 +213,8 @@ def stream_dedup_posts(spark: SparkSession, root: str, state_dir: str, **source_
     Within a micro-batch the earliest occurrence of an id is found with a
     ``min`` over (landed_at, run_id, page_no, position); ids already emitted by
     earlier batches are removed by looking them up in the append-only output,
-    which doubles as the set of seen ids.
+    which doubles as the set of seen ids and is stored by id bucket so a
+    lookup reads only the buckets of the batch's ids.
     """
     out = f"{state_dir}/emitted"
     checkpoint = f"{state_dir}/checkpoint"
@@ -229,15 +231,25 @@ def stream_dedup_posts(spark: SparkSession, root: str, state_dir: str, **source_
                 F.col("p.author_id").alias("author_id"), F.col("p.created_at").alias("created_at"),
             )).alias("f")
         ).select("id", "f.*").drop("pos")
+        first = first.withColumn("bucket", id_bucket())
         emitted = read_parquet_or_none(spark_, out)
         if emitted is not None:
-            # Look up only this batch's ids among the emitted ones: the batch's
-            # ids are the small, broadcastable side, so the growing output is
-            # scanned but never shuffled.
-            candidates = first.select("id")
-            seen = emitted.where(F.col("batch_id") < batch_id).select("id").join(candidates, "id", "left_semi")
+            # Look up this batch's ids only in the id buckets they fall in (ids
+            # grow with time, so mostly the newest buckets): the emitted table
+            # is pruned by bucket and never shuffled.
+            buckets = [r[0] for r in first.select("bucket").distinct().collect()]
+            seen = (
+                emitted.where((F.col("batch_id") < batch_id) & F.col("bucket").isin(buckets))
+                .select("id")
+                .join(first.select("id"), "id", "left_semi")
+            )
             first = first.join(seen, "id", "left_anti")
-        first.select(*fields).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        (
+            first.select(*fields, "bucket")
+            .write.mode("overwrite")
+            .partitionBy("bucket")
+            .parquet(f"{out}/batch_id={batch_id}")
+        )
 
     run_to_end(read_stream(spark, root, "search_pages", **source_options), handle, checkpoint)
     emitted = read_parquet_or_none(spark, out)
