@@ -29,33 +29,35 @@ TABLES = (
 )
 
 
-def _exists(spark: SparkSession | None, path: str) -> bool:
-    """Whether ``path`` exists, on any file system Spark can read."""
-    if spark is None:
-        return os.path.exists(path[len("file:"):] if path.startswith("file:") else path)
+def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet data at ``path``, or None when the path does not exist."""
     try:
-        spark.read.parquet(path)
+        return spark.read.parquet(path)
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":
-            return False
+            return None
         raise
-    return True
 
 
 def table_path(root: str, name: str, spark: SparkSession | None = None) -> str:
-    """``<root>/<name>.parquet`` when that single file exists, else the folder ``<root>/<name>``.
+    """``<root>/<name>.parquet`` when that exists, else the folder ``<root>/<name>``.
 
-    With a session the check is a (lazy) Spark read, so it works for HDFS and
-    object stores as well as local folders.
+    With a session the check is a Spark read, so it works for HDFS and object
+    stores as well as local folders.
     """
     root = root.rstrip("/")
     single = f"{root}/{name}.parquet"
-    return single if _exists(spark, single) else f"{root}/{name}"
+    if spark is None:
+        local = single[len("file:"):] if single.startswith("file:") else single
+        return single if os.path.exists(local) else f"{root}/{name}"
+    return single if _try_read(spark, single) is not None else f"{root}/{name}"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     configure(spark)
-    return spark.read.parquet(table_path(root, name, spark))
+    root = root.rstrip("/")
+    found = _try_read(spark, f"{root}/{name}.parquet")
+    return found if found is not None else spark.read.parquet(f"{root}/{name}")
 
 
 def read_stream(spark: SparkSession, root: str, name: str, **options) -> DataFrame:
