@@ -47,40 +47,45 @@ def undirected_edges(posts: DataFrame) -> DataFrame:
     return both.distinct()
 
 
-def connected_components(posts: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Label every account with the smallest account id of its component.
+def label_components(edges: DataFrame) -> DataFrame:
+    """Label every vertex ``v`` with the smallest vertex of its component.
 
+    ``edges`` holds (src, dst) pairs in both directions, of any orderable type.
     Min-label propagation with pointer jumping: each round a vertex takes the
     smallest label among itself and its neighbours, then jumps to its label's
-    label. Labels only decrease and stay inside the component, so the fixed
-    point labels each component with its minimum. Pointer jumping makes long
-    reply chains converge in a logarithmic number of rounds.
+    label. Labels only decrease and stay inside the component, so rounds go on
+    until none changes, and long chains take a logarithmic number of them.
+    Minima are taken before the shuffle, so a vertex with very many edges does
+    not load one task.
     """
-    edges = cut_lineage(undirected_edges(posts))
-    parts = max(1, math.ceil(edges.count() / EDGES_PER_PARTITION))
+    edges = cut_lineage(edges, "component-edges")
     labels = cut_lineage(
         edges.groupBy(F.col("src").alias("v")).agg(F.min("dst").alias("m")).select(
             "v", F.least("v", "m").alias("label")
         )
     )
-    for _ in range(max_rounds):
+    while True:
         via_edges = (
             edges.join(labels.withColumnRenamed("v", "src"), "src")
-            .repartition(parts, "dst")
             .groupBy(F.col("dst").alias("v"))
             .agg(F.min("label").alias("nbr"))
         )
-        stepped = labels.join(via_edges, "v").select("v", F.least("label", "nbr").alias("label"))
+        stepped = cut_lineage(
+            labels.join(via_edges, "v").select("v", F.least("label", "nbr").alias("label"), F.col("label").alias("old"))
+        )
         jumped = (
             stepped.alias("s")
             .join(stepped.alias("p"), F.col("s.label") == F.col("p.v"))
-            .select(F.col("s.v").alias("v"), F.least(F.col("s.label"), F.col("p.label")).alias("label"))
+            .select(F.col("s.v").alias("v"), F.least(F.col("s.label"), F.col("p.label")).alias("label"), F.col("s.old").alias("old"))
         )
-        nxt = cut_lineage(jumped)
-        changed = nxt.alias("n").join(labels.alias("o"), "v").where(F.col("n.label") != F.col("o.label"))
-        labels = nxt
-        if changed.limit(1).count() == 0:
-            break
+        labels = cut_lineage(jumped)
+        if labels.where("label != old").isEmpty():
+            return labels.select("v", "label")
+
+
+def connected_components(posts: DataFrame) -> DataFrame:
+    """Label every account with the smallest account id of its component."""
+    labels = label_components(undirected_edges(posts))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("v").alias("account_id"), F.col("label").alias("component_id"), "component_size"
