@@ -10,9 +10,11 @@ the same sample with a probability equal to their similarity. Samples are
 joined into bands, and texts that share a whole band are compared on their full
 shingle sets. Small band groups are compared pair by pair. In a large group
 every text is compared with one leader, the member that shares bands with most
-other texts; groups in which some text does not match the leader are split by a
-second and third band and treated again. So the number of comparisons grows in
-proportion to the texts, also when a third of them are copies of one another.
+other texts; the texts that do not match it are parted by a second and third
+band and treated again. So the number of comparisons grows in proportion to the
+texts, also when a third of them are copies of one another. A text that matches
+another member but not the leader shares with that member what the leader
+lacks, and so meets it in groups of their own.
 
 Equal texts are collapsed before any of this, so copies cost one row each.
 """
@@ -190,38 +192,43 @@ def _digest(text: str) -> Column:
 def _links(signed: DataFrame, docs: DataFrame, idf: np.ndarray) -> DataFrame:
     """Links between different texts, as pairs of digests."""
     one = signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
-    exploded = one.select("digest", "doc_id", "bands", F.posexplode("bands").alias("band", "key"))
-    shared = exploded.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = exploded.join(shared, "key")
-    central = members.groupBy("digest").agg(
-        F.sum("n").alias("central"), F.first("doc_id").alias("doc_id"), F.first("bands").alias("bands")
+    exploded = one.select("digest", "doc_id", F.posexplode("bands").alias("band", "key"))
+    groups = exploded.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Texts that share a band with another, with their shared bands and how many texts those lead to.
+    sharing = exploded.join(groups, "key").groupBy("digest").agg(
+        F.first("doc_id").alias("doc_id"),
+        F.sum("n").alias("central"),
+        F.array_sort(F.collect_list(F.struct("band", "key"))).alias("shared"),
     )
-    central = cut_lineage(central, "dedup-shared")
-    # Only texts that share a band with another are read again.
-    wanted = central.select("digest", "doc_id")
+    sharing = cut_lineage(sharing, "dedup-shared")
+    wanted = sharing.select(F.col("digest").alias("wanted"), F.col("doc_id").alias("wanted_id"))
     texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text", _digest("text").alias("digest"))
-    texts = texts.join(wanted, texts["digest"].eqNullSafe(wanted["digest"]) & texts["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi")
-    texts = cut_lineage(texts.groupBy("digest").agg(F.first("text").alias("text")), "dedup-texts")
+    same = (F.col("digest") == F.col("wanted")) & F.col("doc_id").eqNullSafe(F.col("wanted_id"))
+    texts = texts.join(wanted, same, "left_semi").groupBy("digest").agg(F.first("text").alias("text"))
+    texts = cut_lineage(texts, "dedup-texts")
 
-    level = central.select("digest", "central", "bands", F.posexplode("bands").alias("band", "key"))
+    level = sharing.select("digest", "central", "shared", F.posexplode("shared").alias("place", "group"))
+    level = level.withColumn("key", F.col("group.key")).drop("group")
     links = None
     for depth in range(DEPTH):
         pairs, large = _candidates(level)
         found = cut_lineage(_similar(pairs, texts, idf), "dedup-links")
         links = found if links is None else links.unionByName(found)
-        if depth == DEPTH - 1:
-            break
         led = large.where("digest != leader").withColumns(
             {"a": F.least("leader", "digest"), "b": F.greatest("leader", "digest")}
         )
-        open_groups = led.join(found, ["a", "b"], "left_anti").select("key").distinct()
-        rest = cut_lineage(large.join(open_groups, "key", "left_semi").select("key", "digest", "central", "bands", "band"), "dedup-rest")
-        if rest.isEmpty():
+        rest = cut_lineage(led.join(found, ["a", "b"], "left_anti").drop("a", "b", "n", "leader"), "dedup-rest")
+        if depth == DEPTH - 1 or rest.isEmpty():
             break
-        level = (
-            rest.select("digest", "central", "bands", F.col("band").alias("last"), F.col("key").alias("outer"), F.posexplode("bands").alias("band", "inner"))
-            .where("band > last")
-            .select("digest", "central", "bands", "band", F.xxhash64("outer", "inner").alias("key"))
+        later = F.slice("shared", F.col("place") + 2, F.size("shared"))
+        level = rest.select(
+            "digest", "central", "shared", F.col("key").alias("outer"), F.col("place").alias("last"), F.posexplode(later).alias("next", "group")
+        ).select(
+            "digest",
+            "central",
+            "shared",
+            (F.col("last") + F.col("next") + 1).alias("place"),
+            F.xxhash64("outer", "group.key").alias("key"),
         )
     return links
 
