@@ -94,8 +94,8 @@ def labelled_page(draw: random.Random) -> tuple[str, list[bool]]:
             parts.append(("<ul>" + "".join(f"<li>{_prose(draw)}</li>" for _ in range(n)) + "</ul>", [True] * n))
         else:
             parts.append((f"<blockquote>{_prose(draw)}</blockquote>", [True]))
-        side(("advert", "sidebar", "share", "notice", "form"), 0.04)
-    side(("share", "comments"), 0.15)
+        side(("advert", "sidebar", "share", "notice", "form"), 0.1)
+    side(("share", "comments"), 0.3)
     parts.append((f"</{tag}>", []))
     side(("comments", "sidebar", "advert", "form", "menu", "footer"), 0.4)
     body = "".join(markup for markup, _ in parts)
