@@ -10,8 +10,6 @@ grow their plans nor lose work when an executor disappears.
 
 from __future__ import annotations
 
-import math
-
 from pyspark import StorageLevel
 
 from pyspark.sql import DataFrame
@@ -19,15 +17,9 @@ from pyspark.sql import functions as F
 
 from postlake.session import cut_lineage
 
-MAX_ROUNDS = 200
 DAMPING = 0.85
 RANK_TOLERANCE = 1e-10
 CHECKPOINT_EVERY = 10
-# Edges per shuffle partition in iterative rounds: rounds shuffle data sized
-# by the graph, not by the whole table, so their partition count follows it.
-EDGES_PER_PARTITION = 2_000_000
-# Id of the sink vertex that carries dangling rank; no account id starts with NUL.
-SINK = "\u0000sink"
 
 
 def reply_pairs(posts: DataFrame) -> DataFrame:
@@ -102,26 +94,18 @@ def weighted_reply_edges(posts: DataFrame) -> DataFrame:
     )
 
 
-def account_rank(
-    posts: DataFrame,
-    damping: float = DAMPING,
-    tolerance: float = RANK_TOLERANCE,
-    max_rounds: int = MAX_ROUNDS,
-) -> DataFrame:
+def account_rank(posts: DataFrame, damping: float = DAMPING, tolerance: float = RANK_TOLERANCE) -> DataFrame:
     """PageRank of accounts over the weighted reply graph.
 
     The fixed point of r(v) = (1-d)/N + d * (sum over u of r(u) w(u,v)/W(u)
     + D/N), where D is the rank held by accounts without outgoing edges.
     Vertices are the accounts on at least one edge; ranks sum to 1.
 
-    Dangling rank travels through a sink vertex: every dangling account has an
-    edge to the sink, and the sink has an edge of share 1/N to every account.
-    A round is then one join of the rank table with the edge table and one
-    aggregation, and the rank table is referenced once per round, so plans
-    grow linearly between lineage cuts. The sink passes its mass on one round
-    later, which changes the path to the fixed point but not the fixed point.
+    What D adds is the same for every account, so it only scales the ranks. The
+    rounds therefore work on x(v) = 1 + d * (sum over u of x(u) w(u,v)/W(u)) and
+    real edges alone, until the sum of changes is below ``tolerance`` of the sum
+    of x; x divided by its sum is the rank.
     """
-    spark = posts.sparkSession
     edges = cut_lineage(weighted_reply_edges(posts), "rank-edges")
     out_w = edges.groupBy(F.col("src").alias("v")).agg(F.sum("w").alias("out_weight"))
     in_w = edges.groupBy(F.col("dst").alias("v")).agg(F.sum("w").alias("in_weight"))
@@ -133,67 +117,32 @@ def account_rank(
             F.coalesce("in_weight", F.lit(0)).cast("bigint").alias("in_weight"),
         )
     )
-    n = vertices.count()
-    if n == 0:
-        return vertices.select(
-            F.col("v").alias("account_id"), F.lit(0.0).alias("rank"), "out_weight", "in_weight"
-        )
-    sink = F.lit(SINK)
-    links = (
-        edges.join(out_w.withColumnRenamed("v", "src"), "src")
-        .select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p"))
-        .unionByName(vertices.where(F.col("out_weight") == 0).select(
-            F.col("v").alias("src"), sink.alias("dst"), F.lit(1.0).alias("p")))
-        .unionByName(vertices.select(sink.alias("src"), F.col("v").alias("dst"), F.lit(1.0 / n).alias("p")))
-    )
-    links = cut_lineage(links, "rank-links")
-    parts = max(1, math.ceil(links.count() / EDGES_PER_PARTITION))
-    # The edge table is static: partitioned by source once and kept, so a
-    # round only shuffles the (small) rank contributions; ranks come out of
-    # each round partitioned the same way, so the next join needs no exchange.
-    links = links.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
-    zeros = cut_lineage(
-        vertices.select("v").unionByName(spark.range(1).select(sink.alias("v"))).withColumn("c", F.lit(0.0)),
-        "rank-nodes",
-    )
-    ranks = cut_lineage(
-        vertices.select("v", F.lit(1.0 / n).alias("rank")).unionByName(
-            spark.range(1).select(sink.alias("v"), F.lit(0.0).alias("rank"))
-        ),
-        "ranks",
+    links = edges.join(out_w.withColumnRenamed("v", "src"), "src").select(
+        "src", "dst", (F.col("w") / F.col("out_weight")).alias("p")
     )
-    for _ in range(0, max_rounds, CHECKPOINT_EVERY):
+    links = cut_lineage(links, "rank-links").persist(StorageLevel.MEMORY_AND_DISK)
+    start = cut_lineage(vertices.select("v", F.lit(0.0).alias("c")), "rank-nodes")
+    ranks = start.select("v", F.lit(1.0).alias("x"))
+    while True:
         # A block of rounds is chained lazily and runs as one job when it is
         # written out; convergence is checked between consecutive blocks.
         nxt = ranks
         for _ in range(CHECKPOINT_EVERY):
             # Contributions along edges plus a zero for every vertex, summed in
             # one aggregation: a vertex without incoming edges keeps its row.
-            flows = (
-                links.join(nxt.withColumnRenamed("v", "src"), "src")
-                .select(F.col("dst").alias("v"), (F.col("rank") * F.col("p")).alias("c"))
-                .unionByName(zeros)
-                .repartition(parts, "v")
-                .groupBy("v")
-                .agg(F.sum("c").alias("inflow"))
-            )
-            nxt = flows.select(
-                "v",
-                F.when(F.col("v") == sink, F.col("inflow"))
-                .otherwise(F.lit((1.0 - damping) / n) + F.lit(damping) * F.col("inflow"))
-                .alias("rank"),
+            flows = links.join(nxt.withColumnRenamed("v", "src"), "src").select(
+                F.col("dst").alias("v"), (F.col("x") * F.col("p")).alias("c")
             )
+            nxt = flows.unionByName(start).groupBy("v").agg((1.0 + damping * F.sum("c")).alias("x"))
         # The change since the previous block is written with the block, so
-        # the convergence check reads one small column instead of a join.
-        block = nxt.join(ranks.withColumnRenamed("rank", "_before"), "v").select(
-            "v", "rank", F.abs(F.col("rank") - F.col("_before")).alias("_change")
-        )
-        block = cut_lineage(block, "ranks")
-        delta = block.agg(F.sum("_change")).collect()[0][0]
-        nxt = block.select("v", "rank")
-        ranks = nxt
-        if delta is not None and delta < tolerance:
+        # the convergence check reads two small columns instead of a join.
+        block = nxt.join(ranks.withColumnRenamed("x", "before"), "v")
+        block = cut_lineage(block.select("v", "x", F.abs(F.col("x") - F.col("before")).alias("change")), "ranks")
+        ranks = block.select("v", "x")
+        sums = block.agg(F.sum("change").alias("change"), F.sum("x").alias("total")).first()
+        if sums.total is None or sums.change < tolerance * sums.total:
             break
+    ranks = ranks.select("v", (F.col("x") / F.lit(sums.total)).alias("rank"))
     result = ranks.join(vertices, "v").select(
         F.col("v").alias("account_id"), "rank", "out_weight", "in_weight"
     )

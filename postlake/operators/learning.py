@@ -16,8 +16,8 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, RegexTokenizer, StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.functions.columns import event_date
@@ -135,35 +135,39 @@ def like_count_model(posts: DataFrame, accounts: DataFrame | None = None,
 
 TOPIC_COUNT = 8
 TOPIC_TERMS = 5
+TOPIC_FEATURES = 1 << 16
 TOKEN_PATTERN = r"[^\p{L}\p{N}_#]+"
 
 
-def post_topics(posts: DataFrame, k: int = TOPIC_COUNT, vocab_size: int = 5000) -> DataFrame:
-    """Topic of every post (one row per post id), per term and creation day."""
-    # The fit makes several passes (vocabulary, IDF, k-means); they read the
-    # de-duplicated texts from one written table instead of re-deduplicating.
-    kept = cut_lineage(latest_post_rows(posts, columns=("query", "text")).where(F.col("text").isNotNull()).select(
+def post_topics(posts: DataFrame, k: int = TOPIC_COUNT, features: int = TOPIC_FEATURES) -> DataFrame:
+    """Topic of every post (one row per post id), per term and creation day.
+
+    Every word counts, hashed into a fixed number of features. A post without
+    text or without a word has a null topic.
+    """
+    # The fit makes several passes (IDF, k-means); they read the de-duplicated
+    # texts from one written table instead of re-deduplicating.
+    tokens = F.split(F.lower(F.regexp_replace("text", r"@\w+|https?://\S+", " ")), TOKEN_PATTERN)
+    every = cut_lineage(latest_post_rows(posts, columns=("query", "text")).select(
         "id", "query", event_date("created_at").alias("created_date"),
-        F.regexp_replace("text", r"@\w+|https?://\S+", " ").alias("clean_text"),
+        F.coalesce(F.filter(tokens, lambda w: w != ""), F.array().cast("array<string>")).alias("tokens"),
     ), "topic-texts")
     pipeline = Pipeline(stages=[
-        RegexTokenizer(inputCol="clean_text", outputCol="tokens", pattern=TOKEN_PATTERN, minTokenLength=2),
         StopWordsRemover(inputCol="tokens", outputCol="words"),
-        CountVectorizer(inputCol="words", outputCol="tf", vocabSize=vocab_size, minDF=3.0),
+        HashingTF(inputCol="words", outputCol="tf", numFeatures=features),
         IDF(inputCol="tf", outputCol="tfidf"),
         Normalizer(inputCol="tfidf", outputCol="features"),
-        KMeans(featuresCol="features", predictionCol="topic", k=k, seed=11, maxIter=12, tol=1e-3),
+        KMeans(featuresCol="features", predictionCol="topic", k=k, seed=11, maxIter=100, tol=1e-3),
     ])
-    model = pipeline.fit(kept)
-    vocabulary = model.stages[2].vocabulary
-    centres = model.stages[-1].clusterCenters()
-    leading = [
-        (i, [vocabulary[j] for j in centre.argsort()[::-1][:TOPIC_TERMS]]) for i, centre in enumerate(centres)
-    ]
-    spark = posts.sparkSession
-    terms = spark.createDataFrame(leading, "topic int, topic_terms array<string>")
-    labelled = model.transform(kept).select("query", "created_date", "id", F.col("topic").cast("int"))
-    # One row per topic (k rows): broadcast.
-    return labelled.join(F.broadcast(terms), "topic").select(
-        "query", "created_date", "id", "topic", "topic_terms"
-    )
+    worded = every.where(F.size("tokens") > 0)
+    labelled = pipeline.fit(worded).transform(worded).select("id", "words", F.col("topic").cast("int"))
+    labelled = cut_lineage(labelled, "topic-labels")
+    # Words that are frequent in a topic and rare elsewhere lead it.
+    counts = labelled.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
+    totals = counts.groupBy("word").agg(F.sum("count").alias("total"))
+    weight = F.col("count") * F.col("count") / F.col("total")
+    order = Window.partitionBy("topic").orderBy(weight.desc(), "word")
+    leading = counts.join(totals, "word").withColumn("place", F.row_number().over(order)).where(F.col("place") <= TOPIC_TERMS)
+    terms = leading.groupBy("topic").agg(F.array_sort(F.collect_list(F.struct("place", "word")))["word"].alias("topic_terms"))
+    named = labelled.select("id", "topic").join(terms, "topic", "left")
+    return every.join(named, "id", "left").select("query", "created_date", "id", "topic", "topic_terms")

@@ -44,8 +44,9 @@ def keyword_posts(posts: DataFrame, term: str) -> DataFrame:
 
 
 def rank_posts_by_likes(posts: DataFrame) -> DataFrame:
+    """Most liked first. Ties are ordered by id, so many posts with equal likes still spread over tasks."""
     return posts.select("id", "like_count", "author_id", "process_date").orderBy(
-        F.col("like_count").desc_nulls_last()
+        F.col("like_count").desc_nulls_last(), "id"
     )
 
 

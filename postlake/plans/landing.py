@@ -6,20 +6,29 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postlake.session import configure, fresh_dir
 from postlake.sources import payloads as pl
 from postlake.sources.lake import read_table
 
+logger = logging.getLogger(__name__)
+
 
 def run_land_raw_pages(spark: SparkSession, root: str, bronze: str | None = None) -> DataFrame:
     configure(spark)
     return pl.land_raw_pages(read_table(spark, root, "page_payloads"), bronze or fresh_dir(spark, "bronze"))
 
 
-def run_parse_landed_pages(spark: SparkSession, root: str) -> DataFrame:
-    return pl.parse_landed_pages(read_table(spark, root, "page_payloads")).pages
+def run_parse_landed_pages(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Decoded pages; bad lines go to ``quarantine``, and their number to the log."""
+    configure(spark)
+    payloads = read_table(spark, root, "page_payloads")
+    pages, n_bad = pl.parse_and_quarantine(payloads, quarantine or fresh_dir(spark, "quarantine"))
+    logger.info("%d landed lines quarantined", n_bad)
+    return pages
 
 
 def run_schema_drift_report(spark: SparkSession, root: str) -> DataFrame:

@@ -44,11 +44,11 @@ def latest_file_copies(payloads: DataFrame) -> DataFrame:
 
 
 def land_raw_pages(payloads: DataFrame, bronze: str) -> DataFrame:
-    """Store the latest copy of every file under ``bronze``, one partition per label.
+    """Store the latest copy of every file under ``bronze``, by label and term.
 
-    Lines are stored as they are (empty and broken lines included); only the
-    ``extract_date`` partitions that receive files are replaced. Returns the
-    stored lines read back.
+    Lines are stored as they are (empty and broken lines included). Only the
+    (extract_date, query) partitions that receive a file are replaced, so other
+    terms keep their files of the same date. Returns the stored lines read back.
     """
     lines = latest_file_copies(payloads).select(
         F.regexp_extract("file_path", BRONZE_PATH_QUERY, 1).alias("query"),
@@ -57,7 +57,7 @@ def land_raw_pages(payloads: DataFrame, bronze: str) -> DataFrame:
         ),
         "file_path", "line_no", "landed_at", "payload",
     )
-    write_parquet(lines, bronze, partition_by=("extract_date",))
+    write_parquet(lines, bronze, partition_by=("extract_date", "query"))
     spark = payloads.sparkSession
     stored = spark.read.schema(lines.schema).parquet(bronze)
     return stored.select(*lines.columns)
@@ -90,6 +90,20 @@ def _outside(keys, allowed) -> F.Column:
     return F.coalesce(F.exists(keys, lambda k: ~F.array_contains(allowed_arr, k)), F.lit(False))
 
 
+def one_json_object(payload: str) -> F.Column:
+    """Whether a text is exactly one JSON object.
+
+    The text is read as the first of two elements of an array, so anything
+    after the object makes the array longer or unreadable.
+    """
+    both = F.from_json(
+        F.concat(F.lit("["), payload, F.lit(',{"end":"1"}]')),
+        ArrayType(_OBJECT),
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+    )
+    return F.coalesce((F.size(both) == 2) & both[0].isNotNull(), F.lit(False))
+
+
 @dataclass
 class ParsedPages:
     pages: DataFrame
@@ -99,8 +113,7 @@ class ParsedPages:
 def parse_landed_pages(payloads: DataFrame) -> ParsedPages:
     """Split raw lines into decoded page summaries and quarantined lines."""
     top_keys = F.json_object_keys("payload")
-    good = top_keys.isNotNull()
-    lines = payloads.withColumn("_good", good)
+    lines = payloads.withColumn("_good", one_json_object("payload"))
     quarantine = lines.where(~F.col("_good")).select("file_path", "line_no", "landed_at", "payload")
 
     head = F.from_json("payload", _PAGE_HEAD)
@@ -213,7 +226,7 @@ def schema_drift_report(payloads: DataFrame) -> DataFrame:
     shape has no fixed schema to hand to ``from_json``); the per-line triples
     are then exploded and aggregated by Spark.
     """
-    found = payloads.select(F.explode(_key_paths_udf("payload")).alias("k")).select("k.*")
+    found = payloads.where(one_json_object("payload")).select(F.explode(_key_paths_udf("payload")).alias("k")).select("k.*")
     return found.groupBy("path", "kind").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum("n").cast("bigint").alias("n_values"),

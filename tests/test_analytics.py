@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from builders import posts_frame
 from conftest import data_dir
 from postlake.functions.columns import event_date
 from postlake.operators import graph, learning, sketches
@@ -152,10 +153,25 @@ def test_like_model_beats_training_median(spark, root, scratch_dir):
     assert os.path.isdir(f"{scratch_dir}/model/by_kind")
 
 
-def test_topics_label_every_kept_post_once(spark):
+def test_topics_label_every_post_once(spark):
     df = posts(spark, "sf0.01")
-    out = learning.post_topics(df)
-    n_ids = df.where("text is not null").select("id").distinct().count()
-    assert out.count() == out.select("id").distinct().count()
-    assert out.count() <= n_ids
-    assert out.select("topic").distinct().count() > 1
+    out = learning.post_topics(df).collect()
+    ids = {r.id for r in df.select("id").distinct().collect()}
+    assert sorted(r.id for r in out) == sorted(ids)
+    assert len({r.topic for r in out}) > 2
+
+
+def test_topics_use_rare_words_and_leave_posts_without_text_null(spark):
+    rows = [{"id": str(i), "text": "river boat water" if i % 2 else "engine wheel road"} for i in range(20)]
+    rows += [{"id": "100", "text": "zyzzyva"}, {"id": "101", "text": None}, {"id": "102", "text": "!!"}]
+    out = {r.id: r.topic for r in learning.post_topics(posts_frame(spark, rows), k=3).collect()}
+    assert len(out) == 23 and out["101"] is None and out["102"] is None
+    assert out["100"] is not None and out["1"] != out["2"] and out["1"] == out["3"]
+
+
+def test_components_of_a_long_chain(spark):
+    """Far more steps from end to end than there are rounds."""
+    chain = [(i, i + 1) for i in range(1, 300)] + [(1000, 1001)]
+    edges = spark.createDataFrame(chain + [(b, a) for a, b in chain], "src long, dst long")
+    labels = {r.v: r.label for r in graph.label_components(edges).collect()}
+    assert labels == {**{i: 1 for i in range(1, 301)}, 1000: 1000, 1001: 1000}

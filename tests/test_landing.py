@@ -63,6 +63,22 @@ def test_land_keeps_latest_copy_of_each_file(spark, scratch_dir):
     assert got == [("2024-03-04", 1, "néw ✓", "acme"), ("2024-03-05", 1, "", "acme")]
 
 
+def test_land_keeps_other_terms_of_the_same_date(spark, scratch_dir):
+    rows = [(f"bronze/{q}/extract_date=2024-03-04/{q}_20240304.json", 1, dt.datetime(2024, 3, 5), q) for q in ("a", "b")]
+    schema = "file_path string, line_no int, landed_at timestamp, payload string"
+    for row in rows:
+        out = pl.land_raw_pages(spark.createDataFrame([row], schema), f"{scratch_dir}/bronze")
+    assert sorted((r.query, r.payload) for r in out.collect()) == [("a", "a"), ("b", "b")]
+
+
+def test_only_one_whole_object_is_a_good_line(spark):
+    good = ['{"meta":{}}', ' {"a": [1, {"b": "]"}]} ', "{}"]
+    # Broken lines made up for the test.
+    bad = ['{"meta":{}} junk', '{"a":1}{"b":2}', '{"a":1},{"b":2}', "{'a':1}", '{"a":NaN}', "[1]", "", None, '{"a":1']
+    df = spark.createDataFrame([(x,) for x in good + bad], "payload string")
+    assert [r[0] for r in df.select(pl.one_json_object("payload")).collect()] == [True] * 3 + [False] * len(bad)
+
+
 def chain(pages):
     """A fake search service answering from a dict of pages by cursor."""
     by_cursor = {None: pages[0]}
