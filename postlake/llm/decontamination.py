@@ -22,14 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlake.llm.bitmap import may_be_in, value_bitmap
 from postlake.llm.tables import in_small_batches, read_corpus
 from postlake.llm.text import lower, shingle_hashes, slices, word_spans
 from postlake.session import cut_lineage
 
 SEED_WORDS = 4
-# The bitmap of item seeds; more items than it can tell apart cost time, not results.
-BITMAP_BITS = 1 << 25
-_BIT_GROUP = 1 << 15
 # Rarity of all shared seeds together; a seed in one passage of N has 1, one in the root of N passages a half.
 MIN_RARITY = 0.5
 # Alignment score per word.
@@ -56,18 +54,6 @@ def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], names=["item_id", "item_words", "seeds"])
 
 
-def _bitmap(seeds: DataFrame) -> np.ndarray:
-    """One bit for each value that the hash of an item seed can take."""
-    at = seeds.select(F.pmod("seed", F.lit(BITMAP_BITS)).alias("at"))
-    groups = at.groupBy(F.floor(F.col("at") / _BIT_GROUP).alias("g")).agg(
-        F.bitmap_construct_agg(F.col("at") % _BIT_GROUP).alias("bits")
-    )
-    bitmap = np.zeros(BITMAP_BITS // 8, np.uint8)
-    for r in groups.collect():
-        bitmap[r.g * _BIT_GROUP // 8 :][: len(r.bits)] = np.frombuffer(r.bits, np.uint8)
-    return bitmap
-
-
 def _passages(bitmap: np.ndarray, margin: int):
     """Stretches of documents around possible item seeds, overlapping ones joined."""
 
@@ -76,8 +62,7 @@ def _passages(bitmap: np.ndarray, margin: int):
             rows: list[tuple[int, int, np.ndarray, np.ndarray]] = []
             for i, words in enumerate(_word_lists(batch.column(1).to_pylist())):
                 seeds = _seeds(words)
-                place = seeds % np.uint64(BITMAP_BITS)
-                hits = np.flatnonzero((bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1)
+                hits = np.flatnonzero(may_be_in(bitmap, seeds))
                 if not len(hits):
                     continue
                 for near in np.split(hits, np.flatnonzero(np.diff(hits) > 2 * margin) + 1):
@@ -144,7 +129,7 @@ def find_items(
     item_seeds = known.select("item_id", "item_words", F.explode("seeds").alias("seed"))
     margin = known.agg(F.max(F.size("item_words")).alias("n")).first().n or 0
     found = docs.mapInArrow(
-        _passages(_bitmap(item_seeds), margin), "doc_id long, start long, words array<long>, seeds array<long>"
+        _passages(value_bitmap(item_seeds, "seed"), margin), "doc_id long, start long, words array<long>, seeds array<long>"
     )
     passages = cut_lineage(found.withColumn("passage", F.xxhash64("doc_id", "start", "words")), "leak-passages")
     hits = passages.select("passage", F.explode("seeds").alias("seed")).distinct()

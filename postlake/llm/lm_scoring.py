@@ -8,8 +8,8 @@ model's loss less the background model's. Low scores mean text like the target.
 
 Tokens are characters folded to 64 symbols, and the models look three symbols
 back. So each model has at most 64**4 entries however large the corpus is, its
-counts are exact, and it fits a broadcast. Documents are read twice: to count
-and to be scored.
+counts are exact, and it fits a broadcast. Documents are read to count those of
+the target, to count all, and to be scored; only target texts are shuffled.
 """
 
 from __future__ import annotations
@@ -17,10 +17,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlake.llm.bitmap import may_be_in, value_bitmap
 from postlake.llm.tables import in_small_batches, read_corpus
 from postlake.llm.text import SYMBOL_BITS, add_counts, slices, sums, symbol_grams
 
@@ -31,24 +33,22 @@ SMOOTHING = 5.0
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    corpus = target = None
+    held = None
     for batch in batches:
-        wanted = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
-        for first, run in slices(batch.column(0).to_pylist()):
-            grams, bounds = symbol_grams(run, ORDER)
-            corpus = add_counts(corpus, grams)
-            target = add_counts(target, grams[np.repeat(wanted[first : first + len(run)], np.diff(bounds))])
-    if corpus is not None:
-        in_target = np.zeros(len(corpus[0]), np.int64)
-        in_target[np.searchsorted(corpus[0], target[0])] = target[1]
-        columns = [pa.array(c.astype(np.int64)) for c in (corpus[0], corpus[1], in_target)]
-        yield pa.RecordBatch.from_arrays(columns, names=["gram", "corpus", "target"])
+        for _, run in slices(batch.column(0).to_pylist()):
+            held = add_counts(held, symbol_grams(run, ORDER)[0])
+    if held is not None:
+        yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in held], names=["gram", "n"])
 
 
-def gram_counts(texts: DataFrame) -> DataFrame:
-    """Counts (gram, corpus, target) over all rows of ``texts`` (text, is_target)."""
-    counts = texts.select("text", "is_target").mapInArrow(_count, "gram long, corpus long, target long")
-    return counts.groupBy("gram").agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target"))
+def gram_counts(texts: DataFrame, name: str) -> np.ndarray:
+    """Number of every possible gram in all rows of ``texts`` (text), called ``name`` in plans."""
+    counts = texts.select(F.col("text").alias(name)).mapInArrow(_count, "gram long, n long")
+    counts = counts.groupBy("gram").agg(F.sum("n").alias("n"))
+    rows = counts.toArrow()
+    dense = np.zeros(SYMBOLS**ORDER, np.float32)
+    dense[rows["gram"].to_numpy()] = rows["n"].to_numpy()
+    return dense
 
 
 def losses(counts: np.ndarray, smoothing: float = SMOOTHING) -> np.ndarray:
@@ -66,20 +66,32 @@ def losses(counts: np.ndarray, smoothing: float = SMOOTHING) -> np.ndarray:
     return -np.log(estimate)
 
 
-def loss_differences(counts: DataFrame) -> np.ndarray:
-    """Target loss less background loss of every possible gram."""
-    rows = counts.toArrow()
-    gram = rows["gram"].to_numpy()
-    target, corpus = (np.zeros(SYMBOLS**ORDER, np.float32) for _ in range(2))
-    target[gram], corpus[gram] = rows["target"].to_numpy(), rows["corpus"].to_numpy()
+def loss_differences(target: np.ndarray, corpus: np.ndarray) -> np.ndarray:
+    """Target loss less background loss of every possible gram, from their counts."""
     size = target.sum(dtype=np.float64)
     if size:
-        corpus *= size / corpus.sum(dtype=np.float64)
+        corpus = corpus * np.float32(size / corpus.sum(dtype=np.float64))
     difference = losses(target)
     difference -= losses(corpus)
     return difference
 
 
+def _among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``ids`` (target_id).
+
+    A bitmap of the ids sorts out most others first, so only texts that are
+    wanted are shuffled, however many ids there are.
+    """
+    bitmap = value_bitmap(ids.select(F.xxhash64("target_id").alias("value")), "value")
+
+    @F.pandas_udf("boolean")
+    def wanted(hashes: pd.Series) -> pd.Series:
+        return pd.Series(may_be_in(bitmap, hashes.to_numpy().view(np.uint64)))
+
+    some = docs.where(F.col("doc_id").isNotNull()).where(wanted(F.xxhash64("doc_id")))
+    return some.join(ids.hint("merge"), F.col("doc_id") == F.col("target_id"), "left_semi")
+
+
 def score_documents(docs: DataFrame, target_ids: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """doc_id, n_tokens and score of every document.
 
@@ -88,9 +100,9 @@ def score_documents(docs: DataFrame, target_ids: DataFrame, text: str = "text",
     score tells how far a document is from equal shares of all symbols.
     """
     docs = in_small_batches(docs).select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    ids = target_ids.select(F.col("doc_id").alias("target_id")).where("target_id is not null").distinct()
-    flagged = docs.join(ids, F.col("doc_id") == F.col("target_id"), "left")
-    difference = loss_differences(gram_counts(flagged.select("text", F.col("target_id").isNotNull().alias("is_target"))))
+    ids = target_ids.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("target_id"))
+    ids = ids.where("target_id is not null").distinct()
+    difference = loss_differences(gram_counts(_among(docs, ids), "target"), gram_counts(docs, "corpus"))
     shared = docs.sparkSession.sparkContext.broadcast(difference)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
