@@ -140,6 +140,11 @@ def hashtags(c) -> Column:
     return F.transform(F.coalesce(tags, F.array().cast("array<string>")), F.lower)
 
 
+def words(c) -> Column:
+    """Lower-cased runs of letters of a text, as an array (null for null text)."""
+    return F.transform(F.regexp_extract_all(_col(c), F.lit(r"(\p{L}+)"), 1), F.lower)
+
+
 def whole_seconds(later, earlier) -> Column:
     """Whole seconds from ``earlier`` to ``later`` (timestamps), truncated toward zero."""
     micros = F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))

@@ -14,15 +14,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def daily_profiles(accounts: DataFrame) -> DataFrame:
-    """One row per (id, process_date) with that day's profile."""
-    names = (
+def daily_names(accounts: DataFrame) -> DataFrame:
+    """One row per (id, process_date) with that day's name and username."""
+    return (
         accounts.groupBy("id", "process_date", "name", "username")
         .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("id", "process_date")
         .agg(F.min(F.struct((F.lit(0) - F.col("n")).alias("neg"), "username", "name")).alias("p"))
         .select("id", "process_date", F.col("p.name").alias("name"), F.col("p.username").alias("username"))
     )
+
+
+def daily_profiles(accounts: DataFrame) -> DataFrame:
+    """One row per (id, process_date) with that day's profile."""
     created = (
         accounts.groupBy("id", "process_date", "created_at")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -30,7 +34,7 @@ def daily_profiles(accounts: DataFrame) -> DataFrame:
         .agg(F.min(F.struct((F.lit(0) - F.col("n")).alias("neg"), "created_at")).alias("c"))
         .select("id", "process_date", F.col("c.created_at").alias("created_at"))
     )
-    return names.join(created, ["id", "process_date"])
+    return daily_names(accounts).join(created, ["id", "process_date"])
 
 
 def account_profiles_current(accounts: DataFrame) -> DataFrame:
@@ -66,3 +70,24 @@ def account_profile_history(accounts: DataFrame) -> DataFrame:
         F.col("process_date").alias("valid_from"),
         F.lead("process_date").over(by_version).alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
+
+
+def posts_with_profiles(posts: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Every post row with the profile its author had when the row was loaded.
+
+    That is the author's newest profile up to the row's process_date. It is
+    looked up once per (author, process_date), over one row a day and account,
+    and then joined to the posts.
+    """
+    asked = posts.where(F.col("author_id").isNotNull()).select("author_id", "process_date").distinct()
+    profiles = daily_names(accounts).select(
+        F.col("id").alias("author_id"), "process_date",
+        F.struct(F.col("process_date").alias("profile_date"), "name", "username").alias("profile"),
+    )
+    so_far = Window.partitionBy("author_id").orderBy("process_date")
+    known = asked.join(profiles, ["author_id", "process_date"], "full_outer").withColumn(
+        "profile", F.last("profile", ignorenulls=True).over(so_far)
+    )
+    return posts.join(known, ["author_id", "process_date"], "left").select(
+        "id", "query", "process_date", "created_at", "author_id", "profile.profile_date", "profile.name", "profile.username"
+    )

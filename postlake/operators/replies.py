@@ -84,3 +84,13 @@ def unanswered_replies(posts: DataFrame, focal_id: str) -> DataFrame:
         F.count("answered_at").alias("n_answered"),
     )
     return per_day.withColumn("n_unanswered", F.col("n_replies") - F.col("n_answered"))
+
+
+def conversation_depth_report(posts: DataFrame, focal_id: str) -> DataFrame:
+    """Per conversation, the distinct accounts that replied to the focal account and to others."""
+    author, target = F.col("author_id"), F.col("in_reply_to_user_id")
+    replier = F.when((author != target) & (author != F.lit(focal_id)), author)
+    return posts.where(F.col("conversation_id").isNotNull()).groupBy("conversation_id").agg(
+        F.count_distinct(F.when(target == F.lit(focal_id), replier)).alias("n_to_focal"),
+        F.count_distinct(F.when(target != F.lit(focal_id), replier)).alias("n_to_others"),
+    )

@@ -18,7 +18,7 @@ from postlake.functions.columns import (
     sql,
     word_match_sql,
 )
-from postlake.operators import activity, graph, learning, replies, selection, sketches
+from postlake.operators import activity, graph, learning, profiles, replies, selection, sketches, trends
 from postlake.plans.gold import KEPT_POSTS_SQL
 from postlake.plans.params import (
     FOCAL_ID_SQL,
@@ -381,3 +381,77 @@ def run_like_count_model(spark, root, model_path: str | None = None):
 
 def run_post_topic_clusters(spark, root):
     return learning.post_topics(_posts(spark, root))
+
+
+def run_author_retention(spark, root):
+    return trends.author_retention(_posts(spark, root))
+
+
+def run_rising_words_daily(spark, root):
+    return trends.rising_words_daily(_posts(spark, root))
+
+
+def run_term_overlap(spark, root):
+    return trends.term_overlap(read_table(spark, root, "term_hits"))
+
+
+def run_conversation_depth_report(spark, root, focal_id: str | None = None):
+    return replies.conversation_depth_report(_posts(spark, root), focal_id or focal_account(spark, root))
+
+
+def run_posts_with_profiles(spark, root):
+    return profiles.posts_with_profiles(_posts(spark, root), read_table(spark, root, "accounts"))
+
+
+AUTHOR_RETENTION_SQL = f"""
+with w as (select distinct author_id, cast(date_trunc('week', {_D}) as date) as week from posts
+           where author_id is not null and {_D} is not null),
+c as (select author_id, min(week) as cohort_week from w group by 1),
+s as (select cohort_week, count(*)::bigint as cohort_size from c group by 1)
+select c.cohort_week, (datediff('day', c.cohort_week, w.week) // 7)::int as week_no,
+       count(*)::bigint as n_authors, s.cohort_size, count(*)::double / s.cohort_size as share
+from w join c using (author_id) join s on s.cohort_week = c.cohort_week
+group by c.cohort_week, week_no, s.cohort_size
+"""
+
+RISING_WORDS_DAILY_SQL = f"""
+with u as (select distinct {_D} as d, id, lower(unnest(regexp_extract_all(text, '\\p{{L}}+'))) as word
+           from posts where id is not null and {_D} is not null),
+n as (select d, word, count(*)::bigint as n_posts from u group by 1, 2),
+r as (select a.d, a.word, a.n_posts, (7 * a.n_posts - coalesce(sum(b.n_posts), 0))::bigint as rise
+      from n a left join n b on a.word = b.word and b.d between a.d - 7 and a.d - 1 group by 1, 2, 3)
+select d as created_date, (row_number() over (partition by d order by rise desc, word))::int as rank,
+       word, n_posts, rise
+from r qualify rank <= 10
+"""
+
+TERM_OVERLAP_SQL = f"""
+with h as (select distinct {_D} as d, id, query from term_hits where id is not null and query is not null),
+o as (select d, count(*)::bigint as n_overlap
+      from (select d, id from h group by 1, 2 having count(*) > 1) group by 1)
+select a.d as created_date, a.query as term_a, b.query as term_b, count(*)::bigint as n_shared,
+       max(o.n_overlap) as n_overlap
+from h a join h b on a.id = b.id and a.d is not distinct from b.d and a.query < b.query
+join o on o.d is not distinct from a.d
+group by 1, 2, 3
+"""
+
+CONVERSATION_DEPTH_REPORT_SQL = f"""
+with r as (select conversation_id, in_reply_to_user_id = {FOCAL_ID_SQL} as to_focal,
+                  case when author_id <> in_reply_to_user_id and author_id <> {FOCAL_ID_SQL}
+                       then author_id end as replier
+           from posts where conversation_id is not null)
+select conversation_id, count(distinct replier) filter (where to_focal)::bigint as n_to_focal,
+       count(distinct replier) filter (where not to_focal)::bigint as n_to_others
+from r group by 1
+"""
+
+POSTS_WITH_PROFILES_SQL = """
+with n as (select id, process_date, name, username, count(*) as n from accounts group by all),
+d as (select id, process_date, name, username from n
+      qualify row_number() over (partition by id, process_date
+              order by n desc, username nulls first, name nulls first) = 1)
+select p.id, p.query, p.process_date, p.created_at, p.author_id,
+       d.process_date as profile_date, d.name, d.username
+from posts p asof left join d on p.author_id = d.id and p.process_date >= d.process_date
+"""

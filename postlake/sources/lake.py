@@ -26,6 +26,8 @@ TABLES = (
     "page_payloads",
     "posts",
     "accounts",
+    "search_responses",
+    "term_hits",
 )
 
 
