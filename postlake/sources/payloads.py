@@ -104,6 +104,37 @@ def one_json_object(payload: str) -> F.Column:
     return F.coalesce((F.size(both) == 2) & both[0].isNotNull(), F.lit(False))
 
 
+_OPEN_PAGE = StructType([
+    StructField("data", ArrayType(StructType([
+        *[StructField(f, StringType()) for f in POST_KEYS if f != "public_metrics"],
+        StructField("public_metrics", _OBJECT),
+    ]))),
+    StructField("includes", StructType([StructField("users", ArrayType(_OBJECT))])),
+])
+
+
+def decode_open(lines: DataFrame) -> DataFrame:
+    """Good raw lines as pages whose counters and user fields are maps.
+
+    Maps keep every key the service sent, whether the declared schema knows it
+    or not. ``query`` and ``process_date`` come from the file path.
+    """
+    return lines.select(
+        F.regexp_extract("file_path", BRONZE_PATH_QUERY, 1).alias("query"),
+        F.try_to_date(F.regexp_extract("file_path", BRONZE_PATH_DATE, 1), "yyyy-MM-dd").alias("process_date"),
+        F.from_json("payload", _OPEN_PAGE).alias("page"),
+    )
+
+
+def other_entries(fields: F.Column, known) -> F.Column:
+    """The entries of a map under other keys than ``known``: (name, value) pairs by name."""
+    entries = F.transform(
+        F.map_entries(fields), lambda e: F.struct(e["key"].alias("name"), e["value"].alias("value"))
+    )
+    others = F.array_sort(F.filter(entries, lambda e: ~e["name"].isin(*known)))
+    return F.coalesce(others, F.array().cast("array<struct<name:string,value:string>>"))
+
+
 @dataclass
 class ParsedPages:
     pages: DataFrame

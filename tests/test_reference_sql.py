@@ -23,6 +23,8 @@ CASES = {
     "backfill_silver": (silver.run_backfill_silver, silver.BACKFILL_SILVER_SQL),
     "land_raw_pages": (landing.run_land_raw_pages, landing.LAND_RAW_PAGES_SQL),
     "parse_landed_pages": (landing.run_parse_landed_pages, landing.PARSE_LANDED_PAGES_SQL),
+    "landed_lines_to_silver": (landing.run_landed_lines_to_silver, landing.LANDED_LINES_TO_SILVER_SQL),
+    "landed_users_to_silver": (landing.run_landed_users_to_silver, landing.LANDED_USERS_TO_SILVER_SQL),
     "export_posts_csv": (exports.run_export_posts_csv, exports.EXPORT_POSTS_CSV_SQL),
     "export_by_event_date": (exports.run_export_by_event_date, exports.EXPORT_BY_EVENT_DATE_SQL),
     "export_spread": (exports.run_export_spread, exports.EXPORT_SPREAD_SQL),
