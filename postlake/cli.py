@@ -29,6 +29,18 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
+def parameters(job: Callable[..., DataFrame], settings: list[str]) -> dict[str, str | int]:
+    """Arguments of a job from ``name=value`` texts."""
+    known = inspect.signature(job).parameters
+    given: dict[str, str | int] = {}
+    for setting in settings:
+        name, _, value = setting.partition("=")
+        if name not in known or name in ("spark", "root"):
+            raise SystemExit(f"this job has no parameter {name!r}")
+        given[name] = int(value) if known[name].annotation in (int, "int") else value
+    return given
+
+
 def main(argv: list[str] | None = None) -> None:
     known = jobs()
     parser = argparse.ArgumentParser(prog="postlake", description="Run a lake job.")
@@ -36,9 +48,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("root", help="lake root holding the tables")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=0, help="print this many rows")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     args = parser.parse_args(argv)
+    given = parameters(known[args.job], args.set)
     spark = SparkSession.builder.appName(f"postlake-{args.job}").getOrCreate()
-    result = known[args.job](spark, args.root)
+    result = known[args.job](spark, args.root, **given)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     if args.show or not args.out:

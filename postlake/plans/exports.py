@@ -2,8 +2,8 @@
 
 Each export writes through Spark's committer and returns the written files
 read back with the declared schema, so the caller sees exactly what landed.
-File layout is controlled with the usual Spark tools: ``repartition(n)``
-(round-robin, even files), ``coalesce(n)`` (merge without a shuffle) and
+File layout is controlled with the usual Spark tools: ``repartitionById``
+(rows placed by number, even files), ``coalesce(n)`` (merge without a shuffle) and
 ``repartition(key)`` + ``partitionBy`` (one file per key).
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -29,8 +29,8 @@ SPREAD_FILES = 4
 def export_by_event_date(posts: DataFrame, dest: str) -> DataFrame:
     """Rewrite posts as JSON Lines partitioned by the post's own creation date.
 
-    No shuffle: each task writes its rows into the directories of their dates,
-    so a busy day is written by many tasks in parallel. Rows without a valid
+    Rows are grouped by date before the write, and a busy day is still written
+    by several tasks. Rows without a valid
     time land in the null-date directory.
     """
     dated = posts.withColumn("created_date", event_date("created_at"))
@@ -38,10 +38,22 @@ def export_by_event_date(posts: DataFrame, dest: str) -> DataFrame:
 
 
 def export_spread(posts: DataFrame, dest: str, n: int = SPREAD_FILES) -> DataFrame:
-    """Exactly ``n`` similar-sized files (round-robin repartition)."""
+    """Exactly ``n`` files whose row counts differ by at most one.
+
+    Rows are numbered across input partitions: each row's place in its partition
+    plus the rows of all partitions before it. The number decides the file. With
+    fewer than ``n`` rows, each row gets its own file.
+    """
     if n < 1:
         raise ValueError("n must be positive")
-    return publish_json(posts.repartition(n), dest)
+    # The lower 33 bits of Spark's increasing id are the row's place in its partition.
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    rows = posts.select(F.struct("*").alias("row"), F.spark_partition_id().alias("part"), place.alias("place"))
+    sizes = posts.groupBy(F.spark_partition_id().alias("part")).agg(F.count(F.lit(1)).alias("n_rows"))
+    before = F.sum("n_rows").over(Window.orderBy("part")) - F.col("n_rows")
+    numbered = rows.join(sizes.select("part", before.alias("before")), "part")
+    spread = numbered.repartitionById(n, ((F.col("before") + F.col("place")) % n).cast("int"))
+    return publish_json(spread.select("row.*"), dest)
 
 
 def export_compact(posts: DataFrame, dest: str, n: int = 1) -> DataFrame:
@@ -203,15 +215,11 @@ def run_like_total_sql(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_merge_current_posts(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """Merge every silver partition into a fresh current-state table.
-
-    All partitions are merged in one step, which the merge law makes equal to
-    applying them one by one, oldest first.
-    """
+    """Merge the silver partitions, oldest first, into a current-state table."""
     configure(spark)
-    dest = table or fresh_dir(spark, "current-posts")
-    merge_into(dest, read_table(spark, root, "posts"))
-    return read_current(spark, dest)
+    posts = read_table(spark, root, "posts")
+    days = [r[0] for r in posts.select("process_date").distinct().collect()]
+    return merge_partitions(posts, table or fresh_dir(spark, "current-posts"), days)
 
 
 EXPORT_POSTS_CSV_SQL = "select * from posts"

@@ -73,13 +73,18 @@ def extract_and_load(spark: SparkSession, intervals: list[dict], bronze: str, la
     """Backfill: extract a set of intervals, land them, and rebuild their silver.
 
     All intervals go through one extraction job (one partition each) and one
-    silver write; rerunning the same intervals gives the same tables. Returns
-    the silver posts of those intervals.
+    silver write; rerunning the same intervals gives the same tables. Other
+    intervals in ``bronze`` and ``lake`` are neither read nor rewritten. Returns
+    the silver posts of the given intervals.
     """
     from postlake.plans.silver import read_silver, write_silver
 
     configure(spark)
     landed = land_extract(search.extract(spark, intervals, **transport), bronze)
+    asked = spark.createDataFrame(
+        [(i["query"], str(i["label"])) for i in intervals], "query string, label string"
+    ).select("query", F.to_date("label").alias("extract_date"))
+    landed = landed.join(asked, ["query", "extract_date"], "left_semi")
     pages = landed.withColumn("run_id", F.lit(None).cast("bigint")).withColumn(
         "landed_at", F.lit(None).cast("timestamp")
     )

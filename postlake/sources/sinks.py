@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # CSV options that make a round trip lossless: quotes are doubled rather than
@@ -46,6 +47,14 @@ def _limit_files(df: DataFrame, files: int | None) -> DataFrame:
     return df.coalesce(files)
 
 
+def grouped(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows of one table partition brought together, so that few tasks write into each.
+
+    Adaptive execution merges small partitions and splits large ones again.
+    """
+    return df.hint("rebalance", *[F.col(c) for c in partition_by])
+
+
 def publish_json(
     df: DataFrame,
     dest: str,
@@ -62,7 +71,8 @@ def publish_json(
     ``replace="dynamic"`` only the partitions that receive rows. Non-ASCII
     text is written as is.
     """
-    writer = _limit_files(df, files).write.mode(mode)
+    rows = grouped(df, partition_by) if partition_by else df
+    writer = _limit_files(rows, files).write.mode(mode)
     if partition_by:
         writer = writer.option("partitionOverwriteMode", replace).partitionBy(*partition_by)
     writer.json(dest)
@@ -96,7 +106,7 @@ def write_parquet(
 ) -> None:
     """Write Parquet; with partition columns only the partitions that receive
     rows are replaced unless ``replace="static"``."""
-    writer = df.write.mode(mode)
+    writer = (grouped(df, partition_by) if partition_by else df).write.mode(mode)
     if partition_by:
         writer = writer.option("partitionOverwriteMode", replace).partitionBy(*partition_by)
     writer.parquet(dest)
@@ -127,7 +137,8 @@ def replace_partitions(
     spark = df.sparkSession
     cols = list(partition_by)
     (
-        df.write.mode("overwrite")
+        grouped(df, cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols)
         .parquet(dest)

@@ -69,6 +69,15 @@ def test_spread_writes_exactly_n_similar_files(spark, scratch_dir):
     assert multiset(back) == multiset(posts)
 
 
+@pytest.mark.parametrize(("rows", "n"), [(8, 8), (16, 12), (3, 5)])
+def test_spread_fills_every_file_from_small_partitions(spark, scratch_dir, rows, n):
+    posts = posts_frame(spark, [{"id": str(i)} for i in range(rows)]).repartition(7)
+    back = exports.export_spread(posts, f"{scratch_dir}/spread", n)
+    filled = [f for f in data_files(f"{scratch_dir}/spread") if os.path.getsize(f)]
+    assert len(filled) == min(rows, n)
+    assert multiset(back) == multiset(posts)
+
+
 def test_compact_writes_at_most_n_files(spark, scratch_dir):
     posts = read_table(spark, os.path.join(data_dir(), "sf0.001"), "posts")
     exports.export_compact(posts, f"{scratch_dir}/one")

@@ -1,4 +1,5 @@
 import datetime as dt
+import glob
 import json
 import os
 
@@ -68,6 +69,29 @@ def test_extract_and_load_backfill_is_repeatable(spark, scratch_dir):
     assert first == again == ["11", "12"]
 
 
+def test_loading_an_interval_leaves_the_others_alone(spark, scratch_dir):
+    # Made-up recorded responses of two terms and two dates.
+    t = dt.datetime(2024, 3, 6, 9, 30)
+    work = [("acme", dt.date(2024, 3, 4), 1), ("acme", dt.date(2024, 3, 5), 2), ("bolt", dt.date(2024, 3, 5), 3)]
+    pages_frame(spark, [
+        page_row(run, query, day, 1, t, [(str(run), "1", "1", None, f"{day}T10:00:00.000Z")], ["1"])
+        for query, day, run in work
+    ]).write.parquet(f"{scratch_dir}/recorded")
+
+    def load(query, day, run):
+        return extract_and_load(
+            spark, [{"query": query, "label": str(day), "run_id": run}], f"{scratch_dir}/b", f"{scratch_dir}/s",
+            transport="recorded", recorded=f"{scratch_dir}/recorded",
+        )
+
+    stored = set()
+    for query, day, run in work:
+        assert [r.id for r in load(query, day, run).collect()] == [str(run)]
+        files = set(glob.glob(f"{scratch_dir}/s/*/*/*/*.parquet"))
+        assert stored < files
+        stored = files
+
+
 def test_land_json_lines_reads_back_as_pages(spark, scratch_dir):
     from postlake.plans.extract import land_json_lines
     from postlake.sources import search
