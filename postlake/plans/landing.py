@@ -166,16 +166,19 @@ _OTHERS_SQL = (
 )
 
 LANDED_LINES_TO_SILVER_SQL = f"""{_LANDED_SQL}
-select p->>'author_id', p->>'conversation_id', p->>'created_at', p->>'id', p->>'in_reply_to_user_id',
-       try_cast(m->>'like_count' as bigint), try_cast(m->>'quote_count' as bigint),
-       try_cast(m->>'reply_count' as bigint), try_cast(m->>'retweet_count' as bigint), p->>'text',
+select p->>'author_id' as author_id, p->>'conversation_id' as conversation_id,
+       p->>'created_at' as created_at, p->>'id' as id, p->>'in_reply_to_user_id' as in_reply_to_user_id,
+       try_cast(m->>'like_count' as bigint) as like_count,
+       try_cast(m->>'quote_count' as bigint) as quote_count,
+       try_cast(m->>'reply_count' as bigint) as reply_count,
+       try_cast(m->>'retweet_count' as bigint) as retweet_count, p->>'text' as text,
        {_OTHERS_SQL.format(j='m', known=_METRIC_KEYS)} as extra_metrics, query, process_date
 from (select query, process_date, p, p->'public_metrics' as m
       from (select query, process_date, unnest(json_extract(j, '$.data[*]')) as p from g))
 """
 
 LANDED_USERS_TO_SILVER_SQL = f"""{_LANDED_SQL}
-select u->>'created_at', u->>'id', u->>'name', u->>'username',
+select u->>'created_at' as created_at, u->>'id' as id, u->>'name' as name, u->>'username' as username,
        {_OTHERS_SQL.format(j='u', known=_USER_KEYS)} as extra_fields, query, process_date
 from (select query, process_date, unnest(json_extract(j, '$.includes.users[*]')) as u from g)
 """
