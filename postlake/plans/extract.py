@@ -1,30 +1,37 @@
-"""Extract job: search-service pages for tracked terms, landed as bronze.
+"""Extract jobs: search-service pages for tracked terms, landed as bronze and loaded into silver.
 
-The work list is built with Spark from the watchlist and the load history:
-one entry per (tracked term, run interval). Pages are fetched by the search
-data source (one partition per interval, chains walked on executors) and
-landed partitioned by (query, extract_date); a rerun of an interval replaces
-its partition.
+What to fetch is a table of (term, run interval), built from the watchlist and
+the load history. Pages come from the live service (``search.fetch_pages``) or
+from its recorded answers (``recorded.recorded_pages``); both give whole
+intervals only. They are landed partitioned by (query, extract_date), and a
+rerun of an interval replaces its partition and no other.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.operators.quality import cursor_chain_audit
+from postlake.operators.runs import missing_intervals
+from postlake.plans.silver import read_silver, write_silver
 from postlake.session import configure, fresh_dir
 from postlake.sources import search
-from postlake.sources.lake import read_table, table_path
+from postlake.sources.lake import read_table
+from postlake.sources.recorded import recorded_pages
 from postlake.sources.sinks import write_parquet
 
+BRONZE_PARTITIONS = ["query", "extract_date"]
+
 
 def land_extract(raw: DataFrame, bronze: str) -> DataFrame:
     """Land fetched pages (decoded, with their raw text) and return them read back."""
     pages = search.decode_pages(raw)
-    write_parquet(pages, bronze, partition_by=("query", "extract_date"))
+    write_parquet(pages, bronze, partition_by=BRONZE_PARTITIONS)
     stored = raw.sparkSession.read.schema(pages.schema).parquet(bronze)
-    return stored.select(*pages.columns)
+    return stored.join(raw.select(*BRONZE_PARTITIONS).distinct(), BRONZE_PARTITIONS, "left_semi").select(*pages.columns)
 
 
 def land_json_lines(raw: DataFrame, bronze: str) -> None:
@@ -44,61 +51,105 @@ def land_json_lines(raw: DataFrame, bronze: str) -> None:
     )
 
 
-def recorded_work_list(spark: SparkSession, root: str) -> list[dict]:
-    """Intervals of tracked terms that loaded successfully and whose stored copy is whole.
+@dataclass
+class Load:
+    """Silver posts of the intervals that were loaded, and the asked intervals that were not."""
+
+    posts: DataFrame
+    failed: DataFrame
+
+
+def load_intervals(asked: DataFrame, raw: DataFrame, bronze: str, lake: str) -> Load:
+    """Land the fetched pages of the asked intervals and rebuild their silver posts and users.
 
-    Their recorded responses can be replayed end to end. The list has one
-    entry per (term, interval): metadata-sized, built by Spark and collected.
+    Rerunning the same intervals gives the same tables. Other intervals in
+    ``bronze`` and ``lake`` are neither read nor rewritten.
     """
-    watchlist = read_table(spark, root, "watchlist").select("query")
-    done = (
-        read_table(spark, root, "load_runs")
-        .where(F.col("state") == "success")
-        .select("query", F.to_date(F.col("interval_start")).alias("extract_date"))
-        .distinct()
-    )
-    whole = cursor_chain_audit(read_table(spark, root, "search_pages")).where(
-        F.col("complete") & F.col("is_current")
-    )
-    work = (
-        whole.join(watchlist, "query", "left_semi")
-        .join(done, ["query", "extract_date"], "left_semi")
-        .select("query", F.col("extract_date").cast("string").alias("label"), "run_id")
-        .orderBy("query", "label")
+    spark = configure(asked.sparkSession)
+    write_silver(land_extract(raw, bronze), lake)
+    loaded = raw.select("query", F.col("extract_date").alias("process_date")).distinct()
+    posts = read_silver(spark, lake)
+    return Load(
+        posts.join(loaded, ["query", "process_date"], "left_semi").select(*posts.columns),
+        asked.join(loaded.withColumnRenamed("process_date", "interval_date"), ["query", "interval_date"],
+                   "left_anti").select(*asked.columns),
     )
-    return [r.asDict() for r in work.collect()]
 
 
-def extract_and_load(spark: SparkSession, intervals: list[dict], bronze: str, lake: str, **transport) -> DataFrame:
-    """Backfill: extract a set of intervals, land them, and rebuild their silver.
+def never_loaded(watchlist: DataFrame, load_runs: DataFrame, start: dt.date | None = None,
+                 end: dt.date | None = None) -> DataFrame:
+    """Intervals from ``start`` to ``end`` (default: all in the load history) without a successful load."""
+    first, last = load_runs.agg(
+        F.to_date(F.min("interval_start")), F.to_date(F.max("interval_start"))
+    ).collect()[0]
+    start, end = start or first, end or last
+    if start is None or end is None:
+        raise ValueError("the load history is empty: say from which date to which to load")
+    ended = dt.datetime.combine(end, dt.time(9), dt.timezone.utc) + dt.timedelta(days=1)
+    return missing_intervals(watchlist, load_runs, ended, start, end)
 
-    All intervals go through one extraction job (one partition each) and one
-    silver write; rerunning the same intervals gives the same tables. Other
-    intervals in ``bronze`` and ``lake`` are neither read nor rewritten. Returns
-    the silver posts of the given intervals.
-    """
-    from postlake.plans.silver import read_silver, write_silver
 
+def run_catch_up_load(spark: SparkSession, root: str, bronze: str | None = None, lake: str | None = None,
+                      failed: str | None = None) -> DataFrame:
+    """Fetch every interval that no load has brought in yet and flatten it into silver.
+
+    Returns the loaded posts. Intervals without a whole recorded answer are
+    listed in the table ``failed``, for the next run.
+    """
     configure(spark)
-    landed = land_extract(search.extract(spark, intervals, **transport), bronze)
-    asked = spark.createDataFrame(
-        [(i["query"], str(i["label"])) for i in intervals], "query string, label string"
-    ).select("query", F.to_date("label").alias("extract_date"))
-    landed = landed.join(asked, ["query", "extract_date"], "left_semi")
-    pages = landed.withColumn("run_id", F.lit(None).cast("bigint")).withColumn(
-        "landed_at", F.lit(None).cast("timestamp")
-    )
-    write_silver(pages, lake)
-    covered = pages.select("query", F.col("extract_date").alias("process_date")).distinct()
-    posts = read_silver(spark, lake)
-    return posts.join(covered, ["query", "process_date"], "left_semi").select(*posts.columns)
+    base = fresh_dir(spark, "catch-up")
+    asked = never_loaded(read_table(spark, root, "watchlist"), read_table(spark, root, "load_runs"))
+    raw = recorded_pages(read_table(spark, root, "search_responses"), asked)
+    load = load_intervals(asked, raw, bronze or f"{base}/bronze", lake or f"{base}/lake")
+    write_parquet(load.failed, failed or f"{base}/failed")
+    return load.posts
 
 
 def run_search_extract(spark: SparkSession, root: str, bronze: str | None = None) -> DataFrame:
-    """Re-extract every replayable interval from the recorded responses and land it."""
+    """Extract every attempted interval of the tracked terms from recorded answers and land it."""
     configure(spark)
-    intervals = recorded_work_list(spark, root)
-    raw = search.extract(
-        spark, intervals, transport="recorded", recorded=table_path(root, "search_pages", spark)
+    tracked = read_table(spark, root, "watchlist").select("query")
+    intervals = (
+        read_table(spark, root, "load_runs")
+        .join(tracked, "query", "left_semi")
+        .select("query", F.to_date("interval_start").alias("interval_date"), "interval_start", "interval_end")
     )
+    raw = recorded_pages(read_table(spark, root, "search_responses"), intervals)
     return land_extract(raw, bronze or fresh_dir(spark, "extract"))
+
+
+CATCH_UP_LOAD_SQL = """
+with recursive
+span as (select cast(min(interval_start at time zone 'UTC') as date) as s,
+                cast(max(interval_start at time zone 'UTC') as date) as e from load_runs),
+labels as (select query, cast(unnest(generate_series(cast(s as timestamp), cast(e as timestamp), interval 1 day))
+                              as date) as d from watchlist, span),
+wanted as (select query, d, cast(d as timestamp) + interval 9 hour as t from labels
+           where not exists (select 1 from load_runs r where r.query = labels.query and r.state = 'success'
+                             and r.interval_start at time zone 'UTC' = cast(d as timestamp) + interval 9 hour)),
+newest as (select w.query, w.d, r.page_token, r.body, row_number() over (
+             partition by w.query, w.d, r.page_token order by r.requested_at desc, r.request_id desc) as rn
+           from search_responses r join wanted w on r.query = w.query and r.start_time at time zone 'UTC' = w.t
+             and r.end_time at time zone 'UTC' = w.t + interval 1 day
+           where r.status = 200),
+answers as materialized (
+  select query, d, page_token, cast(body as json) as page, json_extract_string(body, '$.meta.next_token') as cursor
+  from (select * from newest where rn = 1 and json_valid(body)) where json_type(body) = 'OBJECT'),
+chain as (
+  select query, d, 1 as n, page, cursor from answers where page_token is null
+  union all
+  select a.query, a.d, c.n + 1, a.page, a.cursor
+  from chain c join answers a on a.query = c.query and a.d = c.d and a.page_token = c.cursor
+  where c.n <= (select count(*) from answers)),
+posts_found as (
+  select query, d, unnest(cast(page -> '$.data' as json[])) as p from chain
+  where (query, d) in (select (query, d) from chain where cursor is null))
+select p ->> '$.author_id' as author_id, p ->> '$.conversation_id' as conversation_id,
+       p ->> '$.created_at' as created_at, p ->> '$.id' as id, p ->> '$.in_reply_to_user_id' as in_reply_to_user_id,
+       cast(p ->> '$.public_metrics.like_count' as bigint) as like_count,
+       cast(p ->> '$.public_metrics.quote_count' as bigint) as quote_count,
+       cast(p ->> '$.public_metrics.reply_count' as bigint) as reply_count,
+       cast(p ->> '$.public_metrics.retweet_count' as bigint) as retweet_count,
+       p ->> '$.text' as text, query, d as process_date
+from posts_found
+"""

@@ -31,10 +31,6 @@ from postlake.plans.params import (
 from postlake.session import fresh_dir
 from postlake.sources.lake import read_table
 
-# Default half-open range of posts_in_time_range: one week of run intervals.
-DEFAULT_RANGE_START = "2025-03-08 09:00:00"
-DEFAULT_RANGE_END = "2025-03-15 09:00:00"
-
 
 def _posts(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "posts")
@@ -107,7 +103,7 @@ def run_account_posts(spark, root, account_id: str | None = None):
     return selection.account_posts(_posts(spark, root), account_id)
 
 
-def run_posts_in_time_range(spark, root, start=DEFAULT_RANGE_START, end=DEFAULT_RANGE_END):
+def run_posts_in_time_range(spark, root, start: str | None = None, end: str | None = None):
     return selection.posts_in_time_range(_posts(spark, root), start, end)
 
 
@@ -265,10 +261,7 @@ POSTS_FOR_PROCESS_DATE_SQL = f"select * from posts where process_date = {LATEST_
 
 ACCOUNT_POSTS_SQL = f"select * from posts where author_id = {FOCAL_ID_SQL}"
 
-POSTS_IN_TIME_RANGE_SQL = (
-    f"select * from posts where {_T} is not null and {_T} >= timestamp '{DEFAULT_RANGE_START}'"
-    f" and {_T} < timestamp '{DEFAULT_RANGE_END}'"
-)
+POSTS_IN_TIME_RANGE_SQL = f"select * from posts where {_T} is not null"
 
 KEYWORD_POSTS_SQL = (
     f"select posts.* from posts, (select {TERM_SQL} as term) t "

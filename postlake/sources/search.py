@@ -1,23 +1,16 @@
-"""Extracting search results as a Spark data source.
+"""Fetching search results from the live service.
 
 The search service answers one (term, time range) at a time, ten posts a
 page, newest first, and links pages with ``meta.next_token``. A cursor chain
-is sequential, so parallelism comes from intervals: the source has one input
-partition per (term, interval), and executors walk their chains in parallel.
-
-Paging is a loop, not recursion; a repeated cursor or a failed request
-raises, so a broken chain never lands half an interval. Pages are returned as
-their JSON text (non-ASCII unescaped) together with the term, interval label
-and page number, ready to be landed in bronze.
-
-Two transports are provided:
-
-* ``http``: the live service (endpoint from the options, bearer token read on
-  the executor from the environment variable the options name). Rate limits
-  and server errors are retried with exponential backoff (``attempts``,
-  ``backoff_s`` options); other errors fail the interval at once.
-* ``recorded``: responses recorded earlier in a bronze table, replayed by
-  cursor. It serves re-extraction from stored responses and tests.
+is sequential, so parallelism comes from intervals: they are spread over
+tasks, and each task walks the chains of its intervals.
+
+Paging is a loop, not recursion. A repeated cursor or a failed request fails
+its interval as a whole, so no half interval is landed, and leaves the others
+alone. Pages are returned as their JSON text (non-ASCII unescaped) together
+with the term, interval label and page number, ready to be landed in bronze.
+Rate limits and server errors can be retried with exponential backoff
+(``with_retries``).
 """
 
 from __future__ import annotations
@@ -31,12 +24,13 @@ import urllib.parse
 import urllib.request
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
-from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, IntegerType, StringType, StructField, StructType
 
 from postlake.functions.shipping import ship_module
+from postlake.session import cut_lineage
 from postlake.sources.schemas import PAGE_TYPE
 
 # Fields requested from the service, and the page size.
@@ -44,11 +38,12 @@ POST_FIELDS_PARAM = "author_id,conversation_id,created_at,id,in_reply_to_user_id
 USER_FIELDS_PARAM = "created_at,id,name,username"
 PAGE_SIZE = 10
 
-EXTRACT_SCHEMA = StructType([
+FETCHED_TYPE = StructType([
     StructField("query", StringType()),
     StructField("extract_date", DateType()),
     StructField("page_no", IntegerType()),
     StructField("payload", StringType()),
+    StructField("failed", BooleanType()),
 ])
 
 
@@ -116,47 +111,6 @@ class HttpTransport:
             raise TransientFetchError(f"search service unreachable: {err}") from err
 
 
-class RecordedTransport:
-    """Responses recorded in a bronze Parquet table, replayed by cursor.
-
-    Each partition reads only the pages of its own (term, label, run) with a
-    row-group filter, then answers cursors from them.
-    """
-
-    def __init__(self, options: dict):
-        self.path = options["recorded"]
-
-    def pages(self, query: str, label: dt.date, run_id: int) -> dict:
-        import pyarrow.parquet as pq
-
-        table = pq.read_table(
-            self.path,
-            columns=["page_no", "data", "includes", "meta"],
-            filters=[("query", "=", query), ("extract_date", "=", label), ("run_id", "=", run_id)],
-        )
-        return {row["page_no"]: row for row in table.to_pylist()}
-
-    def replay(self, query: str, label: dt.date, run_id: int) -> "RecordedChain":
-        return RecordedChain(self.pages(query, label, run_id))
-
-
-class RecordedChain:
-    def __init__(self, pages: dict):
-        self.by_no = pages
-        self.after = {
-            p["meta"]["next_token"]: no + 1
-            for no, p in pages.items()
-            if p.get("meta") and p["meta"].get("next_token")
-        }
-
-    def fetch(self, query: str, start: str, end: str, cursor: str | None) -> dict:
-        no = 1 if cursor is None else self.after.get(cursor)
-        page = self.by_no.get(no) if no is not None else None
-        if page is None:
-            raise FetchError(f"no page for cursor {cursor!r} of {query!r} {start}")
-        return {k: v for k, v in page.items() if k != "page_no" and v is not None}
-
-
 def interval_bounds(label: dt.date) -> tuple[str, str]:
     """The run interval labelled ``label``: 09:00 UTC to 09:00 UTC next day."""
     start = dt.datetime.combine(label, dt.time(9))
@@ -183,69 +137,31 @@ def walk_chain(fetch, query: str, label: dt.date) -> Iterator[tuple]:
         seen.add(cursor)
 
 
-class IntervalPartition(InputPartition):
-    def __init__(self, query: str, label: str, run_id: int | None):
-        super().__init__((query, label, run_id))
-        self.query = query
-        self.label = label
-        self.run_id = run_id
-
-
-class SearchReader(DataSourceReader):
-    def __init__(self, options: dict):
-        self.options = options
-
-    def partitions(self):
-        intervals = json.loads(self.options["intervals"])
-        return [IntervalPartition(i["query"], i["label"], i.get("run_id")) for i in intervals]
-
-    def read(self, partition: IntervalPartition):
-        label = dt.date.fromisoformat(partition.label)
-        if self.options.get("transport", "http") == "recorded":
-            fetch = RecordedTransport(self.options).replay(partition.query, label, partition.run_id).fetch
-        else:
-            fetch = HttpTransport(self.options).fetch
-        fetch = with_retries(
-            fetch,
-            attempts=int(self.options.get("attempts", "1")),
-            backoff_s=float(self.options.get("backoff_s", "1.0")),
-        )
-        yield from walk_chain(fetch, partition.query, label)
-
-
-class SearchDataSource(DataSource):
-    """``spark.read.format("search_pages")`` over a list of (term, interval) pairs."""
-
-    @classmethod
-    def name(cls) -> str:
-        return "search_pages"
-
-    def schema(self):
-        return EXTRACT_SCHEMA
-
-    def reader(self, schema):
-        return SearchReader(self.options)
-
-
-def register(spark: SparkSession) -> None:
-    spark.dataSource.register(SearchDataSource)
-
-
-def extract(spark: SparkSession, intervals: list[dict], concurrency: int | None = None, **options) -> DataFrame:
-    """Fetch every page of the given intervals; one Spark partition per interval.
+def fetch_pages(intervals: DataFrame, fetch, tasks: int | None = None) -> DataFrame:
+    """Every page of the intervals that could be fetched whole.
 
-    ``intervals`` is the (small) work list: dicts with ``query``, ``label``
-    (yyyy-mm-dd) and, for recorded responses, ``run_id``. ``concurrency``
-    caps how many intervals are fetched at the same time (tasks then walk
-    several chains one after another), to stay within the service's rate
-    limits.
+    ``intervals`` has ``query`` and ``interval_date``; ``fetch`` answers one
+    request, such as ``HttpTransport(...).fetch``. ``tasks`` bounds how many
+    intervals are fetched at the same time, to stay within the service's rate
+    limits. The answers are stored first, so the service is asked only once.
     """
-    register(spark)
-    reader = spark.read.format("search_pages").option("intervals", json.dumps(intervals, default=str))
-    for key, value in options.items():
-        reader = reader.option(key, value)
-    pages = reader.load()
-    return pages.coalesce(concurrency) if concurrency else pages
+    names = FETCHED_TYPE.fieldNames()
+
+    def walk(frames):
+        for frame in frames:
+            for query, label in zip(frame["query"], frame["interval_date"]):
+                try:
+                    for page in walk_chain(fetch, query, label):
+                        yield pd.DataFrame([(*page, False)], columns=names)
+                except RuntimeError:
+                    # A fetch function can bring its own copy of FetchError, which is a RuntimeError too.
+                    yield pd.DataFrame([(query, label, 0, None, True)], columns=names)
+
+    tasks = tasks or int(intervals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = intervals.select("query", "interval_date").distinct().repartition(tasks, "query", "interval_date")
+    fetched = cut_lineage(spread.mapInPandas(walk, FETCHED_TYPE), "fetched")
+    failed = fetched.where("failed").select("query", "extract_date")
+    return fetched.join(failed, ["query", "extract_date"], "left_anti").drop("failed")
 
 
 def decode_pages(raw: DataFrame) -> DataFrame:

@@ -6,13 +6,12 @@ distinct aggregates are rejected on streams, and a watermark would drop late
 rows). These jobs use ``foreachBatch`` instead:
 
 1. The micro-batch's rows (already projected to what the result needs) are
-   written under ``rows/batch_id=N``. Overwriting that folder makes a replayed
-   batch idempotent.
-2. The keys the batch touched are recomputed from every stored row of those
-   keys (a null-safe semi-join prunes the rest).
-3. The previous result minus the touched keys, plus the recomputed keys,
-   is written as a new version ``result/v=N``; readers take the newest
-   version, so a result is always replaced whole, never appended.
+   written under ``rows/batch_id=N``, split into parts: days, or buckets of a
+   key. Overwriting that folder makes a replayed batch idempotent.
+2. The parts the batch touched are recomputed from their stored rows; rows of
+   other parts are not read.
+3. The result is a table with the same parts, and only the touched ones are
+   replaced.
 
 Progress lives in the stream's checkpoint, so a stopped job restarts where it
 left off and neither loses nor repeats rows.
@@ -20,22 +19,16 @@ left off and neither loses nor repeats rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
-
-def _null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
+from postlake.sources.sinks import write_parquet
 
 
 def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -50,7 +43,7 @@ def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 @dataclass
 class KeyedState:
-    """Folders of one incremental job: stored rows and result versions."""
+    """Folders of one incremental job: stored rows, and the result in parts or in whole versions."""
 
     root: str
 
@@ -62,6 +55,10 @@ class KeyedState:
     def results(self) -> str:
         return f"{self.root}/result"
 
+    @property
+    def parts(self) -> str:
+        return f"{self.root}/parts"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
@@ -87,37 +84,29 @@ def keyed_batch_handler(
     state: KeyedState,
     prepare: Callable[[DataFrame], DataFrame],
     recompute: Callable[[DataFrame], DataFrame],
-    keys: Sequence[str] = (),
+    part: Column,
 ) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function of a keyed incremental job.
 
     ``prepare`` projects a micro-batch to the rows worth keeping; ``recompute``
-    turns all stored rows of some keys into their result rows. With no keys,
-    the whole result is recomputed from all stored rows every batch.
+    turns all stored rows of some parts into the result rows of these parts.
+    ``part`` names the part of a row, and can be computed from stored rows and
+    from result rows alike. Its values must be few: dates or bucket numbers.
     """
+    part = F.coalesce(part.cast("string"), F.lit("none"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = prepare(batch)
-        rows.write.mode("overwrite").parquet(f"{state.rows}/batch_id={batch_id}")
+        rows = prepare(batch).withColumn("part", part)
+        write_parquet(rows, f"{state.rows}/batch_id={batch_id}", partition_by=["part"], replace="static")
         # The stored rows' schema is known, so no file footers are read to infer it.
         schema = StructType([*rows.schema.fields, StructField("batch_id", LongType())])
-        stored = (
-            spark.read.schema(schema).parquet(state.rows)
-            .where(F.col("batch_id") <= batch_id)
-            .drop("batch_id")
-        )
-        previous = state.result(spark, before=batch_id)
-        if keys:
-            touched = spark.read.parquet(f"{state.rows}/batch_id={batch_id}").select(*keys).distinct()
-            scope = stored.join(touched, _null_safe_keys(stored, touched, keys), "left_semi")
-            fresh = recompute(scope)
-            if previous is not None:
-                kept = previous.join(touched, _null_safe_keys(previous, touched, keys), "left_anti")
-                fresh = kept.unionByName(fresh.select(*kept.columns))
-        else:
-            fresh = recompute(stored)
-        fresh.write.mode("overwrite").parquet(f"{state.results}/v={batch_id}")
+        stored = spark.read.schema(schema).parquet(state.rows)
+        touched = [r.part for r in stored.where(F.col("batch_id") == batch_id).select("part").distinct().collect()]
+        if touched:
+            scope = stored.where((F.col("batch_id") <= batch_id) & F.col("part").isin(touched))
+            fresh = recompute(scope.drop("batch_id", "part")).withColumn("part", part)
+            write_parquet(fresh, state.parts, partition_by=["part"])
 
     return handle
 

@@ -9,14 +9,15 @@ deployment would use a processing-time trigger instead.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.functions.columns import INTERVAL_DATE_SQL, POST_TIME_SQL, event_date, interval_date, post_time, sql
+from postlake.functions.shipping import ship_module
 from postlake.operators import engagement, flatten, sessions
 from postlake.operators.dedup import latest_post_rows
 from postlake.plans.gold import DAILY_ENGAGEMENT_POSTS_SQL
-from postlake.plans.exports import id_bucket
 from postlake.plans.params import focal_account
 from postlake.plans.silver import BACKFILL_SILVER_SQL, read_silver, write_silver
 from postlake.session import configure, fresh_dir
@@ -31,8 +32,11 @@ from postlake.streaming.incremental import (
 )
 
 
-def _finish(state: KeyedState, spark: SparkSession, empty: DataFrame) -> DataFrame:
-    result = state.result(spark)
+# Keeps state on disk, so that it can outgrow memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _finish(result: DataFrame | None, empty: DataFrame) -> DataFrame:
     return empty if result is None else result.select(*empty.columns)
 
 
@@ -51,11 +55,11 @@ def stream_interval_counts(spark: SparkSession, root: str, state_dir: str, **sou
 
     run_to_end(
         read_stream(spark, root, "posts", **source_options),
-        keyed_batch_handler(state, prepare, recompute, keys),
+        keyed_batch_handler(state, prepare, recompute, F.col("interval_date")),
         state.checkpoint,
     )
     empty = spark.createDataFrame([], "query string, interval_date date, n_posts bigint, n_rows bigint")
-    return _finish(state, spark, empty)
+    return _finish(read_parquet_or_none(spark, state.parts), empty)
 
 
 def stream_focal_replies(spark: SparkSession, root: str, state_dir: str, **source_options) -> DataFrame:
@@ -87,18 +91,19 @@ def stream_focal_replies(spark: SparkSession, root: str, state_dir: str, **sourc
 
     run_to_end(
         read_stream(spark, root, "search_pages", **source_options),
-        keyed_batch_handler(state, prepare, recompute, keys),
+        keyed_batch_handler(state, prepare, recompute, F.col("extract_date")),
         state.checkpoint,
     )
     empty = spark.createDataFrame([], "query string, extract_date date, n_posts bigint, n_replies bigint")
-    return _finish(state, spark, empty)
+    return _finish(read_parquet_or_none(spark, state.parts), empty)
 
 
-def author_sessions(spark: SparkSession, root: str, state_dir: str, **source_options) -> DataFrame:
-    """Sessions per account, recomputed for the accounts each micro-batch touches.
+def author_sessions(spark: SparkSession, root: str, state_dir: str, parts: int = 16, **source_options) -> DataFrame:
+    """Sessions per account, recomputed for the parts of accounts each micro-batch touches.
 
     Late posts are merged into the sessions they belong to: a touched account's
-    sessions are rebuilt from all of its stored posts.
+    sessions are rebuilt from all of its stored posts. ``parts`` can't change
+    once a state folder is in use; a busy lake wants thousands.
     """
     state = KeyedState(state_dir)
 
@@ -109,13 +114,15 @@ def author_sessions(spark: SparkSession, root: str, state_dir: str, **source_opt
 
     run_to_end(
         read_stream(spark, root, "posts", **source_options),
-        keyed_batch_handler(state, prepare, sessions.sessions, ("author_id",)),
+        keyed_batch_handler(
+            state, prepare, sessions.sessions, F.pmod(F.xxhash64("author_id"), F.lit(parts))
+        ),
         state.checkpoint,
     )
     empty = spark.createDataFrame(
         [], "author_id string, session_start timestamp, session_end timestamp, n_posts bigint"
     )
-    return _finish(state, spark, empty)
+    return _finish(read_parquet_or_none(spark, state.parts), empty)
 
 
 def _kept_engagement_rows(rows: DataFrame) -> DataFrame:
@@ -204,61 +211,51 @@ def continuous_engagement(
         "created_date date, n_posts bigint, n_conversation bigint, focal_conversation bigint, "
         "reply_focal bigint, weekday string",
     )
-    return _finish(state, spark, empty)
+    return _finish(state.result(spark), empty)
+
+
+FIRST_SEEN_TYPE = (
+    "id string, first_landed_at timestamp, run_id bigint, page_no int, query string, extract_date date, "
+    "author_id string, created_at string"
+)
+
+
+def first_occurrence(key, frames, state):
+    """The earliest row of one post id, unless an earlier micro-batch had the id."""
+    rows = (row for frame in frames for row in frame.itertuples(index=False))
+    first = min(rows, key=lambda r: (r.first_landed_at, r.run_id, r.page_no, r.pos))
+    if not state.exists:
+        state.update((True,))
+        yield pd.DataFrame([first]).drop(columns="pos")
 
 
 def stream_dedup_posts(spark: SparkSession, root: str, state_dir: str, **source_options) -> DataFrame:
     """Emit each post id once, from its first stored occurrence.
 
-    Within a micro-batch the earliest occurrence of an id is found with a
-    ``min`` over (landed_at, run_id, page_no, position); ids already emitted by
-    earlier batches are removed by looking them up in the append-only output,
-    which doubles as the set of seen ids and is stored by id bucket so a
-    lookup reads only the buckets of the batch's ids.
+    The ids seen so far are the stream's checkpointed state, on local disks of
+    the executors with a copy in the checkpoint folder. So moving or trimming
+    the append-only output never brings an old id back.
     """
     out = f"{state_dir}/emitted"
-    checkpoint = f"{state_dir}/checkpoint"
-    fields = ("id", "first_landed_at", "run_id", "page_no", "query", "extract_date", "author_id", "created_at")
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    posts = (
+        read_stream(spark, root, "search_pages", **source_options)
+        .select("landed_at", "run_id", "page_no", "query", "extract_date", F.posexplode("data").alias("pos", "p"))
+        .where(F.col("p.id").isNotNull())
+        .select(
+            F.col("p.id").alias("id"), F.col("landed_at").alias("first_landed_at"), "run_id", "page_no", "pos",
+            "query", "extract_date", F.col("p.author_id").alias("author_id"), F.col("p.created_at").alias("created_at"),
+        )
+    )
+    first = posts.groupBy("id").applyInPandasWithState(
+        first_occurrence, FIRST_SEEN_TYPE, "seen boolean", "append", "NoTimeout"
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        posts = batch.select(
-            "landed_at", "run_id", "page_no", "query", "extract_date", F.posexplode("data").alias("pos", "p")
-        ).where(F.col("p.id").isNotNull())
-        first = posts.groupBy(F.col("p.id").alias("id")).agg(
-            F.min(F.struct(
-                F.col("landed_at").alias("first_landed_at"), "run_id", "page_no", "pos", "query", "extract_date",
-                F.col("p.author_id").alias("author_id"), F.col("p.created_at").alias("created_at"),
-            )).alias("f")
-        ).select("id", "f.*").drop("pos")
-        first = first.withColumn("bucket", id_bucket())
-        emitted = read_parquet_or_none(spark_, out)
-        if emitted is not None:
-            # Look up this batch's ids only in the id buckets they fall in (ids
-            # grow with time, so mostly the newest buckets): the emitted table
-            # is pruned by bucket and never shuffled.
-            buckets = [r[0] for r in first.select("bucket").distinct().collect()]
-            seen = (
-                emitted.where((F.col("batch_id") < batch_id) & F.col("bucket").isin(buckets))
-                .select("id")
-                .join(first.select("id"), "id", "left_semi")
-            )
-            first = first.join(seen, "id", "left_anti")
-        (
-            first.select(*fields, "bucket")
-            .write.mode("overwrite")
-            .partitionBy("bucket")
-            .parquet(f"{out}/batch_id={batch_id}")
-        )
+        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-    run_to_end(read_stream(spark, root, "search_pages", **source_options), handle, checkpoint)
-    emitted = read_parquet_or_none(spark, out)
-    if emitted is not None:
-        return emitted.select(*fields)
-    return spark.createDataFrame(
-        [], "id string, first_landed_at timestamp, run_id bigint, page_no int, query string, "
-            "extract_date date, author_id string, created_at string",
-    )
+    run_to_end(first, handle, f"{state_dir}/checkpoint")
+    return _finish(read_parquet_or_none(spark, out), spark.createDataFrame([], FIRST_SEEN_TYPE))
 
 
 def _silver_handler(spark: SparkSession, root: str, lake: str):
@@ -267,7 +264,12 @@ def _silver_handler(spark: SparkSession, root: str, lake: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
         touched = batch.select("query", "extract_date").distinct()
-        bronze = spark_.read.parquet(bronze_path).join(touched, ["query", "extract_date"], "left_semi")
+        dates = [r.extract_date for r in touched.select("extract_date").distinct().collect()]
+        bronze = (
+            spark_.read.parquet(bronze_path)
+            .where(F.col("extract_date").isin(dates))
+            .join(touched, ["query", "extract_date"], "left_semi")
+        )
         write_silver(flatten.current_pages(bronze, materialize=True), lake)
 
     return handle
@@ -365,3 +367,5 @@ from n group by author_id, sid
 
 CONTINUOUS_ENGAGEMENT_SQL = DAILY_ENGAGEMENT_POSTS_SQL
 INCREMENTAL_SILVER_SQL = BACKFILL_SILVER_SQL
+
+ship_module(__name__)

@@ -65,3 +65,22 @@ def pages_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
     from postlake.sources.schemas import BRONZE_TYPE
 
     return spark.createDataFrame([tuple(r[f] for f in BRONZE_TYPE.fieldNames()) for r in rows], BRONZE_TYPE)
+
+
+def page_service(answers: dict, text: str = "hello"):
+    """A made-up search service: {(term, interval label): pages}, a page being its post ids.
+
+    A page that is None cannot be served.
+    """
+    def fetch(query, start, end, cursor):
+        pages = answers[query, start[:10]]
+        no = int(cursor or 0)
+        if pages[no] is None:
+            raise RuntimeError("the service has no such page")
+        time = f"{start[:10]}T10:00:00.000Z"
+        posts = [{"id": i, "author_id": "1", "text": text, "created_at": time} for i in pages[no]]
+        users = [{"id": "1", "username": "u1"}]
+        meta = {"result_count": len(posts)} | ({"next_token": str(no + 1)} if no + 1 < len(pages) else {})
+        return {"data": posts, "includes": {"users": users}, "meta": meta}
+
+    return fetch

@@ -9,7 +9,9 @@ from collections import Counter
 
 import duckdb
 
-LAKE_TABLES = ("watchlist", "load_runs", "search_pages", "page_payloads", "posts", "accounts", "term_hits")
+LAKE_TABLES = (
+    "watchlist", "load_runs", "search_pages", "search_responses", "page_payloads", "posts", "accounts", "term_hits",
+)
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -113,26 +113,6 @@ def test_interval_bounds_use_nine_utc():
     assert search.interval_bounds(dt.date(2024, 3, 4)) == ("2024-03-04T09:00:00.00Z", "2024-03-05T09:00:00.00Z")
 
 
-def test_recorded_extract_round_trip(spark, scratch_dir):
-    from postlake.operators.flatten import current_pages
-    from postlake.plans.extract import run_search_extract
-
-    root = os.path.join(data_dir(), "sf0.01")
-    out = run_search_extract(spark, root, f"{scratch_dir}/extract")
-    stored = current_pages(read_table(spark, root, "search_pages"))
-    keys = {(r.query, r.extract_date) for r in out.select("query", "extract_date").distinct().collect()}
-    assert keys
-    want = Counter(
-        (r.query, r.extract_date, r.page_no, json.dumps(r.data and [p.asDict(True) for p in r.data]))
-        for r in stored.collect() if (r.query, r.extract_date) in keys
-    )
-    got = Counter(
-        (r.query, r.extract_date, r.page_no, json.dumps(r.data and [p.asDict(True) for p in r.data]))
-        for r in out.collect()
-    )
-    assert got == want
-
-
 def test_transient_failures_are_retried_then_given_up():
     calls, waits = [], []
     # A made-up service that is rate limited twice before answering.

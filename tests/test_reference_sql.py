@@ -5,7 +5,7 @@ import os
 import pytest
 
 from conftest import data_dir
-from postlake.plans import audits, exports, gold, landing, reports, silver
+from postlake.plans import audits, exports, extract, gold, landing, reports, silver
 from postlake.streaming import jobs as streams
 from reference import assert_same, duck
 
@@ -32,6 +32,7 @@ CASES = {
     "export_clustered": (exports.run_export_clustered, exports.EXPORT_CLUSTERED_SQL),
     "like_total_sql": (exports.run_like_total_sql, exports.LIKE_TOTAL_SQL_SQL),
     "merge_current_posts": (exports.run_merge_current_posts, exports.MERGE_CURRENT_POSTS_SQL),
+    "catch_up_load": (extract.run_catch_up_load, extract.CATCH_UP_LOAD_SQL),
     "incremental_silver": (streams.run_incremental_silver, streams.INCREMENTAL_SILVER_SQL),
     "stream_interval_counts": (streams.run_stream_interval_counts, streams.STREAM_INTERVAL_COUNTS_SQL),
     "stream_dedup_posts": (streams.run_stream_dedup_posts, streams.STREAM_DEDUP_POSTS_SQL),

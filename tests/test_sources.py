@@ -5,11 +5,13 @@ import os
 
 from pyspark.sql import functions as F
 
-from builders import page_row, pages_frame
+from builders import page_service
 from conftest import data_dir
 from postlake.functions.columns import encode_page, interval_labels, page_cursor
-from postlake.plans.extract import extract_and_load
+from postlake.plans.extract import land_json_lines, load_intervals
+from postlake.sources import search
 from postlake.sources.lake import read_json_pages, read_partition, read_table
+from postlake.sources.recorded import recorded_pages
 from postlake.sources.schemas import PAGE_TYPE
 
 
@@ -54,98 +56,89 @@ def test_interval_labels_and_page_text(spark):
     assert json.loads(row.text)["data"][0]["id"] == "9007199254740993"
 
 
-def test_extract_and_load_backfill_is_repeatable(spark, scratch_dir):
-    d = dt.date(2024, 3, 4)
-    t = dt.datetime(2024, 3, 5, 9, 30)
-    recorded = pages_frame(spark, [
-        page_row(7, "acme", d, 1, t, [("11", "1", "11", None, "2024-03-04T10:00:00.000Z")], ["1"], next_token="a"),
-        page_row(7, "acme", d, 2, t, [("12", "2", "11", "1", "2024-03-04T11:00:00.000Z")], ["2"]),
-    ])
-    recorded.write.parquet(f"{scratch_dir}/recorded")
-    work = [{"query": "acme", "label": "2024-03-04", "run_id": 7}]
-    args = dict(transport="recorded", recorded=f"{scratch_dir}/recorded")
-    first = sorted(r.id for r in extract_and_load(spark, work, f"{scratch_dir}/b", f"{scratch_dir}/s", **args).collect())
-    again = sorted(r.id for r in extract_and_load(spark, work, f"{scratch_dir}/b", f"{scratch_dir}/s", **args).collect())
-    assert first == again == ["11", "12"]
-
-
-def test_loading_an_interval_leaves_the_others_alone(spark, scratch_dir):
-    # Made-up recorded responses of two terms and two dates.
-    t = dt.datetime(2024, 3, 6, 9, 30)
-    work = [("acme", dt.date(2024, 3, 4), 1), ("acme", dt.date(2024, 3, 5), 2), ("bolt", dt.date(2024, 3, 5), 3)]
-    pages_frame(spark, [
-        page_row(run, query, day, 1, t, [(str(run), "1", "1", None, f"{day}T10:00:00.000Z")], ["1"])
-        for query, day, run in work
-    ]).write.parquet(f"{scratch_dir}/recorded")
-
-    def load(query, day, run):
-        return extract_and_load(
-            spark, [{"query": query, "label": str(day), "run_id": run}], f"{scratch_dir}/b", f"{scratch_dir}/s",
-            transport="recorded", recorded=f"{scratch_dir}/recorded",
-        )
+def test_loading_intervals_replaces_them_and_leaves_the_others_alone(spark, scratch_dir):
+    work = [("acme", dt.date(2024, 3, 4)), ("acme", dt.date(2024, 3, 5)), ("bolt", dt.date(2024, 3, 5))]
+    # A made-up service whose answers have two pages, with one post each.
+    service = page_service({
+        (query, str(day)): [[f"{i}1"], [f"{i}2"]] for i, (query, day) in enumerate(work, start=1)
+    })
+
+    def load(query, day):
+        asked = spark.createDataFrame([(query, day)], "query string, interval_date date")
+        return load_intervals(asked, search.fetch_pages(asked, service), f"{scratch_dir}/b", f"{scratch_dir}/s")
 
     stored = set()
-    for query, day, run in work:
-        assert [r.id for r in load(query, day, run).collect()] == [str(run)]
+    for i, (query, day) in enumerate(work, start=1):
+        assert sorted(r.id for r in load(query, day).posts.collect()) == [f"{i}1", f"{i}2"]
         files = set(glob.glob(f"{scratch_dir}/s/*/*/*/*.parquet"))
         assert stored < files
         stored = files
+    assert sorted(r.id for r in load(*work[0]).posts.collect()) == ["11", "12"]
+    assert spark.read.parquet(f"{scratch_dir}/s/posts").count() == 6
 
 
-def test_land_json_lines_reads_back_as_pages(spark, scratch_dir):
-    from postlake.plans.extract import land_json_lines
-    from postlake.sources import search
-
-    d = dt.date(2024, 3, 4)
-    t = dt.datetime(2024, 3, 5, 9, 30)
-    # Made-up recorded responses with non-ASCII text.
-    recorded = pages_frame(spark, [
-        page_row(7, "acme", d, 1, t, [("11", "1", "11", None, "2024-03-04T10:00:00.000Z")], ["1"], next_token="a"),
-        page_row(7, "acme", d, 2, t, [("12", "2", "11", "1", "2024-03-04T11:00:00.000Z")], ["2"]),
-    ]).withColumn("data", F.expr("transform(data, p -> named_struct('author_id', p.author_id, "
-                                 "'conversation_id', p.conversation_id, 'created_at', p.created_at, 'id', p.id, "
-                                 "'in_reply_to_user_id', p.in_reply_to_user_id, 'public_metrics', p.public_metrics, "
-                                 "'text', 'olá ✓'))"))
-    recorded.write.parquet(f"{scratch_dir}/recorded")
-    raw = search.extract(spark, [{"query": "acme", "label": "2024-03-04", "run_id": 7}], concurrency=1,
-                         transport="recorded", recorded=f"{scratch_dir}/recorded")
-    land_json_lines(raw, f"{scratch_dir}/bronze")
-    files = [f for f in os.listdir(f"{scratch_dir}/bronze/query=acme/extract_date=2024-03-04")
-             if f.endswith(".txt")]
-    text = "".join(open(f"{scratch_dir}/bronze/query=acme/extract_date=2024-03-04/{f}", encoding="utf-8").read()
-                   for f in files)
-    assert "olá ✓" in text and len(text.strip().splitlines()) == 2
+def test_failed_interval_keeps_its_earlier_landing(spark, scratch_dir):
+    asked = spark.createDataFrame(
+        [("acme", dt.date(2024, 3, 4)), ("bolt", dt.date(2024, 3, 4))], "query string, interval_date date"
+    )
+    # Made-up services: the second one can't serve a page that acme's first page points at.
+    whole = page_service({("acme", "2024-03-04"): [["11"]], ("bolt", "2024-03-04"): [["21"]]})
+    cut = page_service({("acme", "2024-03-04"): [["12"], None], ("bolt", "2024-03-04"): [["22"]]})
+    folders = (f"{scratch_dir}/b", f"{scratch_dir}/s")
+    assert load_intervals(asked, search.fetch_pages(asked, whole), *folders).failed.count() == 0
+    second = load_intervals(asked, search.fetch_pages(asked, cut, tasks=1), *folders)
+    assert [r.query for r in second.failed.collect()] == ["acme"]
+    assert [r.id for r in second.posts.collect()] == ["22"]
+    assert sorted(r.id for r in spark.read.parquet(f"{scratch_dir}/s/posts").collect()) == ["11", "22"]
+
+
+def test_fetched_pages_land_as_json_lines(spark, scratch_dir):
+    asked = spark.createDataFrame([("acme", dt.date(2024, 3, 4))], "query string, interval_date date")
+    # A made-up service.
+    service = page_service({("acme", "2024-03-04"): [["11"], ["12"]]}, text="olá ✓")
+    land_json_lines(search.fetch_pages(asked, service), f"{scratch_dir}/bronze")
+    lines = [
+        line
+        for f in glob.glob(f"{scratch_dir}/bronze/query=acme/extract_date=2024-03-04/*.txt")
+        for line in open(f, encoding="utf-8")
+    ]
+    assert [json.loads(line)["data"][0]["id"] for line in lines] == ["11", "12"] and "olá ✓" in lines[0]
     pages = read_json_pages(spark, f"{scratch_dir}/bronze")
     assert sorted(r.id for r in pages.select(F.explode("data.id").alias("id")).collect()) == ["11", "12"]
 
 
-def test_failed_fetch_keeps_earlier_landing(spark, scratch_dir):
-    import pytest
-
-    from postlake.plans.extract import land_json_lines
-    from postlake.sources import search
-
-    d = dt.date(2024, 3, 4)
-    t = dt.datetime(2024, 3, 5, 9, 30)
-    whole = pages_frame(spark, [
-        page_row(7, "acme", d, 1, t, [("11", "1", "11", None, "2024-03-04T10:00:00.000Z")], ["1"]),
-    ])
-    whole.write.parquet(f"{scratch_dir}/good")
-    # A made-up cut chain: the only page points at a page the service cannot serve.
-    cut = pages_frame(spark, [
-        page_row(8, "acme", d, 1, t, [("12", "1", "12", None, "2024-03-04T10:00:00.000Z")], ["1"], next_token="x"),
-    ])
-    cut.write.parquet(f"{scratch_dir}/cut")
-    work = [{"query": "acme", "label": "2024-03-04", "run_id": 7}]
-    land_json_lines(search.extract(spark, work, transport="recorded", recorded=f"{scratch_dir}/good"),
-                    f"{scratch_dir}/bronze")
-    before = read_json_pages(spark, f"{scratch_dir}/bronze").select(F.explode("data.id")).collect()
-    broken = [{"query": "acme", "label": "2024-03-04", "run_id": 8}]
-    with pytest.raises(Exception, match="no page for cursor"):
-        land_json_lines(search.extract(spark, broken, transport="recorded", recorded=f"{scratch_dir}/cut"),
-                        f"{scratch_dir}/bronze")
-    after = read_json_pages(spark, f"{scratch_dir}/bronze").select(F.explode("data.id")).collect()
-    assert before == after == [before[0]] and before[0][0] == "11"
+def test_recorded_chains(spark):
+    t = dt.datetime(2024, 3, 5, 10)
+    start, end = dt.datetime(2024, 3, 4, 9), dt.datetime(2024, 3, 5, 9)
+
+    def page(token=None):
+        return json.dumps({"meta": {"next_token": token} if token else {}})
+
+    # Made-up recorded answers: (term, cursor asked for, hours later, status, body).
+    answers = [
+        ("long", f"c{i}" if i else None, 0, 200, page(f"c{i + 1}" if i < 10 else None)) for i in range(11)
+    ] + [
+        ("loop", None, 0, 200, page("a")), ("loop", "a", 0, 200, page("b")), ("loop", "b", 0, 200, page("a")),
+        ("gap", None, 0, 200, page("a")), ("gap", "a", 0, 503, ""),
+        ("torn", None, 0, 200, page()[:-1]),
+        ("again", None, 0, 200, page("old")), ("again", "old", 0, 200, page()),
+        ("again", None, 24, 200, page("new")), ("again", "new", 24, 200, page()), ("again", None, 48, 429, ""),
+    ]
+    responses = spark.createDataFrame(
+        [(i, q, start, end, cursor, t + dt.timedelta(hours=late), status, body)
+         for i, (q, cursor, late, status, body) in enumerate(answers)],
+        "request_id long, query string, start_time timestamp, end_time timestamp, page_token string, "
+        "requested_at timestamp, status int, body string",
+    )
+    intervals = spark.createDataFrame(
+        [(q, start.date(), start, end) for q in ("long", "loop", "gap", "torn", "again", "unknown")],
+        "query string, interval_date date, interval_start timestamp, interval_end timestamp",
+    )
+    got = sorted((r.query, r.page_no, r.payload) for r in recorded_pages(responses, intervals).collect())
+    assert got == [("again", 1, page("new")), ("again", 2, page())] + [
+        ("long", i + 1, answers[i][4]) for i in range(11)
+    ]
+    assert recorded_pages(responses, intervals.limit(0)).count() == 0
 
 
 def test_tables_as_files_or_folders(spark, scratch_dir):

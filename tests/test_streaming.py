@@ -12,7 +12,7 @@ from conftest import data_dir
 from postlake.plans import gold, silver
 from postlake.plans.params import focal_account
 from postlake.streaming import jobs
-from reference import assert_same
+from reference import assert_same, rows_of_spark
 
 SOURCE = "odd"
 
@@ -83,6 +83,46 @@ def test_interval_counts_survive_restart(spark, lake, scratch_dir):
     assert_same(out, connection(root), jobs.STREAM_INTERVAL_COUNTS_SQL)
 
 
+def test_small_batch_replaces_only_its_days(spark, scratch_dir):
+    import datetime as dt
+    import glob
+
+    from builders import posts_frame
+
+    def run(post_id, day):
+        # A made-up post of that day.
+        posts_frame(spark, [{"id": post_id, "created_at": f"{day}T10:00:00.000Z", "process_date": dt.date(2024, 3, 9)}]
+                    ).write.mode("append").parquet(f"{scratch_dir}/lake/posts")
+        out = jobs.stream_interval_counts(spark, f"{scratch_dir}/lake", f"{scratch_dir}/state")
+        counts = {str(r.interval_date): r.n_posts for r in out.collect()}
+        return counts, set(glob.glob(f"{scratch_dir}/state/parts/part=*/*.parquet"))
+
+    run("1", "2024-03-04")
+    _, before = run("2", "2024-03-05")
+    counts, after = run("3", "2024-03-05")
+    assert counts == {"2024-03-04": 1, "2024-03-05": 2}
+    assert {f for f in before if "part=2024-03-04" in f} == {f for f in after if "part=2024-03-04" in f}
+    assert not {f for f in before & after if "part=2024-03-05" in f}
+
+
+def test_seen_posts_stay_seen_without_the_output(spark, scratch_dir):
+    import datetime as dt
+
+    from builders import page_row, pages_frame
+
+    def run(run_id, *ids):
+        # Made-up pages; the second run brings a known post again.
+        t = dt.datetime(2024, 3, 5, 9, run_id)
+        posts = [(i, "1", i, None, "2024-03-04T10:00:00.000Z") for i in ids]
+        pages_frame(spark, [page_row(run_id, "acme", dt.date(2024, 3, 4), 1, t, posts, ["1"])]).write.mode(
+            "append").parquet(f"{scratch_dir}/lake/search_pages")
+        return jobs.stream_dedup_posts(spark, f"{scratch_dir}/lake", f"{scratch_dir}/state")
+
+    assert sorted(r.id for r in run(1, "11", "12").collect()) == ["11", "12"]
+    os.rename(f"{scratch_dir}/state/emitted", f"{scratch_dir}/archived")
+    assert [r.id for r in run(2, "12", "13").collect()] == ["13"]
+
+
 def test_continuous_engagement_restates_and_replaces(spark, lake, scratch_dir):
     root, posts, _ = lake
     state = f"{scratch_dir}/state"
@@ -105,8 +145,11 @@ def test_incremental_silver_follows_relanded_intervals(spark, lake, scratch_dir)
         lambda: jobs.incremental_silver(spark, root, f"{base}/lake", f"{base}/ckpt", maxFilesPerTrigger=1), pages
     )
     assert_same(out, connection(root), silver.BACKFILL_SILVER_SQL)
-    users = silver.read_silver(spark, f"{base}/lake", "users")
-    assert users.count() > 0
+    silver.backfill_silver(spark.read.parquet(f"{root}/search_pages"), f"{base}/whole")
+    streamed, whole = (
+        rows_of_spark(silver.read_silver(spark, f"{base}/{lake_}", "users")) for lake_ in ("lake", "whole")
+    )
+    assert streamed and streamed == whole
 
 
 def test_dedup_emits_each_post_once(spark, lake, scratch_dir):
