@@ -1,6 +1,6 @@
 """Making library Python code available to Python workers.
 
-Pandas UDFs and Python data sources run in executor-side Python workers,
+Pandas functions run in executor-side Python workers,
 which may not have this package installed. Modules that define such functions
 register themselves here so their functions are pickled by value and travel
 with the task.

@@ -9,11 +9,12 @@ overwrite so a job replaces only the partitions it writes.
 Scratch output (lineage cuts, intermediate tables, exports without an explicit
 target) goes under the folder the cluster names in ``spark.checkpoint.dir``;
 that folder is shared by all executors. A private folder is made only when a
-local-mode session has none configured.
+local-mode session has none configured, and goes when the process ends.
 """
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
 
@@ -40,6 +41,12 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+@functools.cache
+def _private_folder() -> tempfile.TemporaryDirectory:
+    """One folder for the whole process, removed when it ends."""
+    return tempfile.TemporaryDirectory(prefix="postlake-checkpoints-", ignore_cleanup_errors=True)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
@@ -58,7 +65,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder shared by all executors"
             )
-        configured = tempfile.mkdtemp(prefix="postlake-checkpoints-")
+        configured = _private_folder().name
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
