@@ -101,8 +101,7 @@ class MedianModel:
         ).write.mode("overwrite").parquet(f"{path}/by_kind")
 
 
-def like_count_model(posts: DataFrame, accounts: DataFrame | None = None,
-                     model_path: str | None = None) -> DataFrame:
+def like_count_model(posts: DataFrame, model_path: str | None = None) -> DataFrame:
     """Train on ids not held out; return (id, predicted) for held-out ids.
 
     The model predicts the median of ln(1 + likes) of the author's earlier
@@ -110,8 +109,7 @@ def like_count_model(posts: DataFrame, accounts: DataFrame | None = None,
     overall median: medians minimise the absolute error the model is judged
     by. How many posts an author needs before its own median is used is
     chosen on a validation slice of the training ids. Held-out labels are
-    never read before scoring. ``accounts`` is accepted for author features
-    and not needed by this model.
+    never read before scoring.
     """
     # One row per post, small next to silver: written once, read by every step.
     kinds = post_kind(posts).select("id", "author_id", "kind", "process_date", "like_count")

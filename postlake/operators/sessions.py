@@ -55,7 +55,7 @@ def sessions(points: DataFrame, gap: dt.timedelta = SESSION_GAP) -> DataFrame:
     pts = pts.withColumn(
         "_start", F.col("_gap_start") | (F.col("_first_in_bucket") & F.col("_bucket_opens"))
     )
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     pts = pts.withColumn("_open", F.max(F.when(F.col("_start"), F.col("t"))).over(running))
 
     # Last session start of each bucket, carried forward to later buckets.

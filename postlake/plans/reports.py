@@ -367,9 +367,7 @@ from final
 
 def run_like_count_model(spark, root, model_path: str | None = None):
     """Train the like-count model, save it, and score the held-out posts."""
-    return learning.like_count_model(
-        _posts(spark, root), read_table(spark, root, "accounts"), model_path or fresh_dir(spark, "like-model")
-    )
+    return learning.like_count_model(_posts(spark, root), model_path or fresh_dir(spark, "like-model"))
 
 
 def run_post_topic_clusters(spark, root):
