@@ -2,19 +2,19 @@
 
 Runs of four words are seeds. A bitmap of all item seeds, of a fixed size, is
 broadcast, so that a document is cut down to the passages around seeds that
-items may have. An equi-join on the seeds' hashes pairs passages with items.
-Rare seeds count more: one seed that few passages have is enough for a pair,
-common ones need company. Each pair is then aligned word by word with the
+items may have. An equi-join on the seeds' hashes pairs passages with items:
+one common seed is enough. Each pair is then aligned word by word with the
 Smith-Waterman algorithm, which finds the best matching stretch in spite of
-changed, added and missing words.
+changed, added and missing words. Pairs with too few words in common for any
+alignment to reach the least score are passed over.
 
-No seed is dropped for being common, so an item that leaked into a large part
-of all documents is found in each of them.
+Whether a document holds an item depends on these two texts only. So an item
+that leaked into a large part of all documents, or into every one, is found in
+each of them, and a stock phrase that makes up enough of a short item is a match.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,8 +28,6 @@ from postlake.llm.text import lower, shingle_hashes, slices, word_spans
 from postlake.session import cut_lineage
 
 SEED_WORDS = 4
-# Rarity of all shared seeds together; a seed in one passage of N has 1, one in the root of N passages a half.
-MIN_RARITY = 0.5
 # Alignment score per word.
 MATCH, MISMATCH, GAP = 1.0, -1.0, -1.0
 # A hit has this part of the best possible score of an item, or as much as so many words.
@@ -98,10 +96,15 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     return best, end
 
 
+def _may_match(item: np.ndarray, passage: np.ndarray) -> bool:
+    """False if even a match of every item word that the passage has would score too little for a hit."""
+    return MATCH * np.isin(item, passage).sum() >= min(MATCH * len(item) * MIN_PART, MATCH * ENOUGH_WORDS)
+
+
 def _align_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         passages, items = ([np.array(x, np.int64) for x in batch.column(i).to_pylist()] for i in (3, 4))
-        found = [align(i, p) for i, p in zip(items, passages)]
+        found = [align(i, p) if _may_match(i, p) else (0.0, 0) for i, p in zip(items, passages)]
         scores = pa.array([s for s, _ in found], pa.float64())
         parts = pa.array([s / (MATCH * len(i)) for (s, _), i in zip(found, items)], pa.float64())
         ends = pa.array([e for _, e in found], pa.int64())
@@ -132,14 +135,11 @@ def find_items(
         _passages(value_bitmap(item_seeds, "seed"), margin), "doc_id long, start long, words array<long>, seeds array<long>"
     )
     passages = cut_lineage(found.withColumn("passage", F.xxhash64("doc_id", "start", "words")), "leak-passages")
-    hits = passages.select("passage", F.explode("seeds").alias("seed")).distinct()
-    n_passages = max(2, passages.count())
-    rarity = hits.groupBy("seed").agg((1 - F.log(F.count(F.lit(1))) / math.log(n_passages)).alias("rarity"))
+    hits = passages.select("passage", F.explode("seeds").alias("seed"))
     pairs = (
-        hits.join(item_seeds.join(rarity, "seed").select("seed", "item_id", F.xxhash64("item_words").alias("item"), "rarity"), "seed")
-        .groupBy("passage", "item_id", "item")
-        .agg(F.sum("rarity").alias("rarity"))
-        .where(F.col("rarity") >= MIN_RARITY)
+        hits.join(item_seeds.select("seed", "item_id", F.xxhash64("item_words").alias("item")), "seed")
+        .select("passage", "item_id", "item")
+        .distinct()
     )
     wanted = known.select("item_id", F.xxhash64("item_words").alias("item"), "item_words").distinct()
     aligned = (

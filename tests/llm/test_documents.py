@@ -89,6 +89,19 @@ def test_edited_benchmark_items_are_found(spark, docs):
     assert decontamination.find_items(every, items.limit(0)).count() == 0
 
 
+def test_items_that_every_document_holds_are_found(spark):
+    """However common an item is, each copy counts, also edited ones with a single run of four words left."""
+    draw = random.Random(9)
+    item = prose(draw, 30)
+    words = item.split()
+    words[4::4] = ["changed"] * len(words[4::4])
+    for copies, text in ((3, item), (40, " ".join(words))):
+        rows = [(i, f"{prose(draw, 20)} {text} {prose(draw, 20)}") for i in range(copies)]
+        df = spark.createDataFrame(rows, "doc_id long, text string")
+        found = decontamination.find_items(df, spark.createDataFrame([(1, item)], "item_id long, text string"))
+        assert sorted(r.doc_id for r in found.collect()) == list(range(copies))
+
+
 def test_alignment_matches_plain_smith_waterman():
     draw = np.random.default_rng(2)
     for _ in range(20):
