@@ -10,11 +10,15 @@ the same sample with a probability equal to their similarity. Samples are
 joined into bands, and texts that share a whole band are compared on their full
 shingle sets. Small band groups are compared pair by pair. In a large group
 every text is compared with one leader, the member that shares bands with most
-other texts; the texts that do not match it are parted by a second and third
-band and treated again. So the number of comparisons grows in proportion to the
-texts, also when a third of them are copies of one another. A text that matches
-another member but not the leader shares with that member what the leader
-lacks, and so meets it in groups of their own.
+other texts. If all match it, the group is one class and nothing is left to do,
+also when a third of all texts are copies of one another.
+
+If some don't, any two members may still be similar. All members of such groups,
+matched ones too, go through an exact prefix-filter join: two similar texts have
+a shingle in common before which neither has much weight, in an order from rare
+to common. Pairs that cannot reach the similarity by what follows their common
+shingle are passed over, as are pairs that links already connect; all others
+are compared. So no link between members of a large group is lost.
 
 Equal texts are collapsed before any of this, so copies cost one row each.
 """
@@ -26,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlake.llm.tables import in_small_batches, read_corpus
@@ -43,8 +47,8 @@ BUCKETS = 1 << 18
 IDF_SPAN = 0.2
 # Band groups up to this size are compared pair by pair.
 SMALL_GROUP = 12
-# Number of bands by which large groups are split.
-DEPTH = 3
+# Sums of weights may differ by this part with the order of adding.
+ROUNDING = 1e-6
 
 _SLOTS = 1 << 16
 _CHUNK = 1 << 13
@@ -148,7 +152,7 @@ def _signatures(docs: DataFrame, idf: np.ndarray) -> DataFrame:
 
 
 def _candidates(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs to compare, and the members of large groups with their leader.
+    """Pairs to compare first, and the members of large groups with their leader.
 
     ``members``: key of a group, digest of a text, how central the text is.
     """
@@ -189,16 +193,65 @@ def _digest(text: str) -> Column:
     return F.unhex(F.md5(F.col(text)))
 
 
+def _both_ways(links: DataFrame) -> DataFrame:
+    """Links as edges (src, dst) in both directions."""
+    back = links.select(F.col("b").alias("src"), F.col("a").alias("dst"))
+    return links.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(back).distinct()
+
+
+def _weighted_shingles(texts: DataFrame, idf: np.ndarray) -> DataFrame:
+    """One row per text and distinct shingle, with its weight."""
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, found in enumerate(shingles(batch.column(1).to_pylist(), SHINGLE_WORDS)):
+                values, weights = weighted_set(found, idf)
+                digests = batch.column(0).take(pa.array(np.full(len(values), i)))
+                columns = [digests, pa.array(values.view(np.int64)), pa.array(weights, pa.float64())]
+                yield pa.RecordBatch.from_arrays(columns, names=["digest", "shingle", "weight"])
+
+    return texts.select("digest", "text").mapInArrow(explode, "digest binary, shingle long, weight double")
+
+
+def _prefix_pairs(members: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
+    """All pairs of ``members`` (digest, label) with different labels that may be similar.
+
+    The smaller weights of two similar texts a and b sum up to t / (1 + t) of
+    all their weights or more, and all of that lies at or after the first
+    shingle they share.
+    """
+    rows = cut_lineage(_weighted_shingles(texts.join(members, "digest", "left_semi"), idf), "dedup-shingles")
+    counts = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    whole = Window.partitionBy("digest")
+    onward = whole.orderBy(F.desc("n"), F.desc("shingle")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Shingles of one text only come first in the order; they have no count.
+    totals = rows.groupBy("digest").agg(F.sum("weight").alias("total"))
+    prefixes = (
+        rows.join(counts, "shingle")
+        .withColumn("rest", F.sum("weight").over(onward))
+        .join(totals, "digest")
+        .where(F.col("rest") >= SIMILARITY * (1 - ROUNDING) * F.col("total"))
+        .join(members, "digest")
+        .select("shingle", "digest", "label", "rest", "total")
+    )
+    prefixes = cut_lineage(prefixes, "dedup-prefixes")
+    mixed = prefixes.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    prefixes = prefixes.join(mixed.select("shingle"), "shingle", "left_semi")
+    a, b = (prefixes.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in prefixes.columns[1:])) for x in "ab")
+    least = SIMILARITY / (1 + SIMILARITY) * (1 - ROUNDING) * (F.col("total_a") + F.col("total_b"))
+    pairs = a.join(b, "shingle").where((F.col("digest_a") < F.col("digest_b")) & (F.col("label_a") != F.col("label_b")))
+    pairs = pairs.where(F.least("rest_a", "rest_b") >= least)
+    return pairs.select(F.col("digest_a").alias("a"), F.col("digest_b").alias("b")).distinct()
+
+
 def _links(signed: DataFrame, docs: DataFrame, idf: np.ndarray) -> DataFrame:
-    """Links between different texts, as pairs of digests."""
+    """Links between different texts, as pairs of digests; they connect all similar texts that share a band."""
     one = signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
-    exploded = one.select("digest", "doc_id", F.posexplode("bands").alias("band", "key"))
+    exploded = one.select("digest", "doc_id", F.explode("bands").alias("key"))
     groups = exploded.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     # Texts that share a band with another, with their shared bands and how many texts those lead to.
     sharing = exploded.join(groups, "key").groupBy("digest").agg(
-        F.first("doc_id").alias("doc_id"),
-        F.sum("n").alias("central"),
-        F.array_sort(F.collect_list(F.struct("band", "key"))).alias("shared"),
+        F.first("doc_id").alias("doc_id"), F.sum("n").alias("central"), F.collect_list("key").alias("shared")
     )
     sharing = cut_lineage(sharing, "dedup-shared")
     wanted = sharing.select(F.col("digest").alias("wanted"), F.col("doc_id").alias("wanted_id"))
@@ -207,30 +260,20 @@ def _links(signed: DataFrame, docs: DataFrame, idf: np.ndarray) -> DataFrame:
     texts = texts.join(wanted, same, "left_semi").groupBy("digest").agg(F.first("text").alias("text"))
     texts = cut_lineage(texts, "dedup-texts")
 
-    level = sharing.select("digest", "central", "shared", F.posexplode("shared").alias("place", "group"))
-    level = level.withColumn("key", F.col("group.key")).drop("group")
-    links = None
-    for depth in range(DEPTH):
-        pairs, large = _candidates(level)
-        found = cut_lineage(_similar(pairs, texts, idf), "dedup-links")
-        links = found if links is None else links.unionByName(found)
-        led = large.where("digest != leader").withColumns(
-            {"a": F.least("leader", "digest"), "b": F.greatest("leader", "digest")}
-        )
-        rest = cut_lineage(led.join(found, ["a", "b"], "left_anti").drop("a", "b", "n", "leader"), "dedup-rest")
-        if depth == DEPTH - 1 or rest.isEmpty():
-            break
-        later = F.slice("shared", F.col("place") + 2, F.size("shared"))
-        level = rest.select(
-            "digest", "central", "shared", F.col("key").alias("outer"), F.col("place").alias("last"), F.posexplode(later).alias("next", "group")
-        ).select(
-            "digest",
-            "central",
-            "shared",
-            (F.col("last") + F.col("next") + 1).alias("place"),
-            F.xxhash64("outer", "group.key").alias("key"),
-        )
-    return links
+    pairs, large = _candidates(sharing.select("digest", "central", F.explode("shared").alias("key")))
+    links = cut_lineage(_similar(pairs, texts, idf), "dedup-links")
+    led = large.where("digest != leader").withColumns(
+        {"a": F.least("leader", "digest"), "b": F.greatest("leader", "digest")}
+    )
+    unsettled = led.join(links, ["a", "b"], "left_anti").select("key").distinct()
+    members = cut_lineage(large.join(unsettled, "key", "left_semi").select("digest").distinct(), "dedup-members")
+    if members.isEmpty():
+        return links
+    labels = label_components(_both_ways(links)).withColumnRenamed("v", "digest")
+    members = members.join(labels, "digest", "left").select("digest", F.coalesce("label", "digest").alias("label"))
+    members = cut_lineage(members, "dedup-members")
+    more = _similar(_prefix_pairs(members, texts, idf), texts, idf)
+    return links.unionByName(cut_lineage(more, "dedup-links"))
 
 
 def near_duplicate_classes(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -247,10 +290,7 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", doc_id: str = "d
     idf = shingle_weights(docs)
     signed = cut_lineage(_signatures(docs, idf), "dedup-signatures")
     links = _links(signed, docs, idf)
-    both = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        links.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    )
-    labels = label_components(both.distinct()).select(F.col("v").alias("digest"), "label")
+    labels = label_components(_both_ways(links)).select(F.col("v").alias("digest"), "label")
     of_text = signed.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
     of_text = of_text.join(labels, "digest", "left").withColumn("label", F.coalesce("label", "digest"))
     classes = of_text.groupBy("label").agg(F.min("first_id").alias("class_id"), F.sum("n").alias("class_size"))

@@ -69,6 +69,32 @@ def test_weighted_jaccard_decides_links(spark):
     assert sum(got[i] != label[i] for i in got) <= 2
 
 
+def test_close_pairs_in_a_large_family_are_found(spark):
+    """Texts with a large common part that are similar only in pairs, so that most match no leader."""
+    draw = random.Random(6)
+    common, texts = prose(draw, 170), []
+    for _ in range(150):
+        own = prose(draw, 30)
+        texts += [f"{common} {own} {prose(draw, 8)}" for _ in range(2)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    idf = near_dedup.shingle_weights(df)
+    sets = [near_dedup.weighted_set(s, idf) for s in near_dedup.shingles(texts, near_dedup.SHINGLE_WORDS)]
+    assert near_dedup.weighted_jaccard(sets[0], sets[2]) < near_dedup.SIMILARITY < near_dedup.weighted_jaccard(sets[0], sets[1])
+    got = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(df).collect()}
+    assert got == {i: i - i % 2 for i in range(len(texts))}
+
+
+def test_chains_inside_a_large_family_are_found(spark):
+    """Half of the texts are similar to one other text only, and that one to all the rest."""
+    draw = random.Random(7)
+    texts = [prose(draw, 200)]
+    for _ in range(150):
+        near = texts[0].split()[:-14] + prose(draw, 14).split()
+        texts += [" ".join(near), " ".join(prose(draw, 14).split() + near[14:])]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.class_id for r in near_dedup.near_duplicate_classes(df).collect()} == {0}
+
+
 def test_one_document_of_each_class_stays(docs):
     kept = near_dedup.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
