@@ -137,7 +137,8 @@ def nearest(
     named = vectors.select(F.col(vec_id).cast("long").alias("id"), F.col(embedding).cast("array<double>").alias("v"), is_query.alias("q"))
     named = named.where(F.col("id").isNotNull() & _usable(F.col("v")))
     lanes = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    candidates = named.select("id", "v").mapInArrow(_packer(CANDIDATE_BLOCK), _BLOCKS)
+    # A repeated row would take the place of another neighbour among the k best.
+    candidates = named.select("id", "v").distinct().mapInArrow(_packer(CANDIDATE_BLOCK), _BLOCKS)
     candidates = candidates.withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(lanes)))
     queries = named.where("q").select("id", "v").distinct().mapInArrow(_packer(QUERY_BLOCK), _BLOCKS)
     queries = queries.select(

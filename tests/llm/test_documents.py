@@ -210,6 +210,13 @@ def test_search_equals_brute_force(spark):
         assert [s for _, s in found] == pytest.approx([-s for s, _ in best])
 
 
+def test_repeated_rows_leave_room_for_other_neighbours(spark):
+    rows = [(i, [float(i + 1), 1.0]) for i in range(10)]
+    df = spark.createDataFrame(rows + [rows[9]] * 4, "vec_id long, embedding array<double>").coalesce(1)
+    found = block_search.nearest(df, F.col("vec_id") == 0, k=5).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [9, 8, 7, 6, 5]
+
+
 def test_pipeline_keeps_columns_and_drops_copies(spark, docs):
     kept = docs.select("doc_id", "text", "lang", "source")
     for name, stage in corpus_pipeline.STAGES[1:]:
