@@ -154,10 +154,12 @@ def find_items(
 
 
 def clean_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, all columns kept; null ids are judged together."""
-    leaked = cut_lineage(find_items(docs, items).select(F.col("doc_id").alias("leaked_id")).distinct(), "leaked-documents")
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"))
-    return rows.join(leaked, F.col("id").eqNullSafe(F.col("leaked_id")), "left_anti").select("row.*")
+    """The documents that hold no benchmark item, all columns kept; rows with the same or no doc_id are judged by their own texts."""
+    mark = F.xxhash64("doc_id", "text")
+    leaks = find_items(docs.select(mark.alias("doc_id"), "text"), items)
+    leaked = cut_lineage(leaks.select(F.col("doc_id").alias("leaked")).distinct(), "leaked-documents")
+    rows = docs.select(F.struct("*").alias("row"), mark.alias("mark"))
+    return rows.join(leaked, F.col("mark") == F.col("leaked"), "left_anti").select("row.*")
 
 
 def run_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -128,6 +128,14 @@ def test_items_that_every_document_holds_are_found(spark):
         assert sorted(r.doc_id for r in found.collect()) == list(range(copies))
 
 
+def test_clean_documents_stay_beside_leaked_ones_of_the_same_id(spark):
+    draw = random.Random(10)
+    item, clean = prose(draw, 30), [prose(draw, 30) for _ in range(2)]
+    df = spark.createDataFrame([(None, item), (None, clean[0]), (1, item), (1, clean[1]), (1, None)], "doc_id long, text string")
+    kept = decontamination.clean_documents(df, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(None, clean[0]), (1, clean[1]), (1, None)}
+
+
 def test_alignment_matches_plain_smith_waterman():
     draw = np.random.default_rng(2)
     for _ in range(20):
