@@ -42,14 +42,18 @@ def export_spread(posts: DataFrame, dest: str, n: int = SPREAD_FILES) -> DataFra
 
     Rows are numbered across input partitions: each row's place in its partition
     plus the rows of all partitions before it. The number decides the file. With
-    fewer than ``n`` rows, each row gets its own file.
+    fewer than ``n`` rows, each row gets its own file. Rows are written with
+    their places before they are counted, as a query behind ``posts`` may deal
+    its rows over partitions differently each time it runs.
     """
     if n < 1:
         raise ValueError("n must be positive")
     # The lower 33 bits of Spark's increasing id are the row's place in its partition.
     place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    rows = posts.select(F.struct("*").alias("row"), F.spark_partition_id().alias("part"), place.alias("place"))
-    sizes = posts.groupBy(F.spark_partition_id().alias("part")).agg(F.count(F.lit(1)).alias("n_rows"))
+    rows = cut_lineage(
+        posts.select(F.struct("*").alias("row"), F.spark_partition_id().alias("part"), place.alias("place")), "spread"
+    )
+    sizes = rows.groupBy("part").agg(F.count(F.lit(1)).alias("n_rows"))
     before = F.sum("n_rows").over(Window.orderBy("part")) - F.col("n_rows")
     numbered = rows.join(sizes.select("part", before.alias("before")), "part")
     spread = numbered.repartitionById(n, ((F.col("before") + F.col("place")) % n).cast("int"))

@@ -78,6 +78,14 @@ def test_spread_fills_every_file_from_small_partitions(spark, scratch_dir, rows,
     assert multiset(back) == multiset(posts)
 
 
+def test_spread_keeps_every_row_of_a_shuffled_input(spark, scratch_dir):
+    posts = read_table(spark, os.path.join(data_dir(), "sf0.01"), "posts").dropDuplicates(["id"])
+    back = exports.export_spread(posts, f"{scratch_dir}/spread", 4)
+    sizes = [sum(1 for _ in open(f, encoding="utf-8")) for f in data_files(f"{scratch_dir}/spread")]
+    assert len(sizes) == 4 and max(sizes) - min(sizes) <= 1
+    assert {r.id for r in back.select("id").collect()} == {r.id for r in posts.select("id").collect()}
+
+
 def test_compact_writes_at_most_n_files(spark, scratch_dir):
     posts = read_table(spark, os.path.join(data_dir(), "sf0.001"), "posts")
     exports.export_compact(posts, f"{scratch_dir}/one")
