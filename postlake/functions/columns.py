@@ -145,6 +145,16 @@ def words(c) -> Column:
     return F.transform(F.regexp_extract_all(_col(c), F.lit(r"(\p{L}+)"), 1), F.lower)
 
 
+def id_bucket(c) -> Column:
+    """Storage bucket of a post id: its length and first four digits.
+
+    Post ids grow with time, so a bucket holds posts of a few days, and new
+    posts touch few buckets (theirs and those of posts loaded again).
+    """
+    c = _col(c)
+    return F.concat(F.length(c).cast("string"), F.lit("-"), F.substring(c, 1, 4))
+
+
 def whole_seconds(later, earlier) -> Column:
     """Whole seconds from ``earlier`` to ``later`` (timestamps), truncated toward zero."""
     micros = F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))

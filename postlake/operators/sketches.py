@@ -4,6 +4,9 @@
   per-group state is a fixed-size register array, merged across tasks.
 * Like-count quantiles per day: ``percentile_approx`` (a Greenwald-Khanna
   style summary) with a fixed accuracy; the answer is always an observed value.
+* Distinct authors over any span of dates: one stored summary per creation date
+  (``hll_sketch_agg``). Summaries of several dates merge into that of all of them, so
+  a span is answered without reading posts again.
 * Heaviest authors: a Misra-Gries summary per Spark partition, merged by
   adding the per-partition counters. Each task keeps at most ``capacity``
   counters (plus one Arrow batch), so memory does not grow with the number of
@@ -12,15 +15,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from postlake.functions.columns import event_date
 from postlake.functions.shipping import ship_module
 from postlake.session import cut_lineage
+from postlake.sources.sinks import write_parquet
 
 # Relative standard deviation of the distinct-author estimate.
 DISTINCT_RSD = 0.01
@@ -39,6 +45,60 @@ def approx_distinct_authors_daily(posts: DataFrame, rsd: float = DISTINCT_RSD) -
     )
 
 
+# Registers of a stored summary, as a power of two: standard error about 0.8 %.
+SKETCH_BITS = 14
+
+
+def daily_author_sketches(posts: DataFrame) -> DataFrame:
+    """One mergeable summary of the authors per creation date; rows without author or date don't count."""
+    rows = posts.select(event_date("created_at").alias("created_date"), "author_id").where(
+        F.col("created_date").isNotNull() & F.col("author_id").isNotNull()
+    )
+    return rows.groupBy("created_date").agg(F.hll_sketch_agg("author_id", F.lit(SKETCH_BITS)).alias("authors"))
+
+
+def add_author_sketches(posts: DataFrame, store: str) -> DataFrame:
+    """Merge the summaries of new posts into the table at ``store`` and return it.
+
+    Only creation dates among the new posts are replaced. Posts added again, or in
+    another order, give the same summaries.
+    """
+    spark = posts.sparkSession
+    new = cut_lineage(daily_author_sketches(posts), "author-sketches")
+    schema = new.schema
+    try:
+        stored = spark.read.schema(schema).parquet(store)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        both = new.unionByName(stored.join(new.select("created_date"), "created_date", "left_semi"))
+        merged = both.groupBy("created_date").agg(F.hll_union_agg("authors").alias("authors"))
+        new = cut_lineage(merged, "author-sketches")
+    write_parquet(new, store, partition_by=["created_date"])
+    return spark.read.schema(schema).parquet(store)
+
+
+def authors_between(sketches: DataFrame, start: dt.date, end: dt.date) -> int:
+    """Estimated number of accounts active from ``start`` to ``end``, both included."""
+    span = sketches.where(F.col("created_date").between(F.lit(start), F.lit(end)))
+    estimate = span.agg(F.hll_sketch_estimate(F.hll_union_agg("authors")).alias("n")).first().n
+    return estimate or 0
+
+
+def active_authors_rolling(sketches: DataFrame, spans: tuple[int, ...] = (1, 7, 28)) -> DataFrame:
+    """Estimated accounts active in the last days up to each creation date, for each length of ``spans``."""
+    # Each summary goes to the dates whose longest span holds it.
+    days = F.sequence(F.lit(0), F.lit(max(spans) - 1))
+    sent = sketches.select("authors", F.explode(days).alias("age"), "created_date").select(
+        F.date_add("created_date", F.col("age")).alias("created_date"), "age", "authors"
+    )
+    counts = [
+        F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < n, F.col("authors")))).alias(f"authors_{n}d") for n in spans
+    ]
+    return sent.join(sketches.select("created_date"), "created_date", "left_semi").groupBy("created_date").agg(*counts)
+
+
 def approx_like_quantiles(posts: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     q = F.percentile_approx("like_count", [0.5, 0.9, 0.99], accuracy)
     out = (

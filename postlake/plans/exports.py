@@ -10,18 +10,21 @@ File layout is controlled with the usual Spark tools: ``repartitionById``
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from postlake.functions.columns import EVENT_DATE_SQL, event_date, sql
+from postlake.functions.columns import EVENT_DATE_SQL, event_date, id_bucket, sql
 from postlake.operators.dedup import keep_first
 from postlake.session import configure, cut_lineage, fresh_dir
 from postlake.sources.lake import read_table
 from postlake.sources.schemas import SILVER_POSTS_TYPE
 from postlake.sources.sinks import export_csv, publish_json
 
+logger = logging.getLogger(__name__)
+
 # Default number of files of a spread export.
 SPREAD_FILES = 4
 
@@ -61,8 +64,14 @@ def export_spread(posts: DataFrame, dest: str, n: int = SPREAD_FILES) -> DataFra
 
 
 def export_compact(posts: DataFrame, dest: str, n: int = 1) -> DataFrame:
-    """At most ``n`` files, merged without a shuffle."""
-    return publish_json(posts, dest, files=n)
+    """At most ``n`` files.
+
+    Rows are brought together by a shuffle, so that the table is still read by as
+    many tasks as it has parts.
+    """
+    if n < 1:
+        raise ValueError("n must be positive")
+    return publish_json(posts.repartition(n), dest)
 
 
 def export_clustered(posts: DataFrame, dest: str) -> DataFrame:
@@ -85,11 +94,21 @@ def partition_profile(df: DataFrame) -> DataFrame:
     return df.groupBy(F.spark_partition_id().alias("partition_id")).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+def session_views(spark: SparkSession) -> list[str]:
+    """Names of the session's temporary views."""
+    return [r.viewName for r in spark.sql("SHOW VIEWS").where("isTemporary").collect()]
+
+
 def like_total_sql(posts: DataFrame, view: str = "silver_posts") -> DataFrame:
-    """Total likes through a named SQL view, as an analyst would query it."""
+    """Total likes through a named SQL view, as an analyst would query it.
+
+    The session's views are listed in the log.
+    """
     spark = posts.sparkSession
     posts.createOrReplaceTempView(view)
-    if not spark.catalog.tableExists(view):
+    views = session_views(spark)
+    logger.info("views of this session: %s", ", ".join(views))
+    if view not in views:
         raise RuntimeError(f"view {view} was not registered")
     return spark.sql(
         f"SELECT CAST(SUM(like_count) AS BIGINT) AS total_likes, COUNT(*) AS n_rows, "
@@ -136,16 +155,6 @@ def merge_posts(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return best.join(seen, "id").select(*MERGED_COLUMNS)
 
 
-def id_bucket(id_col="id"):
-    """Storage bucket of a post id: its length and first four digits.
-
-    Post ids grow with time, so a bucket holds posts of a few days and a new
-    silver partition touches few buckets (its new posts plus reloaded ones).
-    """
-    c = F.col(id_col) if isinstance(id_col, str) else id_col
-    return F.concat_ws("-", F.length(c).cast("string"), F.substring(c, 1, 4))
-
-
 def merge_into(table: str, batch: DataFrame) -> None:
     """Upsert silver rows into the current-state table at ``table``.
 
@@ -164,13 +173,13 @@ def merge_into(table: str, batch: DataFrame) -> None:
         stored = None
     if stored is None:
         # A new table: nothing to read back, so no staging is needed.
-        merge_posts(None, rows).withColumn("bucket", id_bucket()).write.partitionBy("bucket").parquet(table)
+        merge_posts(None, rows).withColumn("bucket", id_bucket("id")).write.partitionBy("bucket").parquet(table)
         return
-    buckets = [r[0] for r in rows.select(id_bucket().alias("b")).distinct().collect()]
+    buckets = [r[0] for r in rows.select(id_bucket("id").alias("b")).distinct().collect()]
     if not buckets:
         return
     current = stored.where(F.col("bucket").isin(buckets)).drop("bucket")
-    merged = cut_lineage(merge_posts(current, rows).withColumn("bucket", id_bucket()), "merge")
+    merged = cut_lineage(merge_posts(current, rows).withColumn("bucket", id_bucket("id")), "merge")
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -89,6 +89,24 @@ def never_loaded(watchlist: DataFrame, load_runs: DataFrame, start: dt.date | No
     return missing_intervals(watchlist, load_runs, ended, start, end)
 
 
+def run_daily_load(spark: SparkSession, root: str, endpoint: str, day: str, token_env: str = "SEARCH_BEARER_TOKEN",
+                   bronze: str | None = None, lake: str | None = None, failed: str | None = None) -> DataFrame:
+    """Fetch one run interval of every tracked term from the live service and flatten it into silver.
+
+    ``day`` labels the interval, ``token_env`` names the environment variable
+    that holds the access token on every machine. Returns the loaded posts; terms that
+    couldn't be fetched whole are listed in the table ``failed``.
+    """
+    configure(spark)
+    base = fresh_dir(spark, "daily-load")
+    asked = read_table(spark, root, "watchlist").select("query", F.lit(day).cast("date").alias("interval_date"))
+    service = search.HttpTransport({"endpoint": endpoint, "token_env": token_env})
+    raw = search.fetch_pages(asked, search.with_retries(service.fetch, attempts=3))
+    load = load_intervals(asked, raw, bronze or f"{base}/bronze", lake or f"{base}/lake")
+    write_parquet(load.failed, failed or f"{base}/failed")
+    return load.posts
+
+
 def run_catch_up_load(spark: SparkSession, root: str, bronze: str | None = None, lake: str | None = None,
                       failed: str | None = None) -> DataFrame:
     """Fetch every interval that no load has brought in yet and flatten it into silver.

@@ -18,7 +18,7 @@ from postlake.functions.columns import (
     sql,
     word_match_sql,
 )
-from postlake.operators import activity, graph, learning, profiles, replies, selection, sketches, trends
+from postlake.operators import activity, graph, learning, profiles, replies, selection, sketches, terms, trends
 from postlake.plans.gold import KEPT_POSTS_SQL
 from postlake.plans.params import (
     FOCAL_ID_SQL,
@@ -446,3 +446,32 @@ select p.id, p.query, p.process_date, p.created_at, p.author_id,
        d.process_date as profile_date, d.name, d.username
 from posts p asof left join d on p.author_id = d.id and p.process_date >= d.process_date
 """
+
+
+def run_share_of_voice(spark, root):
+    return terms.share_of_voice(_posts(spark, root), read_table(spark, root, "watchlist"))
+
+
+def run_watchlist_mentions(spark, root):
+    """Every silver row with every tracked term that its text mentions."""
+    return terms.term_mentions(_posts(spark, root), read_table(spark, root, "watchlist"))
+
+
+def run_active_authors_rolling(spark, root, store: str | None = None):
+    """Accounts active in the day, week and four weeks up to each date, from summaries kept in ``store``."""
+    kept = sketches.add_author_sketches(_posts(spark, root), store or fresh_dir(spark, "author-sketches"))
+    return sketches.active_authors_rolling(kept)
+
+
+_MENTIONED_SQL = f"select p.*, w.query as term from posts p join watchlist w on {word_match_sql('p.text', 'w.query')}"
+
+WATCHLIST_MENTIONS_SQL = _MENTIONED_SQL
+
+SHARE_OF_VOICE_SQL = f"""
+with m as (select distinct {sql(EVENT_DATE_SQL, 'created_at')} as created_date, id, term
+           from ({_MENTIONED_SQL}) where id is not null),
+d as (select created_date, count(distinct id) as n_any from m group by 1)
+select m.created_date, term as query, count(*)::bigint as n_posts, count(*) / any_value(n_any) as share,
+       count(*) filter (not exists (select 1 from posts p where p.id = m.id and p.query = m.term))::bigint as n_missed
+from m join d on m.created_date is not distinct from d.created_date group by 1, 2
+"""

@@ -17,8 +17,8 @@ from postlake.functions.columns import n_elements
 from postlake.operators import flatten as fl
 from postlake.plans.params import LATEST_EXTRACT_DATE_SQL, latest_date
 from postlake.session import configure, fresh_dir
-from postlake.sources.lake import read_table
-from postlake.sources.schemas import SILVER_POSTS_TYPE, SILVER_USERS_TYPE
+from postlake.sources.lake import read_json_pages, read_table
+from postlake.sources.schemas import BRONZE_FILE_TYPE, SILVER_POSTS_TYPE, SILVER_USERS_TYPE
 from postlake.sources.sinks import replace_partitions
 
 SILVER_PARTITIONS = ("query", "process_date")
@@ -71,6 +71,26 @@ def backfill_silver(bronze: DataFrame, lake: str) -> DataFrame:
     return posts.join(covered, ["query", "process_date"], "left_semi").select(*posts.columns)
 
 
+def bronze_folder_to_silver(spark: SparkSession, folder: str, lake: str) -> DataFrame:
+    """Turn a folder of JSON Lines bronze files into silver posts and users.
+
+    Files lie under ``query=.../extract_date=...`` with one response page per
+    line. Only the partitions that the folder covers are replaced, so running again
+    changes nothing. Returns the posts of these partitions.
+    """
+    pages = read_json_pages(spark, folder, BRONZE_FILE_TYPE)
+    write_silver(pages, lake)
+    covered = pages.select("query", F.col("extract_date").alias("process_date")).distinct()
+    posts = read_silver(spark, lake)
+    return posts.join(covered, list(SILVER_PARTITIONS), "left_semi").select(*posts.columns)
+
+
+def run_bronze_folder_to_silver(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Silver from the bronze folder ``root``, as ``land_json_lines`` writes it."""
+    configure(spark)
+    return bronze_folder_to_silver(spark, root, lake or fresh_dir(spark, "silver"))
+
+
 def run_flatten_posts(spark: SparkSession, root: str) -> DataFrame:
     return fl.flatten_posts(read_table(spark, root, "search_pages"))
 

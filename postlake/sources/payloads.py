@@ -93,15 +93,19 @@ def _outside(keys, allowed) -> F.Column:
 def one_json_object(payload: str) -> F.Column:
     """Whether a text is exactly one JSON object.
 
-    The text is read as the first of two elements of an array, so anything
-    after the object makes the array longer or unreadable.
+    The text is read as the first of two elements of an array, and as the first
+    of two values of an object. Whatever follows the object, such as a second one or
+    a stray bracket, makes at least one of them longer or unreadable.
     """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     both = F.from_json(
         F.concat(F.lit("["), payload, F.lit(',{"end":"1"}]')),
         ArrayType(_OBJECT),
-        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+        strict,
     )
-    return F.coalesce((F.size(both) == 2) & both[0].isNotNull(), F.lit(False))
+    within = F.from_json(F.concat(F.lit('{"a":'), payload, F.lit(',"b":"1"}')), _OBJECT, strict)
+    alone = (F.size(both) == 2) & both[0].isNotNull() & (F.map_keys(within) == F.array(F.lit("a"), F.lit("b")))
+    return F.coalesce(alone, F.lit(False))
 
 
 _OPEN_PAGE = StructType([
@@ -203,15 +207,19 @@ def _kind(value) -> str:
         return "number"
     if isinstance(value, str):
         return "string"
-    if isinstance(value, dict):
+    if isinstance(value, _Members):
         return "object"
     return "array"
 
 
+class _Members(list):
+    """Members of an object as (key, value) pairs: a key that is written twice occurs twice."""
+
+
 def _walk(value, path: str, out: dict) -> None:
     """Count key occurrences under ``value`` (an object or array at ``path``)."""
-    if isinstance(value, dict):
-        for key, child in value.items():
+    if isinstance(value, _Members):
+        for key, child in value:
             child_path = f"{path}.{key}" if path else key
             slot = (child_path, _kind(child))
             out[slot] = out.get(slot, 0) + 1
@@ -226,10 +234,10 @@ def key_paths(payload: str | None) -> list[tuple[str, str, int]] | None:
     if payload is None:
         return None
     try:
-        doc = json.loads(payload)
+        doc = json.loads(payload, object_pairs_hook=_Members)
     except ValueError:
         return None
-    if not isinstance(doc, dict):
+    if not isinstance(doc, _Members):
         return None
     out: dict = {}
     _walk(doc, "", out)

@@ -56,6 +56,11 @@ BRONZE_TYPE = StructType([
     *PAGE_TYPE.fields,
 ])
 
+# A page in a folder of JSON Lines files, with the columns that folder names give.
+BRONZE_FILE_TYPE = StructType([
+    *PAGE_TYPE.fields, StructField("query", StringType()), StructField("extract_date", DateType()),
+])
+
 # Silver posts and users.
 SILVER_POSTS_TYPE = StructType(
     _strings(POST_FIELDS[:5])

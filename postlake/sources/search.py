@@ -153,8 +153,9 @@ def fetch_pages(intervals: DataFrame, fetch, tasks: int | None = None) -> DataFr
                 try:
                     for page in walk_chain(fetch, query, label):
                         yield pd.DataFrame([(*page, False)], columns=names)
-                except RuntimeError:
+                except (RuntimeError, ValueError):
                     # A fetch function can bring its own copy of FetchError, which is a RuntimeError too.
+                    # An answer that isn't JSON is a ValueError.
                     yield pd.DataFrame([(query, label, 0, None, True)], columns=names)
 
     tasks = tasks or int(intervals.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -25,9 +25,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
+from postlake.functions.columns import id_bucket
 from postlake.sources.sinks import write_parquet
 
 
@@ -80,6 +81,39 @@ class KeyedState:
         return spark.read.parquet(f"{self.results}/v={v}")
 
 
+@dataclass
+class BatchLog:
+    """Rows that micro-batches have left behind, for later ones to look up by id.
+
+    Each batch has its own folder, so replaying a batch replaces what it wrote. Within
+    it, rows lie in buckets of ids. Ids grow with time, so a lookup of new ids
+    reads the buckets of a few days and no others.
+    """
+
+    path: str
+    schema: StructType
+
+    def write(self, rows: DataFrame, batch_id: int, id_column: str) -> None:
+        bucketed = rows.withColumn("bucket", F.coalesce(id_bucket(id_column), F.lit("none")))
+        write_parquet(bucketed, f"{self.path}/batch_id={batch_id}", partition_by=["bucket"], replace="static")
+
+    def _read(self, spark: SparkSession) -> DataFrame:
+        schema = StructType([*self.schema.fields, StructField("batch_id", LongType()), StructField("bucket", StringType())])
+        return spark.read.schema(schema).parquet(self.path)
+
+    def written_by(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        return self._read(spark).where(F.col("batch_id") == batch_id).select(*self.schema.names)
+
+    def earlier(self, ids: DataFrame, batch_id: int, id_column: str) -> DataFrame:
+        """Rows of batches before ``batch_id`` whose id is among ``ids``."""
+        buckets = [r.bucket for r in ids.select(id_bucket(id_column).alias("bucket")).distinct().collect() if r.bucket]
+        spark = ids.sparkSession
+        if not batch_id or not buckets:
+            return spark.createDataFrame([], self.schema)
+        stored = self._read(spark).where((F.col("batch_id") < batch_id) & F.col("bucket").isin(buckets))
+        return stored.join(ids.select(id_column).distinct(), id_column, "left_semi").select(*self.schema.names)
+
+
 def keyed_batch_handler(
     state: KeyedState,
     prepare: Callable[[DataFrame], DataFrame],

@@ -9,21 +9,22 @@ deployment would use a processing-time trigger instead.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from postlake.functions.columns import INTERVAL_DATE_SQL, POST_TIME_SQL, event_date, interval_date, post_time, sql
-from postlake.functions.shipping import ship_module
-from postlake.operators import engagement, flatten, sessions
-from postlake.operators.dedup import latest_post_rows
+from postlake.functions.columns import INTERVAL_DATE_SQL, POST_TIME_SQL, interval_date, post_time, sql
+from postlake.operators import flatten, sessions
+from postlake.operators.dedup import keep_first
 from postlake.plans.gold import DAILY_ENGAGEMENT_POSTS_SQL
 from postlake.plans.params import focal_account
 from postlake.plans.silver import BACKFILL_SILVER_SQL, read_silver, write_silver
-from postlake.session import configure, fresh_dir
+from postlake.session import configure, cut_lineage, fresh_dir
 from postlake.sources.lake import read_stream, read_table, table_path
 from postlake.sources.schemas import SILVER_POSTS_TYPE
+from postlake.streaming.engagement import continuous_engagement
 from postlake.streaming.incremental import (
+    BatchLog,
     KeyedState,
     keyed_batch_handler,
     read_parquet_or_none,
@@ -32,10 +33,6 @@ from postlake.streaming.incremental import (
 )
 
 
-# Keeps state on disk, so that it can outgrow memory.
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
 def _finish(result: DataFrame | None, empty: DataFrame) -> DataFrame:
     return empty if result is None else result.select(*empty.columns)
 
@@ -125,137 +122,38 @@ def author_sessions(spark: SparkSession, root: str, state_dir: str, parts: int =
     return _finish(read_parquet_or_none(spark, state.parts), empty)
 
 
-def _kept_engagement_rows(rows: DataFrame) -> DataFrame:
-    kept = latest_post_rows(rows, columns=engagement.ENGAGEMENT_COLUMNS)
-    return kept.withColumn("created_date", event_date("created_at"))
-
-
-def _null_safe_semi(df: DataFrame, keys: DataFrame, column: str, how: str = "left_semi") -> DataFrame:
-    return df.join(keys, df[column].eqNullSafe(keys[column]), how)
-
-
-def restate_engagement(
-    stored: DataFrame, earlier: DataFrame, batch: DataFrame, previous: DataFrame | None, focal_id: str
-) -> DataFrame:
-    """Gold after a micro-batch, recomputing only the days the batch can change.
-
-    ``stored`` holds every row so far, ``earlier`` the rows before this batch.
-    A re-delivered post can leave one day and join another, and a focal post
-    that appears or moves changes ``focal_conversation`` of every post in its
-    conversation, on any day. Those days are recomputed from their posts'
-    kept rows; every other day of ``previous`` is kept as it was.
-    """
-    if previous is None:
-        # Nothing published yet: every day is new, so compute the table directly.
-        return engagement.daily_engagement_posts(stored, focal_id)
-    fid = F.lit(focal_id)
-    touched = batch.where(F.col("id").isNotNull()).select("id").distinct()
-    moved = _kept_engagement_rows(earlier.join(touched, "id", "left_semi")).unionByName(
-        _kept_engagement_rows(stored.join(touched, "id", "left_semi"))
-    )
-    focal_moves = moved.where((F.col("author_id") == fid) & F.col("conversation_id").isNotNull()).select(
-        "conversation_id"
-    ).distinct()
-    in_conversations = _kept_engagement_rows(
-        stored.join(stored.join(focal_moves, "conversation_id", "left_semi").select("id").distinct(), "id",
-                    "left_semi")
-    ).join(focal_moves, "conversation_id", "left_semi")
-    days = moved.select("created_date").unionByName(in_conversations.select("created_date")).distinct()
-
-    dated = stored.withColumn("created_date", event_date("created_at"))
-    day_ids = _null_safe_semi(dated, days, "created_date").select("id").distinct()
-    scope = _null_safe_semi(_kept_engagement_rows(stored.join(day_ids, "id", "left_semi")), days, "created_date")
-
-    focal_ids = stored.where(F.col("author_id") == fid).select("id").distinct()
-    focal_conv = (
-        _kept_engagement_rows(stored.join(focal_ids, "id", "left_semi"))
-        .where((F.col("author_id") == fid) & F.col("conversation_id").isNotNull())
-        .select("conversation_id")
-        .distinct()
-        .withColumn("in_focal", F.lit(True))
-    )
-    fresh = engagement.finish_gold(
-        engagement.engagement_counts(scope.join(focal_conv, "conversation_id", "left"), fid)
-    )
-    unchanged = _null_safe_semi(previous, days, "created_date", "left_anti")
-    return unchanged.unionByName(fresh.select(*unchanged.columns))
-
-
-def continuous_engagement(
-    spark: SparkSession, root: str, state_dir: str, focal_id: str, **source_options
-) -> DataFrame:
-    """Daily engagement (posts mode) kept current as silver partitions stream in.
-
-    Each micro-batch is stored under its batch id (replays overwrite it), the
-    days it can change are restated, and a new version of the whole table is
-    published: the table is replaced, never appended.
-    """
-    state = KeyedState(state_dir)
-    columns = ("id", "author_id", "conversation_id", "created_at", "in_reply_to_user_id", "process_date")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        batch.select(*columns).write.mode("overwrite").parquet(f"{state.rows}/batch_id={batch_id}")
-        rows = spark_.read.parquet(state.rows)
-        stored = rows.where(F.col("batch_id") <= batch_id).drop("batch_id")
-        earlier = rows.where(F.col("batch_id") < batch_id).drop("batch_id")
-        this_batch = rows.where(F.col("batch_id") == batch_id).drop("batch_id")
-        previous = state.result(spark_, before=batch_id)
-        restate_engagement(stored, earlier, this_batch, previous, focal_id).write.mode("overwrite").parquet(
-            f"{state.results}/v={batch_id}"
-        )
-
-    run_to_end(read_stream(spark, root, "posts", **source_options), handle, state.checkpoint)
-    empty = spark.createDataFrame(
-        [],
-        "created_date date, n_posts bigint, n_conversation bigint, focal_conversation bigint, "
-        "reply_focal bigint, weekday string",
-    )
-    return _finish(state.result(spark), empty)
-
-
-FIRST_SEEN_TYPE = (
-    "id string, first_landed_at timestamp, run_id bigint, page_no int, query string, extract_date date, "
-    "author_id string, created_at string"
-)
-
-
-def first_occurrence(key, frames, state):
-    """The earliest row of one post id, unless an earlier micro-batch had the id."""
-    rows = (row for frame in frames for row in frame.itertuples(index=False))
-    first = min(rows, key=lambda r: (r.first_landed_at, r.run_id, r.page_no, r.pos))
-    if not state.exists:
-        state.update((True,))
-        yield pd.DataFrame([first]).drop(columns="pos")
+EMITTED = StructType([
+    StructField("id", StringType()), StructField("first_landed_at", TimestampType()), StructField("run_id", LongType()),
+    StructField("page_no", IntegerType()), StructField("query", StringType()), StructField("extract_date", DateType()),
+    StructField("author_id", StringType()), StructField("created_at", StringType()),
+])
 
 
 def stream_dedup_posts(spark: SparkSession, root: str, state_dir: str, **source_options) -> DataFrame:
     """Emit each post id once, from its first stored occurrence.
 
-    The ids seen so far are the stream's checkpointed state, on local disks of
-    the executors with a copy in the checkpoint folder. So moving or trimming
-    the append-only output never brings an old id back.
+    The ids seen so far have a table of their own next to the append-only output,
+    so moving or trimming the output never brings an old id back.
     """
     out = f"{state_dir}/emitted"
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    posts = (
-        read_stream(spark, root, "search_pages", **source_options)
-        .select("landed_at", "run_id", "page_no", "query", "extract_date", F.posexplode("data").alias("pos", "p"))
-        .where(F.col("p.id").isNotNull())
-        .select(
+    seen = BatchLog(f"{state_dir}/seen", StructType([StructField("id", StringType())]))
+    order = ("first_landed_at", "run_id", "page_no", "pos")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        posts = batch.select(
+            "landed_at", "run_id", "page_no", "query", "extract_date", F.posexplode("data").alias("pos", "p")
+        ).where(F.col("p.id").isNotNull())
+        rows = posts.select(
             F.col("p.id").alias("id"), F.col("landed_at").alias("first_landed_at"), "run_id", "page_no", "pos",
             "query", "extract_date", F.col("p.author_id").alias("author_id"), F.col("p.created_at").alias("created_at"),
         )
-    )
-    first = posts.groupBy("id").applyInPandasWithState(
-        first_occurrence, FIRST_SEEN_TYPE, "seen boolean", "append", "NoTimeout"
-    )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        first = cut_lineage(keep_first(rows, ["id"], [F.col(c) for c in order]).drop("pos"), "first-seen")
+        new = first.join(seen.earlier(first, batch_id, "id"), "id", "left_anti")
+        new.select(*EMITTED.names).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        seen.write(new.select("id"), batch_id, "id")
 
-    run_to_end(first, handle, f"{state_dir}/checkpoint")
-    return _finish(read_parquet_or_none(spark, out), spark.createDataFrame([], FIRST_SEEN_TYPE))
+    run_to_end(read_stream(spark, root, "search_pages", **source_options), handle, f"{state_dir}/checkpoint")
+    return _finish(read_parquet_or_none(spark, out), spark.createDataFrame([], EMITTED))
 
 
 def _silver_handler(spark: SparkSession, root: str, lake: str):
@@ -367,5 +265,3 @@ from n group by author_id, sid
 
 CONTINUOUS_ENGAGEMENT_SQL = DAILY_ENGAGEMENT_POSTS_SQL
 INCREMENTAL_SILVER_SQL = BACKFILL_SILVER_SQL
-
-ship_module(__name__)

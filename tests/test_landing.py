@@ -142,3 +142,15 @@ def test_transient_failures_are_retried_then_given_up():
         list(search.walk_chain(search.with_retries(refused, attempts=5, sleep=waits.append), "acme",
                                dt.date(2024, 3, 4)))
     assert len(calls) == before + 1
+
+
+def test_only_lines_of_exactly_one_object_are_good(spark):
+    # Lines made up for the test.
+    good = ['{}', ' {"a": 1} ', '{"a":{"b":[1,{"c":null}]}}', '{"a":1,"a":2}', '{"b":"]}"}']
+    bad = ['{"a":1}, {"b":2}]', '{"a":1},{"b":2}', '{"a":1}]', '{"a":1}}', '{"a":1},"b":{"c":1', '[{"a":1}]', '{"a":1', '1', '"{}"', 'null',
+           '', ' ', '{"a":1} x', '{"a":1},"c":1', None]
+    df = spark.createDataFrame([(t,) for t in good + bad], "payload string")
+    got = [r.payload for r in df.where(pl.one_json_object("payload")).collect()]
+    assert got == good
+    # A key that is written twice occurs twice.
+    assert pl.key_paths(good[3]) == [("a", "number", 2)]

@@ -49,6 +49,7 @@ for _name in (
     "account_posts", "posts_in_time_range", "keyword_posts", "rank_posts_by_likes", "first_posts",
     "assign_interval", "authors_of_posts", "focal_response_times", "unanswered_replies",
     "author_retention", "rising_words_daily", "term_overlap", "conversation_depth_report", "posts_with_profiles",
+    "share_of_voice", "watchlist_mentions",
 ):
     CASES[_name] = (getattr(reports, f"run_{_name}"), getattr(reports, f"{_name.upper()}_SQL"))
 for _name in (

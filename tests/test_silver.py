@@ -3,9 +3,13 @@ import glob
 import os
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from builders import page_row, pages_frame
+from postlake.functions.columns import encode_page
 from postlake.operators import flatten
-from postlake.plans.silver import backfill_silver, bronze_to_silver, read_silver
+from postlake.plans.extract import land_json_lines
+from postlake.plans.silver import backfill_silver, bronze_folder_to_silver, bronze_to_silver, read_silver
 
 D1, D2 = dt.date(2024, 3, 4), dt.date(2024, 3, 5)
 T = dt.datetime(2024, 3, 6, 9, 30)
@@ -76,3 +80,28 @@ def test_backfill_equals_per_date_runs_and_is_idempotent(spark, scratch_dir):
         bronze_to_silver(b, f"{scratch_dir}/b", day)
     assert ids(read_silver(spark, f"{scratch_dir}/b")) == expected
     assert ids(backfill_silver(b, f"{scratch_dir}/a")) == expected
+
+
+def test_bronze_files_become_silver(spark, scratch_dir):
+    """Made-up pages as files: a term that looks like a number, a day without posts, text like a date."""
+    day, next_day, at = dt.date(2024, 3, 4), dt.date(2024, 3, 5), dt.datetime(2024, 3, 6)
+    pages = pages_frame(spark, [
+        page_row(1, "007", day, 1, at, [("0012", "1", "12", None, "2024-03-04")], ["1"], next_token="a"),
+        page_row(1, "007", day, 2, at, [("13", "2", "12", "1", "")], ["2"]),
+        page_row(2, "1e3", next_day, 1, at),
+    ])
+    payload = encode_page(F.struct("data", "includes", "meta")).alias("payload")
+    lines = pages.select("query", "extract_date", "page_no", payload)
+    lake = f"{scratch_dir}/lake"
+    # What the folder doesn't cover stays; what it covers is replaced, also by nothing.
+    backfill_silver(pages_frame(spark, [
+        page_row(1, "1e3", next_day, 1, at, [("1", "1", "1", None, "x")], ["1"]), page_row(1, "other", day, 1, at, [("2", "1", "1", None, "x")], ["1"]),
+    ]), lake)
+    land_json_lines(lines, f"{scratch_dir}/bronze")
+    for _ in range(2):
+        posts = bronze_folder_to_silver(spark, f"{scratch_dir}/bronze", lake)
+    assert sorted((r.id, r.created_at, r.query, r.process_date) for r in posts.collect()) == [
+        ("0012", "2024-03-04", "007", day), ("13", "", "007", day),
+    ]
+    assert sorted(r.id for r in read_silver(spark, lake).collect()) == ["0012", "13", "2"]
+    assert sorted(r.id for r in read_silver(spark, lake, "users").where("query = '007'").collect()) == ["1", "2"]

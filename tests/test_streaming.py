@@ -131,6 +131,39 @@ def test_continuous_engagement_restates_and_replaces(spark, lake, scratch_dir):
     assert_same(out, connection(root), gold.DAILY_ENGAGEMENT_POSTS_SQL)
 
 
+def test_engagement_reads_only_what_a_batch_touches(spark, scratch_dir):
+    import datetime as dt
+    import glob
+
+    from builders import posts_frame
+
+    def run(rows, day):
+        # Made-up posts around focal account 7: (id, author, conversation, date).
+        posts_frame(spark, [
+            {"id": i, "author_id": a, "conversation_id": c, "created_at": f"{d}T10:00:00.000Z", "process_date": dt.date(2024, 3, day)}
+            for i, a, c, d in rows
+        ]).write.mode("append").parquet(f"{scratch_dir}/lake/posts")
+        out = jobs.continuous_engagement(spark, f"{scratch_dir}/lake", f"{scratch_dir}/state", "7")
+        return {str(r.created_date): (r.n_posts, r.n_conversation, r.focal_conversation) for r in out.collect()}
+
+    assert run([("100011", "1", "100011", "2024-03-01"), ("200011", "1", "200011", "2024-03-04")], 4) == {
+        "2024-03-01": (1, 1, 0), "2024-03-04": (1, 1, 0)
+    }
+    # Stored posts and conversations of other days are broken on purpose: reading one would fail.
+    other = glob.glob(f"{scratch_dir}/state/*/batch_id=0/bucket=6-1000/*.parquet")
+    assert len(other) == 2
+    for path in other:
+        with open(path, "w") as file:
+            file.write("not a table")
+    # A late focal post restates its conversation's first day; a post moves to another day.
+    assert run([("200021", "7", "200011", "2024-03-06")], 6) == {
+        "2024-03-01": (1, 1, 0), "2024-03-04": (1, 1, 1), "2024-03-06": (1, 1, 0)
+    }
+    assert run([("200011", "1", "200011", "2024-03-05")], 7) == {
+        "2024-03-01": (1, 1, 0), "2024-03-05": (1, 1, 1), "2024-03-06": (1, 1, 0)
+    }
+
+
 def test_author_sessions_merge_late_rows(spark, lake, scratch_dir):
     root, posts, _ = lake
     state = f"{scratch_dir}/state"
@@ -167,36 +200,35 @@ def test_focal_replies_with_static_watchlist(spark, lake, scratch_dir):
     assert_same(out, connection(root), jobs.STREAM_FOCAL_REPLIES_SQL)
 
 
-def test_late_focal_post_restates_earlier_days(spark):
+def test_late_focal_post_restates_earlier_days(spark, scratch_dir):
     import datetime as dt
 
     from builders import posts_frame
     from postlake.operators.engagement import daily_engagement_posts
-    from postlake.streaming.jobs import restate_engagement
 
-    cols = ["id", "author_id", "conversation_id", "created_at", "in_reply_to_user_id", "process_date"]
+    root = f"{scratch_dir}/lake"
     d1, d2 = dt.date(2024, 3, 4), dt.date(2024, 3, 6)
-    first = posts_frame(spark, [
+    first = [
         {"id": "1", "author_id": "2", "conversation_id": "c", "created_at": "2024-03-04T10:00:00.000Z",
          "process_date": d1},
         {"id": "2", "author_id": "3", "conversation_id": "d", "created_at": "2024-03-05T10:00:00.000Z",
          "process_date": d1},
-    ]).select(*cols)
+    ]
     # Later load: a focal post in conversation c and post 2 re-delivered with another time.
-    second = posts_frame(spark, [
+    second = [
         {"id": "9", "author_id": "7", "conversation_id": "c", "created_at": "2024-03-06T10:00:00.000Z",
          "process_date": d2},
         {"id": "2", "author_id": "3", "conversation_id": "d", "created_at": "2024-03-06T11:00:00.000Z",
          "process_date": d2},
-    ]).select(*cols)
-    gold1 = restate_engagement(first, first.limit(0), first, None, "7")
-    stored = first.unionByName(second)
-    gold2 = restate_engagement(stored, first, second, gold1, "7")
-    expected = sorted(tuple(r) for r in daily_engagement_posts(stored, "7").collect())
-    assert sorted(tuple(r) for r in gold2.collect()) == expected
-    day1 = [r for r in gold2.collect() if r.created_date == d1][0]
+    ]
+    for rows in (first, second):
+        posts_frame(spark, rows).write.mode("append").parquet(f"{root}/posts")
+        gold2 = jobs.continuous_engagement(spark, root, f"{scratch_dir}/state", "7").collect()
+    expected = sorted(tuple(r) for r in daily_engagement_posts(posts_frame(spark, first + second), "7").collect())
+    assert sorted(tuple(r) for r in gold2) == expected
+    day1 = [r for r in gold2 if r.created_date == d1][0]
     assert day1.focal_conversation == 1
-    assert not [r for r in gold2.collect() if r.created_date == dt.date(2024, 3, 5)]
+    assert not [r for r in gold2 if r.created_date == dt.date(2024, 3, 5)]
 
 
 def test_continuous_silver_matches_scheduled_run(spark, lake, scratch_dir):
