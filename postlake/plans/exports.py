@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from postlake.functions.columns import EVENT_DATE_SQL, event_date, id_bucket, sql
-from postlake.operators.dedup import keep_first
 from postlake.session import configure, cut_lineage, fresh_dir
 from postlake.sources.lake import read_table
 from postlake.sources.schemas import SILVER_POSTS_TYPE
-from postlake.sources.sinks import export_csv, publish_json
+from postlake.sources.sinks import export_csv, publish_json, write_parquet
 
 logger = logging.getLogger(__name__)
 
@@ -116,22 +115,20 @@ def like_total_sql(posts: DataFrame, view: str = "silver_posts") -> DataFrame:
     )
 
 
-# Current-state order for merging: newest partition, then the highest
-# counters, then the smallest text and ids (nulls lowest / first).
-def _merge_order() -> list:
-    neg = [F.lit(0) - F.col(c) for c in ("like_count", "retweet_count", "reply_count", "quote_count")]
-    missing = [F.col(c).isNull() for c in ("like_count", "retweet_count", "reply_count", "quote_count")]
-    order = [F.lit(0) - F.unix_date("process_date")]
-    for m, n in zip(missing, neg):
-        order += [m, n]
-    return order + [F.col(c) for c in
-                    ("text", "query", "created_at", "author_id", "conversation_id", "in_reply_to_user_id")]
-
-
 MERGED_COLUMNS = (
     "author_id", "conversation_id", "created_at", "id", "in_reply_to_user_id",
     "like_count", "quote_count", "reply_count", "retweet_count", "text", "query", "first_seen", "last_seen",
 )
+_COUNTERS = ("like_count", "retweet_count", "reply_count", "quote_count")
+_TEXTS = ("text", "query", "created_at", "author_id", "conversation_id", "in_reply_to_user_id")
+# A row's rank among those of its id, then what the table keeps of it. Smallest first:
+# newest partition, highest counters (nulls last), smallest texts and ids (nulls first).
+_RANKED = (
+    "struct(-unix_date({seen}) as newest, "
+    + ", ".join(f"{c} is null as no_{c}, -{c} as most_{c}" for c in _COUNTERS)
+    + f", {', '.join(_TEXTS)}, struct({', '.join(_COUNTERS)}) as counters) as ranked"
+)
+_KEPT = [f"ranked.{'counters.' if c in _COUNTERS else ''}{c}" for c in MERGED_COLUMNS if c in _COUNTERS + _TEXTS]
 
 
 def merge_posts(current: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -141,51 +138,34 @@ def merge_posts(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     merge order, and first/last seen dates are combined. Applying a batch
     twice, or all batches at once, gives the same table.
     """
-    rows = batch.where(F.col("id").isNotNull()).select(
-        *[c for c in SILVER_POSTS_TYPE.fieldNames()],
-        F.col("process_date").alias("first_seen"),
-        F.col("process_date").alias("last_seen"),
+    rows = batch.where("id is not null").selectExpr(
+        "id", _RANKED.format(seen="process_date"), "process_date as first_seen", "process_date as last_seen"
     )
     if current is not None:
-        rows = rows.unionByName(
-            current.withColumn("process_date", F.col("last_seen")).select(*rows.columns)
-        )
-    seen = rows.groupBy("id").agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
-    best = keep_first(rows.drop("first_seen", "last_seen"), ["id"], _merge_order())
-    return best.join(seen, "id").select(*MERGED_COLUMNS)
+        rows = rows.union(current.selectExpr("id", _RANKED.format(seen="last_seen"), "first_seen", "last_seen"))
+    best = rows.groupBy("id").agg(F.expr("min(ranked) as ranked"), F.expr("min(first_seen) as first_seen"), F.expr("max(last_seen) as last_seen"))
+    return best.selectExpr("id", *_KEPT, "first_seen", "last_seen").select(*MERGED_COLUMNS)
 
 
-def merge_into(table: str, batch: DataFrame) -> None:
+def merge_into(table: str, batch: DataFrame, buckets: list[str] | None = None) -> None:
     """Upsert silver rows into the current-state table at ``table``.
 
-    Only the id buckets the batch touches are read, merged and rewritten
-    (dynamic partition overwrite); the merged buckets are staged in the shared
-    checkpoint folder first, because a table cannot be overwritten while it is
-    being read. Applying the same batch again changes nothing.
+    Only the id buckets the batch touches are read, merged and rewritten;
+    ``buckets`` names them where the caller knows them. New files replace those of
+    their buckets when all of them are written (dynamic partition overwrite), so
+    the old ones can be read until then. Applying the same batch again changes nothing.
     """
     spark = batch.sparkSession
-    rows = batch.where(F.col("id").isNotNull())
+    if buckets is None:
+        buckets = [r.bucket for r in batch.select(id_bucket("id").alias("bucket")).distinct().collect() if r.bucket]
     try:
-        stored = spark.read.parquet(table)
+        current = spark.read.parquet(table).where(F.col("bucket").isin(buckets))
     except AnalysisException as err:
         if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
-        stored = None
-    if stored is None:
-        # A new table: nothing to read back, so no staging is needed.
-        merge_posts(None, rows).withColumn("bucket", id_bucket("id")).write.partitionBy("bucket").parquet(table)
-        return
-    buckets = [r[0] for r in rows.select(id_bucket("id").alias("b")).distinct().collect()]
-    if not buckets:
-        return
-    current = stored.where(F.col("bucket").isin(buckets)).drop("bucket")
-    merged = cut_lineage(merge_posts(current, rows).withColumn("bucket", id_bucket("id")), "merge")
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table)
-    )
+        current = None
+    merged = merge_posts(current, batch).withColumn("bucket", id_bucket("id"))
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
@@ -193,10 +173,19 @@ def read_current(spark: SparkSession, table: str) -> DataFrame:
 
 
 def merge_partitions(posts: DataFrame, table: str, days: list[dt.date]) -> DataFrame:
-    """Apply silver partitions oldest first into the current-state table at ``table``."""
-    for day in sorted(days):
-        merge_into(table, posts.where(F.col("process_date") == F.lit(day)))
-    return read_current(posts.sparkSession, table)
+    """Apply silver partitions oldest first into the current-state table at ``table``.
+
+    Posts are first laid out by run date, so that each merge reads its own rows only.
+    """
+    spark = posts.sparkSession
+    by_day = fresh_dir(spark, "posts-by-run")
+    write_parquet(posts.where(F.col("process_date").isin(list(days))), by_day, partition_by=["process_date"])
+    stored = spark.read.schema(posts.schema).parquet(by_day)
+    # A few names per run date.
+    touched = stored.where("id is not null").groupBy("process_date").agg(F.collect_set(id_bucket("id")).alias("buckets"))
+    for process_date, buckets in sorted(touched.collect()):
+        merge_into(table, stored.where(F.col("process_date") == F.lit(process_date)), buckets)
+    return read_current(spark, table)
 
 
 def run_export_posts_csv(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
