@@ -81,6 +81,29 @@ def daily_engagement_pairs(posts: DataFrame, focal_id: str) -> DataFrame:
     )
 
 
+def engagement_pairs_per_term(posts: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Pairs-mode engagement of every tracked term's own posts with its own account."""
+    tracked = posts.join(watchlist.select("query", "focal_account_id"), "query")
+    focal = F.col("focal_account_id")
+    counts = (
+        tracked.where((F.col("author_id") == focal) & F.col("conversation_id").isNotNull())
+        .groupBy("query", "conversation_id")
+        .agg(F.count(F.lit(1)).alias("focal_rows"))
+    )
+    pairs = F.when(F.col("author_id") != focal, F.coalesce("focal_rows", F.lit(0))).otherwise(0)
+    replies = F.when(F.col("in_reply_to_user_id") == focal, F.greatest(pairs, F.lit(1))).otherwise(0)
+    rows = tracked.withColumn("created_date", event_date("created_at")).join(counts, ["query", "conversation_id"], "left")
+    return finish_gold(
+        rows.groupBy("query", "created_date").agg(
+            F.count_distinct("id").alias("n_posts"),
+            F.count_distinct("conversation_id").alias("n_conversation"),
+            F.sum(pairs).alias("focal_conversation"),
+            F.sum(replies).alias("reply_focal"),
+        ),
+        leading=("query",),
+    )
+
+
 def _focal_flagged(kept: DataFrame, focal_id: str, keys: tuple[str, ...] = ()) -> DataFrame:
     """Kept posts with ``in_focal`` set when their conversation has a focal post."""
     focal_conv = (

@@ -15,13 +15,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlake.functions.columns import EVENT_DATE_SQL, WEEKDAY_SQL, sql
+from postlake.operators.engagement import engagement_pairs_per_term
 from postlake.operators.runs import missing_intervals
 from postlake.plans.silver import read_silver, write_silver
 from postlake.session import configure, fresh_dir
 from postlake.sources import search
 from postlake.sources.lake import read_table
 from postlake.sources.recorded import recorded_pages
-from postlake.sources.sinks import write_parquet
+from postlake.sources.sinks import publish_json, write_parquet
 
 BRONZE_PARTITIONS = ["query", "extract_date"]
 
@@ -123,28 +125,40 @@ def run_catch_up_load(spark: SparkSession, root: str, bronze: str | None = None,
     return load.posts
 
 
+def attempted_intervals(watchlist: DataFrame, load_runs: DataFrame) -> DataFrame:
+    """Every interval of a tracked term that a load has tried."""
+    return load_runs.join(watchlist, "query", "left_semi").select(
+        "query", F.to_date("interval_start").alias("interval_date"), "interval_start", "interval_end"
+    )
+
+
+def run_search_to_gold(spark: SparkSession, root: str, bronze: str | None = None, lake: str | None = None,
+                       failed: str | None = None, dest: str | None = None) -> DataFrame:
+    """From recorded answers to published gold: fetch, land, flatten, count and publish every attempted interval.
+
+    Gold is each term's daily engagement with its own account, as JSON Lines in
+    ``dest``. It is computed from the silver just written. Intervals without a whole
+    answer are listed in the table ``failed``. Running again changes nothing.
+    """
+    configure(spark)
+    base = fresh_dir(spark, "search-to-gold")
+    watchlist = read_table(spark, root, "watchlist")
+    asked = attempted_intervals(watchlist, read_table(spark, root, "load_runs")).distinct()
+    raw = recorded_pages(read_table(spark, root, "search_responses"), asked)
+    load = load_intervals(asked, raw, bronze or f"{base}/bronze", lake or f"{base}/lake")
+    write_parquet(load.failed, failed or f"{base}/failed")
+    return publish_json(engagement_pairs_per_term(load.posts, watchlist), dest or f"{base}/gold")
+
+
 def run_search_extract(spark: SparkSession, root: str, bronze: str | None = None) -> DataFrame:
     """Extract every attempted interval of the tracked terms from recorded answers and land it."""
     configure(spark)
-    tracked = read_table(spark, root, "watchlist").select("query")
-    intervals = (
-        read_table(spark, root, "load_runs")
-        .join(tracked, "query", "left_semi")
-        .select("query", F.to_date("interval_start").alias("interval_date"), "interval_start", "interval_end")
-    )
+    intervals = attempted_intervals(read_table(spark, root, "watchlist"), read_table(spark, root, "load_runs"))
     raw = recorded_pages(read_table(spark, root, "search_responses"), intervals)
     return land_extract(raw, bronze or fresh_dir(spark, "extract"))
 
 
-CATCH_UP_LOAD_SQL = """
-with recursive
-span as (select cast(min(interval_start at time zone 'UTC') as date) as s,
-                cast(max(interval_start at time zone 'UTC') as date) as e from load_runs),
-labels as (select query, cast(unnest(generate_series(cast(s as timestamp), cast(e as timestamp), interval 1 day))
-                              as date) as d from watchlist, span),
-wanted as (select query, d, cast(d as timestamp) + interval 9 hour as t from labels
-           where not exists (select 1 from load_runs r where r.query = labels.query and r.state = 'success'
-                             and r.interval_start at time zone 'UTC' = cast(d as timestamp) + interval 9 hour)),
+_ANSWERED_POSTS_SQL = """
 newest as (select w.query, w.d, r.page_token, r.body, row_number() over (
              partition by w.query, w.d, r.page_token order by r.requested_at desc, r.request_id desc) as rn
            from search_responses r join wanted w on r.query = w.query and r.start_time at time zone 'UTC' = w.t
@@ -171,3 +185,31 @@ select p ->> '$.author_id' as author_id, p ->> '$.conversation_id' as conversati
        p ->> '$.text' as text, query, d as process_date
 from posts_found
 """
+
+CATCH_UP_LOAD_SQL = """
+with recursive
+span as (select cast(min(interval_start at time zone 'UTC') as date) as s,
+                cast(max(interval_start at time zone 'UTC') as date) as e from load_runs),
+labels as (select query, cast(unnest(generate_series(cast(s as timestamp), cast(e as timestamp), interval 1 day))
+                              as date) as d from watchlist, span),
+wanted as (select query, d, cast(d as timestamp) + interval 9 hour as t from labels
+           where not exists (select 1 from load_runs r where r.query = labels.query and r.state = 'success'
+                             and r.interval_start at time zone 'UTC' = cast(d as timestamp) + interval 9 hour)),
+""" + _ANSWERED_POSTS_SQL
+
+SEARCH_TO_GOLD_SQL = f"""
+with p as (
+  with recursive
+  wanted as (select distinct query, cast(interval_start at time zone 'UTC' as date) as d, interval_start at time zone 'UTC' as t
+             from load_runs where query in (select query from watchlist)),
+  {_ANSWERED_POSTS_SQL}),
+q as (select p.*, w.focal_account_id as f, {sql(EVENT_DATE_SQL, 'created_at')} as created_date from p join watchlist w using (query)),
+c as (select query, conversation_id, count(*) as n from q where author_id = f and conversation_id is not null group by 1, 2),
+m as (select q.*, case when author_id <> f then coalesce(c.n, 0) else 0 end as pairs
+      from q left join c on q.query = c.query and q.conversation_id = c.conversation_id)
+select query, created_date, count(distinct id)::bigint as n_posts, count(distinct conversation_id)::bigint as n_conversation,
+       sum(pairs)::bigint as focal_conversation,
+       sum(case when in_reply_to_user_id = f then greatest(pairs, 1) else 0 end)::bigint as reply_focal,
+       {sql(WEEKDAY_SQL, 'created_date')} as weekday
+from m group by 1, 2
+"""

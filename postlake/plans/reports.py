@@ -18,7 +18,7 @@ from postlake.functions.columns import (
     sql,
     word_match_sql,
 )
-from postlake.operators import activity, graph, learning, profiles, replies, selection, sketches, terms, trends
+from postlake.operators import activity, graph, learning, profiles, replies, selection, sketches, terms, threads, trends
 from postlake.plans.gold import KEPT_POSTS_SQL
 from postlake.plans.params import (
     FOCAL_ID_SQL,
@@ -475,3 +475,25 @@ select m.created_date, term as query, count(*)::bigint as n_posts, count(*) / an
        count(*) filter (not exists (select 1 from posts p where p.id = m.id and p.query = m.term))::bigint as n_missed
 from m join d on m.created_date is not distinct from d.created_date group by 1, 2
 """
+
+
+def run_reply_tree(spark, root):
+    return threads.reply_tree(_posts(spark, root))
+
+
+REPLY_TREE_SQL = f"""
+with recursive
+k as (select *, {sql(POST_TIME_SQL, 'created_at')} as t from ({KEPT_POSTS_SQL.format(keys='id', src='posts')})
+      where id is not null and conversation_id is not null and {sql(POST_TIME_SQL, 'created_at')} is not null),
+e as materialized (
+  select c.conversation_id, c.id, arg_max(p.id, (p.t, p.id)) as parent_id
+  from k c left join k p on p.conversation_id = c.conversation_id and p.author_id = c.in_reply_to_user_id
+    and p.t < c.t and c.id <> c.conversation_id
+  group by 1, 2),
+up as (select id, id as a, 0 as n from e
+       union all select up.id, e.parent_id, n + 1 from up join e on e.id = up.a where e.parent_id is not null),
+r as (select id, arg_max(a, n) as root_id, max(n) as depth from up group by 1),
+b as (select a as id, count(*) - 1 as n_below from up group by 1)
+select conversation_id, e.id, parent_id, root_id, depth::int as depth, n_below::bigint as n_below
+from e join r on e.id = r.id join b on e.id = b.id
+"""

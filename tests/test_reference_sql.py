@@ -32,6 +32,7 @@ CASES = {
     "export_clustered": (exports.run_export_clustered, exports.EXPORT_CLUSTERED_SQL),
     "like_total_sql": (exports.run_like_total_sql, exports.LIKE_TOTAL_SQL_SQL),
     "merge_current_posts": (exports.run_merge_current_posts, exports.MERGE_CURRENT_POSTS_SQL),
+    "search_to_gold": (extract.run_search_to_gold, extract.SEARCH_TO_GOLD_SQL),
     "catch_up_load": (extract.run_catch_up_load, extract.CATCH_UP_LOAD_SQL),
     "incremental_silver": (streams.run_incremental_silver, streams.INCREMENTAL_SILVER_SQL),
     "stream_interval_counts": (streams.run_stream_interval_counts, streams.STREAM_INTERVAL_COUNTS_SQL),
@@ -49,7 +50,7 @@ for _name in (
     "account_posts", "posts_in_time_range", "keyword_posts", "rank_posts_by_likes", "first_posts",
     "assign_interval", "authors_of_posts", "focal_response_times", "unanswered_replies",
     "author_retention", "rising_words_daily", "term_overlap", "conversation_depth_report", "posts_with_profiles",
-    "share_of_voice", "watchlist_mentions",
+    "share_of_voice", "watchlist_mentions", "reply_tree",
 ):
     CASES[_name] = (getattr(reports, f"run_{_name}"), getattr(reports, f"{_name.upper()}_SQL"))
 for _name in (
