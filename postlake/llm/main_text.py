@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -35,13 +36,22 @@ INLINE = frozenset(
     " strong sub sup time tt u var wbr".split()
 )
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements whose content isn't text of the page.
+# Elements whose content isn't text of the page, if they are closed.
 SKIPPED = frozenset("script style noscript template title textarea iframe svg math select button object".split())
+# Their content is never markup, so without an end they reach to the end of the page.
+RAW = frozenset("script style title textarea".split())
+# These can be closed by their own tag.
+FOREIGN = frozenset("svg math".split())
 # An element that ends when one of its own kind starts beside it.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 
+# Comments, tags and declarations. A quote opens a value only after an equals sign, and
+# a tag without an end is text, so every character is looked at a few times at most.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][\w:-]*)([^>]*)>|<[!?][^>]*>",
+    r"<!--.*?(?:-->|\Z)"
+    r"|<(/?)([a-zA-Z][\w:-]*+)((?:[^<>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?+)*+)>"
+    r"|<(/?)([a-zA-Z][\w:-]*+)([^<>]*+)>"
+    r"|<[!?][^<>]*+>",
     re.DOTALL,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -62,6 +72,9 @@ def _own_features(tag: str, attributes: str) -> frozenset[str]:
 def blocks(page: str) -> Iterator[tuple[str, frozenset[str], float]]:
     """Text, features of all ancestors, and share of link text of each leaf block."""
     stack: list[tuple[str, frozenset[str]]] = [("", frozenset())]
+    # How many elements of each kind are open, and skipped ones that have no end ahead.
+    inside: Counter[str] = Counter()
+    endless: set[str] = set()
     pieces: list[str] = []
     links = in_link = at = 0
 
@@ -70,6 +83,10 @@ def blocks(page: str) -> Iterator[tuple[str, frozenset[str], float]]:
         if text:
             yield text, stack[-1][1], links / max(1, sum(map(len, pieces)))
 
+    def leave(depth: int) -> None:
+        inside.subtract(tag for tag, _ in stack[depth:])
+        del stack[depth:]
+
     while at < len(page):
         found = _MARKUP.search(page, at)
         piece = page[at : found.start() if found else len(page)]
@@ -83,9 +100,15 @@ def blocks(page: str) -> Iterator[tuple[str, frozenset[str], float]]:
             continue
         tag = tag.lower()
         if tag in SKIPPED:
-            if not closing:
-                end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
-                at = end.end() if end else len(page)
+            if closing or tag in endless or (tag in FOREIGN and attributes.endswith("/")):
+                continue
+            end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
+            if end:
+                at = end.end()
+            elif tag in RAW:
+                break
+            else:
+                endless.add(tag)
             continue
         if tag in INLINE:
             if tag == "a":
@@ -96,13 +119,13 @@ def blocks(page: str) -> Iterator[tuple[str, frozenset[str], float]]:
         yield from block()
         pieces, links = [], 0
         if closing:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-            if depth:
-                del stack[depth:]
+            if inside[tag]:
+                leave(next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag))
         elif tag not in EMPTY:
             if stack[-1][0] == "p" or (tag in SELF_CLOSING and stack[-1][0] == tag):
-                stack.pop()
+                leave(len(stack) - 1)
             stack.append((tag, stack[-1][1] | _own_features(tag, attributes)))
+            inside[tag] += 1
     yield from block()
 
 
@@ -212,7 +235,7 @@ def main_text(page: str | Column, model: ChainModel | None = None) -> Column:
 
 
 def run_main_texts(spark: SparkSession, root: str) -> DataFrame:
-    """Main text of every page."""
+    """Main text of every page, one row each; an empty table gives none, and repeated pages the same text."""
     pages = read_corpus(spark, root, "pages")
     return pages.select("page_id", "url", main_text("html").alias("text")).withColumn(
         "n_chars", F.length("text").cast("long")

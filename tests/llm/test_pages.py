@@ -1,6 +1,7 @@
 """Main texts, URL rules and languages of pages."""
 
 import random
+import time
 from collections import Counter
 
 import duckdb
@@ -54,6 +55,26 @@ def test_main_text_of_a_page_with_everything_around_it(spark):
     assert got[2] == got[3] == ""
 
 
+def article(*paragraphs):
+    """A made-up page around paragraphs."""
+    return f"<html><body><nav><ul><li><a href='/'>Home</a></li></ul></nav><article><h1>Title</h1>{''.join(paragraphs)}</article></body></html>"
+
+
+@pytest.mark.parametrize("before", ['<p title="5" tall">', "<p class=x' y>", "<p><svg/>", "<p><button>", "<p><math />", "<p><select>", "<p a=\"b>c\">"])
+def test_broken_markup_hides_no_text(before):
+    texts = [f"Paragraph {i} tells something about the river and the town." for i in range(8)]
+    page = article(*(f"{before}{t}</p>" for t in texts))
+    assert main_text.extract(page, main_text.default_model()) == "\n\n".join(["Title", *texts])
+
+
+@pytest.mark.parametrize("part", ["<a", "<a ", "<a b=", "<a b='", "<button>", "<div>", "<!-- ", "</p", "<p title=\"", "<svg", "<![", "<a = "])
+def test_hostile_pages_take_linear_time(part):
+    start = time.process_time()
+    list(main_text.blocks(part * (1_000_000 // len(part))))
+    list(main_text.blocks("<div>" * 50_000 + "</x>" * 50_000 + "</div>" * 50_000))
+    assert time.process_time() - start < 10
+
+
 @pytest.mark.parametrize("root", ("sf0.01", "odd"))
 def test_url_verdicts_match_sql(spark, root):
     con = duckdb.connect()
