@@ -53,5 +53,5 @@ def product(left: Rows, right: Rows) -> Rows:
         keys, values = keys[order], values[order]
     first = np.flatnonzero(np.concatenate((np.ones(min(1, len(keys)), bool), keys[1:] != keys[:-1])))
     rows, columns = np.divmod(keys[first], max(1, right.width))
-    starts = np.searchsorted(rows, np.arange(len(left.starts)))
+    starts = np.concatenate(([0], np.cumsum(np.bincount(rows, minlength=len(left.starts) - 1))))
     return Rows(starts, columns, np.add.reduceat(values, first) if len(first) else values, right.width)

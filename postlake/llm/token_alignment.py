@@ -46,6 +46,7 @@ _TYPES = {
     "links": "array<struct<a:int,b:int,bytes:int>>",
     "pairs": "array<struct<a:int,b:int,n:int>>",
     "groups": "array<struct<a:array<int>,b:array<int>>>",
+    "group_text": "string",
 }
 
 
@@ -94,13 +95,50 @@ class Pieces:
         ]
 
 
+class Encoder:
+    """Both vocabularies."""
+
+    def __init__(self, byte_path: str, piece_path: str) -> None:
+        self.sides = ByteLevel(byte_path), Pieces(piece_path)
+        self.sizes = [np.array([len(e) for e in side.entries]) for side in self.sides]
+        self.marks = GroupMarks(max(map(len, self.sizes)))
+
+    def encode(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of both sides; none for an empty text or one that can't be written without change."""
+        none = np.empty(0, np.int64)
+        if not data:
+            return none, none
+        ids = [side.encode(data.decode()) for side in self.sides]
+        if any(b"".join(map(side.entries.__getitem__, x)) != b" " + data for side, x in zip(self.sides, ids)):
+            return none, none
+        return np.array(ids[0], np.int64), np.array(ids[1], np.int64)
+
+
+class GroupMarks:
+    """Texts of groups, such as ``5,7|12;8|3,4``: ids of a, then of b."""
+
+    def __init__(self, ids: int) -> None:
+        self.ids = ids
+        self.table = [f"{mark}{i}" for mark in (",", ";", "|") for i in range(ids)]
+
+    def write(self, a_ids: np.ndarray, a_starts: np.ndarray, b_ids: np.ndarray, b_starts: np.ndarray) -> list[str]:
+        """The ids of both sides in the order of groups, with the mark before each."""
+        a, b = a_ids.copy(), b_ids.copy()
+        a[a_starts[:-1]] += self.ids
+        b[b_starts[:-1]] += 2 * self.ids
+        codes = np.empty(len(a) + len(b), np.int64)
+        codes[np.arange(len(a)) + np.repeat(b_starts[:-1], np.diff(a_starts))] = a
+        codes[np.arange(len(b)) + np.repeat(a_starts[1:], np.diff(b_starts))] = b
+        return list(map(self.table.__getitem__, codes.tolist()))
+
+
 @lru_cache(maxsize=1)
-def _encoders(byte_path: str, piece_path: str) -> tuple[ByteLevel, Pieces]:
-    return ByteLevel(byte_path), Pieces(piece_path)
+def _encoder(byte_path: str, piece_path: str) -> Encoder:
+    return Encoder(byte_path, piece_path)
 
 
-def _flat(lists: list[list]) -> np.ndarray:
-    return np.concatenate([np.array(x, np.int64) for x in lists]) if lists else np.empty(0, np.int64)
+def _flat(parts: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate(parts) if parts else np.empty(0, np.int64)
 
 
 def linked(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[Rows, np.ndarray, np.ndarray]:
@@ -108,8 +146,11 @@ def linked(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[Rows, np.ndarray, np
 
     Returns the product of their byte matrices and the group of each token.
     """
-    common = np.intersect1d(a_ends, b_ends, assume_unique=True)
-    a_group, b_group = np.searchsorted(common, a_ends), np.searchsorted(common, b_ends)
+    ended = np.zeros((2, int(a_ends[-1]) + 1 if len(a_ends) else 1), bool)
+    ended[0, a_ends] = ended[1, b_ends] = True
+    both = ended.all(axis=0)
+    common = np.flatnonzero(both)
+    a_group, b_group = (np.cumsum(both[ends]) - both[ends] for ends in (a_ends, b_ends))
     # No link crosses a common end, so the matrices can be cut there.
     wanted = np.searchsorted(common, np.arange(BLOCK_BYTES, common[-1] if len(common) else 0, BLOCK_BYTES))
     cuts = np.unique(np.concatenate(([0], common[wanted], common[-1:])))
@@ -138,21 +179,12 @@ def _struct(**columns: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(arrays, names=list(columns))
 
 
-def _align_run(run: list[bytes], encoders: tuple[ByteLevel, Pieces], outputs: tuple[str, ...]) -> pa.StructArray:
+def _align_run(run: list[bytes], encoder: Encoder, outputs: tuple[str, ...]) -> pa.StructArray:
     """Tokens, links and groups of some texts as one row each."""
-    tokens: tuple[list, list] = ([], [])
-    for data in run:
-        text = data.decode()
-        ids = [e.encode(text) if text else [] for e in encoders]
-        if any(b"".join(map(e.entries.__getitem__, x)) != b" " + data for e, x in zip(encoders, ids)):
-            ids = [[], []]
-        for side, x in zip(tokens, ids):
-            side.append(x)
-    bounds = [np.cumsum([0, *map(len, side)]) for side in tokens]
-    a_ids, b_ids = map(_flat, tokens)
-    a_ends, b_ends = (
-        np.cumsum(np.array([len(e) for e in encoder.entries])[ids]) for encoder, ids in zip(encoders, (a_ids, b_ids))
-    )
+    tokens = [encoder.encode(data) for data in run]
+    bounds = [np.cumsum([0, *(len(t[side]) for t in tokens)]) for side in (0, 1)]
+    a_ids, b_ids = (_flat([t[side] for t in tokens]) for side in (0, 1))
+    a_ends, b_ends = (np.cumsum(sizes[ids]) for sizes, ids in zip(encoder.sizes, (a_ids, b_ids)))
     links, a_group, b_group = linked(a_ends, b_ends)
     n_groups = int(a_group[-1]) + 1 if len(a_group) else 0
     group_bounds = np.searchsorted(a_group, np.arange(n_groups + 1))
@@ -179,13 +211,18 @@ def _align_run(run: list[bytes], encoders: tuple[ByteLevel, Pieces], outputs: tu
         mask = (1 << _ID_BITS) - 1
         pairs = _struct(a=(keys >> _ID_BITS) & mask, b=keys & mask, n=n)
         found["pairs"] = _lists(np.searchsorted(keys >> 2 * _ID_BITS, np.arange(len(run) + 1)), pairs)
-    if "groups" in outputs:
+    if {"groups", "group_text"} & set(outputs):
         a_groups, b_groups = memberships(a_group, n_groups), memberships(b_group, n_groups)
         # Tokens of one group have equal rows in this product, so its first token stands for all.
         shared = product(a_groups.taken(group_bounds[:-1]), b_groups.transposed())
-        a = _lists(group_bounds, pa.array(a_ids, pa.int32()))
-        b = _lists(shared.starts, pa.array(b_ids[shared.columns], pa.int32()))
-        found["groups"] = _lists(text_groups, _struct(a=a, b=b))
+        partners = b_ids[shared.columns]
+        if "groups" in outputs:
+            a, b = (_lists(starts, pa.array(ids, pa.int32())) for starts, ids in ((group_bounds, a_ids), (shared.starts, partners)))
+            found["groups"] = _lists(text_groups, _struct(a=a, b=b))
+        if "group_text" in outputs:
+            marked = encoder.marks.write(a_ids, group_bounds, partners, shared.starts)
+            ends = bounds[0] + bounds[1]
+            found["group_text"] = pa.array(["".join(marked[i:j])[1:] for i, j in zip(ends[:-1], ends[1:])], pa.string())
     return _struct(**found)
 
 
@@ -200,7 +237,8 @@ def aligned(text: Column | str, byte_vocabulary: str, piece_vocabulary: str, *ou
     * ``a_ids``, ``b_ids``: ids in order,
     * ``links``: positions of tokens that overlap, with the bytes they share,
     * ``pairs``: linked ids with their number of links,
-    * ``groups``: ids of both sides between common token ends.
+    * ``groups``: ids of both sides between common token ends,
+    * ``group_text``: the same as text, such as ``5,7|12;8|3,4``.
 
     Null and empty texts have no tokens, nor have texts that one of the
     vocabularies can't write without change.
@@ -209,9 +247,9 @@ def aligned(text: Column | str, byte_vocabulary: str, piece_vocabulary: str, *ou
 
     @F.arrow_udf("struct<" + ",".join(f"{name}:{kind}" for name, kind in types.items()) + ">")
     def align(texts: pa.Array) -> pa.Array:
-        encoders = _encoders(byte_vocabulary, piece_vocabulary)
-        runs = [_align_run(run, encoders, outputs) for _, run in slices(texts.to_pylist())]
-        return pa.concat_arrays(runs) if runs else _align_run([], encoders, outputs)
+        encoder = _encoder(byte_vocabulary, piece_vocabulary)
+        runs = [_align_run(run, encoder, outputs) for _, run in slices(texts.to_pylist())]
+        return pa.concat_arrays(runs) if runs else _align_run([], encoder, outputs)
 
     return align(F.col(text) if isinstance(text, str) else text)
 
@@ -261,12 +299,8 @@ def run_aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
     """How the tokens of two public vocabularies match in every document, as counts and a checksum of the groups."""
     folder = os.environ["TOKENIZER_DIR"]
     paths = (os.path.join(folder, name) for name in (BYTE_VOCABULARY, PIECE_VOCABULARY))
-    docs = read_corpus(spark, root, "documents").select("doc_id", aligned("text", *paths, "pairs", "groups").alias("tokens"))
-    joined = F.transform(
-        "tokens.groups",
-        lambda g: F.concat_ws("|", F.array_join(g.a.cast("array<string>"), ","), F.array_join(g.b.cast("array<string>"), ",")),
-    )
+    docs = read_corpus(spark, root, "documents").select("doc_id", aligned("text", *paths, "pairs", "group_text").alias("tokens"))
     counts = ("n_a", "n_b", "n_groups", "n_links")
-    digest = F.when(F.col("tokens.n_a") > 0, F.sha2(F.array_join(joined, ";"), 256)).otherwise("")
+    digest = F.when(F.col("tokens.n_a") > 0, F.sha2("tokens.group_text", 256)).otherwise("")
     rows = docs.select("doc_id", *(F.col(f"tokens.{c}").cast("long").alias(c) for c in counts), digest.alias("groups_sha256"), "tokens.pairs")
     return add_link_strength(rows).select("doc_id", *counts, "n_best", "count_sum", "groups_sha256")
