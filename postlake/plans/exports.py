@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from postlake.functions.columns import EVENT_DATE_SQL, event_date, id_bucket, sql
+from postlake.functions.columns import EVENT_DATE_SQL, event_date, id_bucket, post_time, sql
 from postlake.session import configure, cut_lineage, fresh_dir
 from postlake.sources.lake import read_table
 from postlake.sources.schemas import SILVER_POSTS_TYPE
@@ -26,6 +28,20 @@ logger = logging.getLogger(__name__)
 
 # Default number of files of a spread export.
 SPREAD_FILES = 4
+# Rows of a file that is ordered by two columns, and ranges of each column.
+CURVE_FILE_ROWS = 1_000_000
+_CURVE_RANGES = 1024
+# Place of a cell on the Hilbert curve: which quarter it is in, then the same within that quarter, turned.
+_HILBERT = """
+aggregate(
+  transform(sequence(10, 0), i -> shiftleft(1, i)),
+  named_struct('x', int(author_range), 'y', int(time_range), 'place', 0L),
+  (c, half) -> named_struct(
+    'x', if((c.y & half) > 0, c.x, if((c.x & half) > 0, 2047 - c.y, c.y)),
+    'y', if((c.y & half) > 0, c.y, if((c.x & half) > 0, 2047 - c.x, c.x)),
+    'place', c.place + bigint(half) * half * (if((c.x & half) > 0, 3, 0) ^ if((c.y & half) > 0, 1, 0))),
+  c -> c.place)
+"""
 
 
 def export_by_event_date(posts: DataFrame, dest: str) -> DataFrame:
@@ -88,6 +104,40 @@ def export_clustered(posts: DataFrame, dest: str) -> DataFrame:
     return spark.read.schema(posts.schema).option("recursiveFileLookup", "true").json(dest)
 
 
+def curve_position(posts: DataFrame) -> DataFrame:
+    """``posts`` with ``place``: where a row lies on a curve through authors and times at once.
+
+    Authors (in the order of their ids as text) and times are each cut into up to
+    1,024 ranges with about as many rows. A Hilbert curve through the grid of ranges
+    never jumps, so any stretch of it covers little of both. Rows without an author or a
+    valid time have a range of their own.
+    """
+    # The first seven bytes of an id as a number.
+    first = F.rpad(F.substring(F.col("author_id").cast("binary"), 1, 7), 7, F.lit(b"\0"))
+    numbers = {"author": F.conv(F.hex(first), 16, 10).cast("double"), "time": F.unix_seconds(post_time("created_at")).cast("double")}
+    shares = [i / _CURVE_RANGES for i in range(1, _CURVE_RANGES)]
+    cuts = posts.agg(*(F.percentile_approx(n, shares, 10 * _CURVE_RANGES).alias(c) for c, n in numbers.items())).first()
+    rows = posts.select(F.struct("*").alias("row"), *(n.alias(c) for c, n in numbers.items()))
+    for c in numbers:
+        splits = [float("-inf"), *sorted(set(cuts[c] or [])), float("inf")]
+        rows = Bucketizer(splits=splits, inputCol=c, outputCol=f"{c}_range", handleInvalid="keep").transform(rows)
+    return rows.select("row.*", F.expr(_HILBERT).alias("place"))
+
+
+def export_curve(posts: DataFrame, dest: str, rows_per_file: int = CURVE_FILE_ROWS) -> DataFrame:
+    """Parquet files that a filter on the author and a filter on the time can both skip.
+
+    Files follow a curve through both columns and hold at most ``rows_per_file``
+    rows, so each covers a small part of both. An author with very many posts goes on
+    over several files.
+    """
+    n = max(1, math.ceil(posts.count() / rows_per_file))
+    order = ["place", "author_id", "created_at", "id"]
+    placed = curve_position(posts).repartitionByRange(n, *order).sortWithinPartitions(*order)
+    placed.drop("place").write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(dest)
+    return posts.sparkSession.read.schema(posts.schema).parquet(dest)
+
+
 def partition_profile(df: DataFrame) -> DataFrame:
     """Rows per Spark partition, counted on the executors (empty partitions are absent)."""
     return df.groupBy(F.spark_partition_id().alias("partition_id")).agg(F.count(F.lit(1)).alias("n_rows"))
@@ -208,6 +258,11 @@ def run_export_clustered(spark: SparkSession, root: str, dest: str | None = None
     return export_clustered(read_table(spark, root, "posts"), dest or fresh_dir(spark, "posts-clustered"))
 
 
+def run_export_curve(spark: SparkSession, root: str, rows_per_file: int = CURVE_FILE_ROWS, dest: str | None = None):
+    """Silver posts in files that filters on the author or on the time skip."""
+    return export_curve(read_table(spark, root, "posts"), dest or fresh_dir(spark, "posts-curve"), rows_per_file=rows_per_file)
+
+
 def run_partition_profile(spark: SparkSession, root: str) -> DataFrame:
     return partition_profile(read_table(spark, root, "posts"))
 
@@ -227,6 +282,7 @@ def run_merge_current_posts(spark: SparkSession, root: str, table: str | None =
 EXPORT_POSTS_CSV_SQL = "select * from posts"
 EXPORT_SPREAD_SQL = "select * from posts"
 EXPORT_COMPACT_SQL = "select * from posts"
+EXPORT_CURVE_SQL = "select * from posts"
 EXPORT_CLUSTERED_SQL = "select * from posts"
 EXPORT_BY_EVENT_DATE_SQL = f"select *, {sql(EVENT_DATE_SQL, 'created_at')} as created_date from posts"
 

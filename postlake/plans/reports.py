@@ -18,7 +18,7 @@ from postlake.functions.columns import (
     sql,
     word_match_sql,
 )
-from postlake.operators import activity, graph, learning, profiles, replies, selection, sketches, terms, threads, trends
+from postlake.operators import activity, graph, learning, profiles, replies, selection, shifts, sketches, terms, threads, trends
 from postlake.plans.gold import KEPT_POSTS_SQL
 from postlake.plans.params import (
     FOCAL_ID_SQL,
@@ -497,3 +497,7 @@ b as (select a as id, count(*) - 1 as n_below from up group by 1)
 select conversation_id, e.id, parent_id, root_id, depth::int as depth, n_below::bigint as n_below
 from e join r on e.id = r.id join b on e.id = b.id
 """
+
+
+def run_volume_shifts(spark, root):
+    return shifts.volume_shifts(_posts(spark, root))

@@ -6,6 +6,7 @@ import pytest
 
 from conftest import data_dir
 from postlake.plans import audits, exports, extract, gold, landing, reports, silver
+from postlake.streaming import deadlines
 from postlake.streaming import jobs as streams
 from reference import assert_same, duck
 
@@ -30,6 +31,8 @@ CASES = {
     "export_spread": (exports.run_export_spread, exports.EXPORT_SPREAD_SQL),
     "export_compact": (exports.run_export_compact, exports.EXPORT_COMPACT_SQL),
     "export_clustered": (exports.run_export_clustered, exports.EXPORT_CLUSTERED_SQL),
+    "export_curve": (exports.run_export_curve, exports.EXPORT_CURVE_SQL),
+    "stream_overdue_intervals": (deadlines.run_stream_overdue_intervals, deadlines.STREAM_OVERDUE_INTERVALS_SQL),
     "like_total_sql": (exports.run_like_total_sql, exports.LIKE_TOTAL_SQL_SQL),
     "merge_current_posts": (exports.run_merge_current_posts, exports.MERGE_CURRENT_POSTS_SQL),
     "search_to_gold": (extract.run_search_to_gold, extract.SEARCH_TO_GOLD_SQL),

@@ -3,6 +3,7 @@ import glob
 import os
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -179,3 +180,20 @@ def test_merge_rewrites_only_touched_buckets(spark, scratch_dir):
     assert got["2222000000000000001"] == (9, dt.date(2024, 3, 1), dt.date(2024, 3, 2))
     exports.merge_into(table, newer)
     assert exports.read_current(spark, table).count() == 2
+
+
+def test_files_of_a_curve_are_skipped_by_author_and_by_date(spark, scratch_dir):
+    posts = read_table(spark, os.path.join(data_dir(), "sf0.01"), "posts")
+    back = exports.export_curve(posts, f"{scratch_dir}/curve", rows_per_file=200)
+    assert multiset(back) == multiset(posts)
+    files = [pq.read_table(f, columns=["author_id", "created_at"]) for f in glob.glob(f"{scratch_dir}/curve/*.parquet")]
+    assert len(files) > 30 and all(f.num_rows <= 200 for f in files)
+
+    def read(column, low, high):
+        """Files whose least and greatest value let a filter find something."""
+        bounds = [(min(v), max(v)) for f in files if (v := [x for x in f[column].to_pylist() if x is not None])]
+        return sum(a <= high and b >= low for a, b in bounds)
+
+    [author] = posts.where("author_id is not null").groupBy("author_id").count().orderBy("count", "author_id").limit(1).collect()
+    assert read("author_id", author.author_id, author.author_id) < 0.4 * len(files)
+    assert read("created_at", "2025-03-12T", "2025-03-12U") < 0.4 * len(files)

@@ -241,3 +241,31 @@ def test_continuous_silver_matches_scheduled_run(spark, lake, scratch_dir):
         query.stop()
     out = silver.read_silver(spark, f"{scratch_dir}/lake-c")
     assert_same(out, connection(root), silver.BACKFILL_SILVER_SQL)
+
+
+def test_overdue_intervals_are_reported_once(spark, scratch_dir):
+    import datetime as dt
+
+    from builders import page_row, pages_frame
+    from postlake.streaming import deadlines
+
+    root, day = f"{scratch_dir}/lake", dt.date(2024, 3, 4)
+    spark.createDataFrame([("acme",), ("quiet",)], "query string").write.parquet(f"{root}/watchlist")
+
+    def run(*pages):
+        # Made-up pages: (run, days after the first interval, page, hours after the interval's end, next cursor).
+        rows = [
+            page_row(run_id, "acme", day + dt.timedelta(days=d), no, dt.datetime(2024, 3, 5 + d, 9) + dt.timedelta(hours=h), next_token=token)
+            for run_id, d, no, h, token in pages
+        ]
+        pages_frame(spark, rows).write.mode("append").parquet(f"{root}/search_pages")
+        alarms = deadlines.overdue_intervals(spark, root, f"{scratch_dir}/state")
+        return sorted((r.query, (r.extract_date - day).days, r.n_pages) for r in alarms.collect())
+
+    # A whole copy, and one that lacks its last page when the next day's pages land.
+    assert run((1, 0, 1, 1, "a"), (1, 0, 2, 1, None), (2, 1, 1, 1, "a")) == [("quiet", 0, 0)]
+    # The rest lands an hour late: the alarm stays, and comes once.
+    assert run((2, 1, 2, 25, None), (3, 2, 1, 2, None)) == [("acme", 1, 1), ("quiet", 0, 0), ("quiet", 1, 0)]
+    assert run((4, 2, 1, 3, None)) == [("acme", 1, 1), ("quiet", 0, 0), ("quiet", 1, 0)]
+    # An older interval lands long after its deadline.
+    assert run((5, -1, 1, 90, None))[:2] == [("acme", -1, 0), ("acme", 1, 1)]
