@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlake.plans import audits, exports, extract, gold, landing, reports, silver
+from postlake.plans import audits, erasure, exports, extract, gold, landing, reports, silver
 from postlake.streaming import deadlines
 from postlake.streaming import jobs as streams
 
@@ -23,7 +23,7 @@ from postlake.streaming import jobs as streams
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every ``run_*`` job of the library, by name."""
     found: dict[str, Callable[..., DataFrame]] = {}
-    for module in (gold, reports, audits, silver, exports, landing, extract, streams, deadlines):
+    for module in (gold, reports, audits, silver, exports, landing, extract, streams, deadlines, erasure):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("run_") and fn.__module__ == module.__name__:
                 found[name[len("run_"):]] = fn

@@ -40,6 +40,12 @@ def run_schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
     return pl.schema_drift_report(read_table(spark, root, "page_payloads"))
 
 
+def run_landed_extra_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Fields of landed posts and users that have no column yet, with their types and values."""
+    configure(spark)
+    return pl.extra_fields(read_table(spark, root, "page_payloads"))
+
+
 def landed_posts(pages: DataFrame) -> DataFrame:
     """One row per post of open pages; counters without a column go to ``extra_metrics``."""
     metrics = F.col("post.public_metrics")

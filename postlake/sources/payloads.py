@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, MapType, StringType, StructField, StructType, VariantType
 
 from postlake.functions.columns import n_elements
 from postlake.functions.shipping import ship_module
@@ -130,6 +130,51 @@ def decode_open(lines: DataFrame) -> DataFrame:
     )
 
 
+_TYPED_PAGE = StructType([
+    StructField("data", ArrayType(VariantType())),
+    StructField("includes", StructType([StructField("users", ArrayType(VariantType()))])),
+])
+
+
+def typed_records(payloads: DataFrame) -> DataFrame:
+    """Every post and user of the good raw lines as a VARIANT, which keeps all fields and their JSON types.
+
+    ``record`` can be asked by path, for example
+    ``variant_get(record, '$.public_metrics.impression_count', 'bigint')``.
+    """
+    page = F.from_json("payload", _TYPED_PAGE).alias("page")
+    lines = payloads.where(one_json_object("payload")).select("file_path", "line_no", "landed_at", page)
+    place = ("file_path", "line_no", "landed_at")
+    posts = lines.select(*place, F.lit("post").alias("kind"), F.explode("page.data").alias("record"))
+    users = lines.select(*place, F.lit("user").alias("kind"), F.explode("page.includes.users").alias("record"))
+    return posts.unionAll(users)
+
+
+def extra_fields(payloads: DataFrame) -> DataFrame:
+    """Fields of landed posts and users that have no column, one row each.
+
+    Returns the line, the kind of record, its id, the field's path, its type
+    and its value as text (JSON text for lists and objects).
+    """
+    spark = payloads.sparkSession
+    found = spark.sql(
+        """
+        with fields as (
+          select r.*, key as path, value from {records} r, lateral variant_explode(record)
+          union all
+          select r.*, 'public_metrics.' || key, value
+          from {records} r, lateral variant_explode(try_variant_get(record, '$.public_metrics', 'variant')))
+        select file_path, line_no, landed_at, kind, try_variant_get(record, '$.id', 'string') as id, path,
+               lower(schema_of_variant(value)) as type, cast(value as string) as value
+        from fields
+        """,
+        records=typed_records(payloads),
+    )
+    metrics = [f"public_metrics.{m}" for m in METRIC_FIELDS]
+    known = F.when(F.col("kind") == "post", F.col("path").isin(*POST_KEYS, *metrics)).otherwise(F.col("path").isin(*USER_FIELDS))
+    return found.where(~known)
+
+
 def other_entries(fields: F.Column, known) -> F.Column:
     """The entries of a map under other keys than ``known``: (name, value) pairs by name."""
     entries = F.transform(

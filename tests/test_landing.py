@@ -154,3 +154,20 @@ def test_only_lines_of_exactly_one_object_are_good(spark):
     assert got == good
     # A key that is written twice occurs twice.
     assert pl.key_paths(good[3]) == [("a", "number", 2)]
+
+
+def test_fields_without_a_column_keep_their_types(spark):
+    # Lines made up for the test.
+    post = {"id": "5", "lang": "en", "public_metrics": {"like_count": 1, "impression_count": 7}, "tags": ["a"], "sure": True}
+    lines = [json.dumps({"data": [post], "includes": {"users": [{"id": "1", "verified": False, "score": None}]}}), "{", '{"data": null}']
+    df = spark.createDataFrame([("f", i, dt.datetime(2024, 3, 5), t) for i, t in enumerate(lines)],
+                               "file_path string, line_no int, landed_at timestamp, payload string")
+    got = {(r.kind, r.id, r.path): (r.type, r.value) for r in pl.extra_fields(df).collect()}
+    assert got == {
+        ("post", "5", "lang"): ("string", "en"), ("post", "5", "public_metrics.impression_count"): ("bigint", "7"),
+        ("post", "5", "tags"): ("array<string>", '["a"]'), ("post", "5", "sure"): ("boolean", "true"),
+        ("user", "1", "verified"): ("boolean", "false"), ("user", "1", "score"): ("void", None),
+    }
+    [row] = pl.typed_records(df).where("kind = 'post'").selectExpr(
+        "variant_get(record, '$.public_metrics.impression_count', 'bigint') as n").collect()
+    assert row.n == 7
