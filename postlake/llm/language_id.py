@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.llm.lm_scoring import SYMBOLS, losses
+from postlake.llm.symbol_losses import SYMBOLS, losses
 from postlake.llm.tables import in_small_batches, read_corpus
 from postlake.llm.text import IS_LETTER, add_counts, slices, sums, symbol_grams
 from postlake.session import cut_lineage

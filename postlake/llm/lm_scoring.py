@@ -6,15 +6,16 @@ vocabulary, order and smoothing, and background counts are scaled to the size of
 the target. The score of a document is the mean over its tokens of the target
 model's loss less the background model's. Low scores mean text like the target.
 
-Tokens are characters folded to 64 symbols, and the models look three symbols
-back. So each model has at most 64**4 entries however large the corpus is, its
-counts are exact, and it fits a broadcast. Documents are read to count those of
-the target, to count all, and to be scored; only target texts are shuffled.
+Tokens are those of a public byte-level vocabulary, and the models look at pairs
+of them. Pairs are counted per document in its task and added up by Spark. Both
+models are tables that grow with the corpus; documents are scored by joining their
+pairs with the difference of the losses.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -23,57 +24,74 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.llm.bitmap import may_be_in, value_bitmap
+from postlake.llm.pair_sums import numbered_rows, pair_sums
 from postlake.llm.tables import in_small_batches, read_corpus
-from postlake.llm.text import SYMBOL_BITS, add_counts, slices, sums, symbol_grams
+from postlake.llm.token_alignment import BYTE_VOCABULARY, ByteLevel
+from postlake.session import cut_lineage
 
-ORDER = 4
-SYMBOLS = 1 << SYMBOL_BITS
 # Weight of the shorter context in each estimate, in tokens.
 SMOOTHING = 5.0
+# Stands before the first token of a text.
+START = -1
+# Most pairs whose losses are sent to every task.
+COMMON_PAIRS = 1_000_000
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = None
-    for batch in batches:
-        for _, run in slices(batch.column(0).to_pylist()):
-            held = add_counts(held, symbol_grams(run, ORDER)[0])
-    if held is not None:
-        yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in held], names=["gram", "n"])
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> ByteLevel:
+    return ByteLevel(path)
 
 
-def gram_counts(texts: DataFrame, name: str) -> np.ndarray:
-    """Number of every possible gram in all rows of ``texts`` (text), called ``name`` in plans."""
-    counts = texts.select(F.col("text").alias(name)).mapInArrow(_count, "gram long, n long")
-    counts = counts.groupBy("gram").agg(F.sum("n").alias("n"))
-    rows = counts.toArrow()
-    dense = np.zeros(SYMBOLS**ORDER, np.float32)
-    dense[rows["gram"].to_numpy()] = rows["n"].to_numpy()
-    return dense
+def token_pairs(vocabulary: str):
+    """Number of tokens of a text, and its pairs of neighbouring tokens (a, b) with their number n."""
 
+    @F.arrow_udf("struct<n_tokens:long,pairs:array<struct<a:int,b:int,n:int>>>")
+    def count(texts: pa.Array) -> pa.Array:
+        encoder, lengths, found = _encoder(vocabulary), [], []
+        for text in texts.to_pylist():
+            ids = np.array([START, *encoder.encode(text)] if text else [START], np.int64)
+            found.append(np.unique(((ids[:-1] + 1) << 32) | ids[1:], return_counts=True))
+            lengths.append(len(ids) - 1)
+        offsets = np.cumsum([0, *(len(k) for k, _ in found)])
+        keys, n = (np.concatenate([np.empty(0, np.int64), *(f[i] for f in found)]) for i in (0, 1))
+        columns = [pa.array(c, pa.int32()) for c in ((keys >> 32) - 1, keys & 0xFFFFFFFF, n)]
+        pairs = pa.StructArray.from_arrays(columns, names=["a", "b", "n"])
+        return pa.StructArray.from_arrays(
+            [pa.array(lengths, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pairs)], names=["n_tokens", "pairs"]
+        )
 
-def losses(counts: np.ndarray, smoothing: float = SMOOTHING) -> np.ndarray:
-    """Loss of each symbol after each context, from dense counts of symbol runs.
+    return count
 
-    An estimate leans on that of the next shorter context; the shortest leans on equal shares.
+
+def pair_counts(texts: DataFrame, label: str) -> DataFrame:
+    """How often each pair occurs in all rows of ``texts`` (pairs), and in how many rows."""
+    counts = texts.select(F.inline("pairs")).groupBy("a", "b").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("rows"))
+    return cut_lineage(counts, label)
+
+
+def loss_differences(target: DataFrame, corpus: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
+    """Target loss less background loss of every pair in the corpus: a, b, rows and difference.
+
+    Each estimate leans on that of the single token, which leans on equal shares of
+    all tokens of the corpus.
     """
-    order = round(np.log2(len(counts)) / SYMBOL_BITS)
-    estimate = np.full(SYMBOLS, 1 / SYMBOLS, np.float32)
-    for n in range(1, order + 1):
-        seen = counts.reshape(SYMBOLS ** (order - n), -1).sum(axis=0).reshape(-1, SYMBOLS)
-        shorter = np.broadcast_to(estimate.reshape(1, -1), (len(seen) * SYMBOLS // len(estimate), len(estimate)))
-        estimate = (seen + smoothing * shorter.reshape(seen.shape)) / (seen.sum(axis=1, keepdims=True) + smoothing)
-        estimate = estimate.astype(np.float32).reshape(-1)
-    return -np.log(estimate)
-
-
-def loss_differences(target: np.ndarray, corpus: np.ndarray) -> np.ndarray:
-    """Target loss less background loss of every possible gram, from their counts."""
-    size = target.sum(dtype=np.float64)
-    if size:
-        corpus = corpus * np.float32(size / corpus.sum(dtype=np.float64))
-    difference = losses(target)
-    difference -= losses(corpus)
-    return difference
+    sizes = [c.agg(F.sum("n").alias("n")).first().n or 0 for c in (target, corpus)]
+    scale = sizes[0] / sizes[1] if all(sizes) else 1.0
+    both = corpus.select("a", "b", "rows", (F.col("n") * scale).alias("n_corpus")).join(
+        target.select("a", "b", F.col("n").alias("n_target")), ["a", "b"], "left"
+    ).fillna(0, ["n_target"])
+    # One row per token of the vocabulary.
+    contexts, tokens = (
+        both.groupBy(c).agg(*(F.sum(n).alias(f"{n}_{c}") for n in ("n_target", "n_corpus"))) for c in ("a", "b")
+    )
+    vocabulary = max(1, tokens.count())
+
+    def loss(n: str, size: float):
+        single = (F.col(f"{n}_b") + smoothing / vocabulary) / (size + smoothing)
+        return -F.log((F.col(n) + smoothing * single) / (F.col(f"{n}_a") + smoothing))
+
+    difference = loss("n_target", sizes[0]) - loss("n_corpus", sizes[1] * scale)
+    return both.join(contexts, "a").join(tokens, "b").select("a", "b", "rows", difference.alias("difference"))
 
 
 def _among(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -92,35 +110,30 @@ def _among(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return some.join(ids.hint("merge"), F.col("doc_id") == F.col("target_id"), "left_semi")
 
 
-def score_documents(docs: DataFrame, target_ids: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+def score_documents(
+    docs: DataFrame, target_ids: DataFrame, vocabulary: str, text: str = "text", doc_id: str = "doc_id"
+) -> DataFrame:
     """doc_id, n_tokens and score of every document.
 
-    ``target_ids`` (doc_id) names the documents that are the target. Null and
-    empty texts have no token and a null score. Without any target text every
-    score tells how far a document is from equal shares of all symbols.
+    ``target_ids`` (doc_id) names the documents that are the target, ``vocabulary``
+    the path of a byte-level tokenizer file on every machine. Null and
+    empty texts have no token and a null score; repeated rows are scored, and counted,
+    each. Without any target text every score tells how far a document is from equal
+    shares of all tokens. An empty table gives no rows.
     """
     docs = in_small_batches(docs).select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     ids = target_ids.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("target_id"))
     ids = ids.where("target_id is not null").distinct()
-    difference = loss_differences(gram_counts(_among(docs, ids), "target"), gram_counts(docs, "corpus"))
-    shared = docs.sparkSession.sparkContext.broadcast(difference)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths, totals = [np.empty(0, np.int64)], [np.empty(0)]
-            for _, run in slices(batch.column(1).to_pylist()):
-                grams, bounds = symbol_grams(run, ORDER)
-                lengths.append(np.diff(bounds))
-                totals.append(sums(shared.value[grams], bounds))
-            n, total = np.concatenate(lengths), np.concatenate(totals)
-            mean = pa.array(total / np.maximum(n, 1), pa.float64(), mask=n == 0)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), mean], names=["doc_id", "n_tokens", "score"])
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(score, f"doc_id {id_type}, n_tokens long, score double")
+    tokens = token_pairs(vocabulary)("text").alias("tokens")
+    rows = numbered_rows(docs.select("doc_id", tokens).select("doc_id", "tokens.*"), "token-pairs")
+    target = pair_counts(_among(docs, ids).select(tokens).select("tokens.pairs"), "target-pairs")
+    model = cut_lineage(loss_differences(target, pair_counts(rows, "corpus-pairs")), "pair-losses")
+    totals = pair_sums(rows, model, COMMON_PAIRS, total=F.col("n") * F.col("difference"))
+    return rows.join(totals, "row_no", "left").select("doc_id", "n_tokens", (F.col("total") / F.col("n_tokens")).alias("score"))
 
 
 def run_quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """How much every document reads like those labelled as good."""
     good = read_corpus(spark, root, "labels").where("quality = 1")
-    return score_documents(read_corpus(spark, root, "documents"), good)
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_VOCABULARY)
+    return score_documents(read_corpus(spark, root, "documents"), good, vocabulary)

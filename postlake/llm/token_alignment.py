@@ -15,7 +15,6 @@ sent to every task; the rest is joined by its ids.
 from __future__ import annotations
 
 import json
-import math
 import os
 import re
 from functools import lru_cache
@@ -29,7 +28,8 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from postlake.llm.incidence import Rows, memberships, product
-from postlake.llm.tables import in_small_batches, read_corpus
+from postlake.llm.pair_sums import COMMON_PAIRS, numbered_rows, pair_sums
+from postlake.llm.tables import read_corpus
 from postlake.llm.text import slices
 from postlake.session import cut_lineage
 
@@ -37,8 +37,6 @@ BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 # Bytes of text whose matrices are in memory at once; longer stretches without a common token end stay whole.
 BLOCK_BYTES = 1 << 18
-# Most pairs of ids whose counts are sent to every task.
-COMMON_PAIRS = 250_000
 _ID_BITS = 24
 _TYPES = {
     "a_ids": "array<int>",
@@ -274,23 +272,12 @@ def add_link_strength(tokens: DataFrame) -> DataFrame:
     occurs, ``n_best`` counts links to the commonest partner of their id a, ties
     included. Repeated rows count each time. Rows without links have zeros.
     """
-    # Written once, the numbers stay with their rows.
-    rows = cut_lineage(tokens.withColumn("link_row", F.monotonically_increasing_id()), "aligned-texts")
+    rows = numbered_rows(tokens, "aligned-texts")
     counts = cut_lineage(pair_counts(rows), "link-strength")
-    total = counts.agg(F.sum("rows").alias("rows")).first().rows or 0
-    # Fewer than COMMON_PAIRS pairs can have more rows than this.
-    often = math.ceil(total / COMMON_PAIRS)
-    pairs = rows.select("link_row", F.inline("pairs"))
-    common = F.broadcast(counts.where(F.col("rows") > often))
-    rare = pairs.join(common, ["a", "b"], "left_anti").join(counts.where(F.col("rows") <= often), ["a", "b"])
     best = F.when(F.col("best"), F.col("n")).otherwise(0)
-    parts = [
-        found.groupBy("link_row").agg(F.sum(best).alias("n_best"), F.sum(F.col("n") * F.col("rows")).alias("count_sum"))
-        for found in (pairs.join(common, ["a", "b"]), rare)
-    ]
-    sums = parts[0].union(parts[1]).groupBy("link_row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
+    sums = pair_sums(rows, counts, COMMON_PAIRS, n_best=best, count_sum=F.col("n") * F.col("rows"))
     zero = F.lit(0).cast("long")
-    return rows.join(sums, "link_row", "left").select(
+    return rows.join(sums, "row_no", "left").select(
         *(F.col(c) for c in tokens.columns), F.coalesce("n_best", zero).alias("n_best"), F.coalesce("count_sum", zero).alias("count_sum")
     )
 

@@ -3,7 +3,7 @@
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -12,8 +12,9 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from conftest import data_dir
-from postlake.llm import block_search, decontamination, lm_scoring, mixing, near_dedup, sharding, token_planes
+from postlake.llm import block_search, decontamination, lm_scoring, mixing, near_dedup, sharding, token_alignment, token_planes
 
+BYTE_LEVEL = os.path.join(os.environ["TOKENIZER_DIR"], token_alignment.BYTE_VOCABULARY)
 SCHEMA = "doc_id long, text string, lang string, source string, shard string, digest string"
 
 
@@ -166,11 +167,37 @@ def test_scores_tell_held_out_texts_apart(spark):
     kinds = [("good", "water street house garden".split()), ("bad", "xqz kkw vvj zzq".split())]
     rows = [(i, " ".join(draw.choices(kinds[i % 2][1], k=12))) for i in range(200)] + [(200, None), (201, ""), (None, "water")]
     df = spark.createDataFrame(rows, "doc_id long, text string")
-    scores = {r.doc_id: r for r in lm_scoring.score_documents(df, df.where("doc_id < 100 and doc_id % 2 = 0")).collect()}
+    scores = {r.doc_id: r for r in lm_scoring.score_documents(df, df.where("doc_id < 100 and doc_id % 2 = 0"), BYTE_LEVEL).collect()}
     assert len(scores) == 203 and scores[200].score is None and scores[201].n_tokens == 0
     assert max(scores[i].score for i in range(100, 200, 2)) < min(scores[i].score for i in range(101, 200, 2))
 
 
+def test_scores_equal_plain_models(spark, monkeypatch):
+    """Against dictionaries of pair counts, with few pairs sent to every task."""
+    monkeypatch.setattr(lm_scoring, "COMMON_PAIRS", 30)
+    draw = random.Random(6)
+    texts = [prose(draw, draw.randint(1, 30)) for _ in range(40)] + ["a", "a"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    tokenizer = Tokenizer.from_file(BYTE_LEVEL)
+    pairs = []
+    for text in texts:
+        ids = [-1, *tokenizer.encode(" " + text, add_special_tokens=False).ids]
+        pairs.append(list(zip(ids, ids[1:])))
+    both = [Counter(p for d in side for p in d) for side in (pairs[:9], pairs)]
+    size, vocabulary = both[0].total(), len({b for _, b in both[1]})
+
+    def loss(counts, a, b):
+        scale = size / counts.total()
+        n_a, n_b = (scale * sum(n for p, n in counts.items() if p[i] == x) for i, x in ((0, a), (1, b)))
+        single = (n_b + 5 / vocabulary) / (size + 5)
+        return -np.log((scale * counts[a, b] + 5 * single) / (n_a + 5))
+
+    want = {i: np.mean([loss(both[0], *p) - loss(both[1], *p) for p in d]) for i, d in enumerate(pairs)}
+    got = {r.doc_id: r.score for r in lm_scoring.score_documents(df, df.where("doc_id < 9"), BYTE_LEVEL).collect()}
+    assert got == pytest.approx(want)
+    assert lm_scoring.score_documents(df.limit(0), df, BYTE_LEVEL).collect() == []
+
+
 def test_shards_are_even_and_gapless(spark, docs):
     many = spark.range(5000).select(F.col("id").alias("doc_id"), F.expr("repeat('x', int(id % 90))").alias("text"))
     for df, shards in ((many, 7), (docs.select("doc_id", "text"), 3), (many.limit(0), 4)):

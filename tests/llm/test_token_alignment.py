@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from postlake.llm import token_alignment
 from postlake.llm.incidence import Rows, product
 
-SCHEMA = "doc_id long, text string, pairs string, link_row string"
+SCHEMA = "doc_id long, text string, pairs string, row_no string"
 PATHS = [os.path.join(os.environ["TOKENIZER_DIR"], n) for n in (token_alignment.BYTE_VOCABULARY, token_alignment.PIECE_VOCABULARY)]
 
 
