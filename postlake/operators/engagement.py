@@ -21,7 +21,7 @@ at run time and otherwise keeps a sort-merge join whose skewed partitions
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.functions.columns import event_date, weekday
@@ -178,26 +178,34 @@ def finish_gold(df: DataFrame, leading: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+ROLLUP_COUNTS = {"n_posts": "id", "n_conversation": "conversation_id", "n_authors": "author_id"}
+
+
 def engagement_rollup(posts: DataFrame) -> DataFrame:
     """Distinct posts, conversations and authors per (term, day), per term and overall.
 
-    One ``rollup`` so the three levels share a single scan and shuffle; each
-    level's distinct counts are exact, not sums of the level below.
+    Each level's distinct counts are exact, not sums of the level below. Rows
+    are first reduced to the distinct values of each term and day. In order of
+    term and day, a value then counts for its term where the term is new to it,
+    and overall where it comes first, so one pass serves all levels.
     """
-    rows = posts.select(
-        "query", "id", "conversation_id", "author_id", event_date("created_at").alias("created_date")
-    )
-    agg = rows.rollup("query", "created_date").agg(
-        F.count_distinct("id").alias("n_posts"),
-        F.count_distinct("conversation_id").alias("n_conversation"),
-        F.count_distinct("author_id").alias("n_authors"),
-        F.grouping_id().alias("_gid"),
-    )
-    level = (
-        F.when(F.col("_gid") == 0, "day").when(F.col("_gid") == 1, "query").otherwise("all")
-    )
-    return agg.select(
-        level.alias("level"), "query", "created_date",
-        F.col("n_posts").cast("bigint"), F.col("n_conversation").cast("bigint"),
-        F.col("n_authors").cast("bigint"),
+    values = F.explode(F.array(*(F.struct(F.lit(n).alias("of"), F.col(c).alias("value")) for n, c in ROLLUP_COUNTS.items())))
+    seen = posts.select("query", event_date("created_at").alias("created_date"), values.alias("v"))
+    seen = seen.select("query", "created_date", "v.of", "v.value").distinct()
+    days_of_value = Window.partitionBy("of", "value").orderBy("query", "created_date")
+    first = F.row_number().over(days_of_value) == 1
+    new_to_term = first | ~F.lag("query").over(days_of_value).eqNullSafe(F.col("query"))
+    marked = seen.select("query", "created_date", "of", "value", first.alias("first"), new_to_term.alias("new_to_term"))
+    levels = {"day": F.lit(True), "query": F.col("new_to_term"), "all": F.col("first")}
+    days = marked.groupBy("query", "created_date").agg(*(
+        F.count_if((F.col("of") == n) & F.col("value").isNotNull() & counts).alias(f"{level}_{n}")
+        for level, counts in levels.items() for n in ROLLUP_COUNTS
+    ))
+    sums = [F.sum(f"{level}_{n}").alias(f"{level}_{n}") for level in levels for n in ROLLUP_COUNTS]
+    rolled = days.rollup("query", "created_date").agg(F.grouping_id().alias("gid"), *sums)
+    in_day, in_term = F.col("gid") == 0, F.col("gid") == 1
+    return rolled.select(
+        F.when(in_day, "day").when(in_term, "query").otherwise("all").alias("level"), "query", "created_date",
+        *(F.when(in_day, F.col(f"day_{n}")).when(in_term, F.col(f"query_{n}")).otherwise(F.col(f"all_{n}")).alias(n)
+          for n in ROLLUP_COUNTS),
     )

@@ -138,26 +138,31 @@ TOKEN_PATTERN = r"[^\p{L}\p{N}_#]+"
 
 
 def post_topics(posts: DataFrame, k: int = TOPIC_COUNT, features: int = TOPIC_FEATURES) -> DataFrame:
-    """Topic of every post (one row per post id), per term and creation day.
+    """Topic of every post, once for each term that found it, with its creation day.
 
-    Every word counts, hashed into a fixed number of features. A post without
-    text or without a word has a null topic.
+    A post has one topic, that of its latest text. Words are hashed into a
+    fixed number of features. A post without text, or with no word besides
+    English stop words, says nothing about a topic, so its topic is null.
     """
-    # The fit makes several passes (IDF, k-means); they read the de-duplicated
-    # texts from one written table instead of re-deduplicating.
+    finds = latest_post_rows(posts, keys=("query", "id"), columns=("created_at",))
+    # The fit makes several passes (IDF, k-means); they read the words of
+    # de-duplicated posts from one written table.
     tokens = F.split(F.lower(F.regexp_replace("text", r"@\w+|https?://\S+", " ")), TOKEN_PATTERN)
-    every = cut_lineage(latest_post_rows(posts, columns=("query", "text")).select(
-        "id", "query", event_date("created_at").alias("created_date"),
-        F.coalesce(F.filter(tokens, lambda w: w != ""), F.array().cast("array<string>")).alias("tokens"),
-    ), "topic-texts")
+    texts = latest_post_rows(posts, columns=("text",)).where(F.col("text").isNotNull())
+    texts = texts.select("id", F.filter(tokens, lambda w: w != "").alias("tokens"))
+    worded = StopWordsRemover(inputCol="tokens", outputCol="words").transform(texts).select("id", "words")
+    worded = cut_lineage(worded.where(F.size("words") > 0), "topic-words")
+    if worded.isEmpty():
+        return finds.select(
+            "query", event_date("created_at").alias("created_date"), "id",
+            F.lit(None).cast("int").alias("topic"), F.lit(None).cast("array<string>").alias("topic_terms"),
+        )
     pipeline = Pipeline(stages=[
-        StopWordsRemover(inputCol="tokens", outputCol="words"),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=features),
         IDF(inputCol="tf", outputCol="tfidf"),
         Normalizer(inputCol="tfidf", outputCol="features"),
         KMeans(featuresCol="features", predictionCol="topic", k=k, seed=11, maxIter=100, tol=1e-3),
     ])
-    worded = every.where(F.size("tokens") > 0)
     labelled = pipeline.fit(worded).transform(worded).select("id", "words", F.col("topic").cast("int"))
     labelled = cut_lineage(labelled, "topic-labels")
     # Words that are frequent in a topic and rare elsewhere lead it.
@@ -168,4 +173,6 @@ def post_topics(posts: DataFrame, k: int = TOPIC_COUNT, features: int = TOPIC_FE
     leading = counts.join(totals, "word").withColumn("place", F.row_number().over(order)).where(F.col("place") <= TOPIC_TERMS)
     terms = leading.groupBy("topic").agg(F.array_sort(F.collect_list(F.struct("place", "word")))["word"].alias("topic_terms"))
     named = labelled.select("id", "topic").join(terms, "topic", "left")
-    return every.join(named, "id", "left").select("query", "created_date", "id", "topic", "topic_terms")
+    return finds.join(named, "id", "left").select(
+        "query", event_date("created_at").alias("created_date"), "id", "topic", "topic_terms"
+    )

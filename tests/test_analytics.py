@@ -153,20 +153,23 @@ def test_like_model_beats_training_median(spark, root, scratch_dir):
     assert os.path.isdir(f"{scratch_dir}/model/by_kind")
 
 
-def test_topics_label_every_post_once(spark):
+def test_topics_label_every_post_once_per_term(spark):
     df = posts(spark, "sf0.01")
     out = learning.post_topics(df).collect()
-    ids = {r.id for r in df.select("id").distinct().collect()}
-    assert sorted(r.id for r in out) == sorted(ids)
+    finds = {(r.query, r.id) for r in df.select("query", "id").where("id is not null").distinct().collect()}
+    assert len(out) == len(finds) and {(r.query, r.id) for r in out} == finds
     assert len({r.topic for r in out}) > 2
 
 
 def test_topics_use_rare_words_and_leave_posts_without_text_null(spark):
     rows = [{"id": str(i), "text": "river boat water" if i % 2 else "engine wheel road"} for i in range(20)]
-    rows += [{"id": "100", "text": "zyzzyva"}, {"id": "101", "text": None}, {"id": "102", "text": "!!"}]
+    rows += [{"id": "100", "text": "zyzzyva"}, {"id": "101", "text": None}, {"id": "102", "text": "!!"}, {"id": "103", "text": "It is what it is"}]
     out = {r.id: r.topic for r in learning.post_topics(posts_frame(spark, rows), k=3).collect()}
-    assert len(out) == 23 and out["101"] is None and out["102"] is None
+    assert len(out) == 24 and out["101"] is None and out["102"] is None and out["103"] is None
     assert out["100"] is not None and out["1"] != out["2"] and out["1"] == out["3"]
+    wordless = learning.post_topics(posts_frame(spark, rows[-2:])).collect()
+    assert [r.topic for r in wordless] == [None, None]
+    assert learning.post_topics(posts_frame(spark, rows).limit(0)).collect() == []
 
 
 def test_components_of_a_long_chain(spark):
