@@ -190,8 +190,8 @@ def engagement_rollup(posts: DataFrame) -> DataFrame:
     and overall where it comes first, so one pass serves all levels.
     """
     values = F.explode(F.array(*(F.struct(F.lit(n).alias("of"), F.col(c).alias("value")) for n, c in ROLLUP_COUNTS.items())))
-    seen = posts.select("query", event_date("created_at").alias("created_date"), values.alias("v"))
-    seen = seen.select("query", "created_date", "v.of", "v.value").distinct()
+    rows = posts.select("query", event_date("created_at").alias("created_date"), *ROLLUP_COUNTS.values())
+    seen = rows.select("query", "created_date", values.alias("v")).select("query", "created_date", "v.of", "v.value").distinct()
     days_of_value = Window.partitionBy("of", "value").orderBy("query", "created_date")
     first = F.row_number().over(days_of_value) == 1
     new_to_term = first | ~F.lag("query").over(days_of_value).eqNullSafe(F.col("query"))
