@@ -6,18 +6,20 @@ between shards are found by counting: a histogram gives the exact number of
 bytes below each candidate boundary, and only the bins that hold a splitter are
 refined, until every splitter is within tolerance of its target. Splitters rest
 on coarse boundaries where they can, so a group of equal texts is cut only if
-shards would otherwise be uneven. Then the rows are exchanged once.
+shards would otherwise be uneven.
 
-A shard consists of pieces of bounded size, found in the same way. A task sorts
-and numbers one piece, so none has to hold a whole shard.
+Then the rows are exchanged once, in ranges of keys that are much smaller than
+a shard on large tables. A task sorts and numbers one range, so none has to
+hold a whole shard, and a small table says how many rows of a shard lie in the
+ranges before. The driver sees counts for the splitters between shards only,
+so what it collects doesn't grow with the table.
 """
 
 from __future__ import annotations
 
 import math
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlake.llm.tables import read_corpus
@@ -28,7 +30,7 @@ ROW_BYTES = 8
 # Largest distance of a splitter from its target, as a part of one range.
 TOLERANCE = 0.002
 KEY_BITS, ID_BITS, STEP_BITS = 60, 20, 10
-# Size of what one task sorts and numbers.
+# Usual size of what one task sorts and numbers.
 PIECE_BYTES = 256 << 20
 
 
@@ -97,20 +99,18 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, text: str = "text", d
     rows = docs.select(F.struct("*").alias("row"), sort_key(text, doc_id).alias("key"), row_size(text).alias("size"))
     keys = cut_lineage(rows.select("key", "size"), "shard-keys")
     total = keys.agg(F.sum("size").alias("size")).first().size or 0
-    pieces = max(1, math.ceil(total / shards / PIECE_BYTES))
-    splitters = find_splitters(keys, shards * pieces)
-    counts = keys.groupBy(_range_of(F.col("key"), splitters).alias("piece")).count().collect()
-    # Rows of the same shard before each piece.
-    n = {r.piece: r["count"] for r in counts}
-    before = [sum(n.get(q, 0) for q in range(p - p % pieces, p)) for p in range(shards * pieces)]
-    sent = rows.withColumn("piece", _range_of(F.col("key"), splitters)).repartitionById(shards * pieces, F.col("piece"))
-    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    return sent.sortWithinPartitions("key").select(
-        "row",
-        "size",
-        F.floor(F.col("piece") / pieces).cast("int").alias("shard"),
-        (F.element_at(F.array(*map(F.lit, before)), F.col("piece") + 1) + place).cast("long").alias("slot"),
-    )
+    shard = _range_of(F.col("key"), find_splitters(keys, shards)).cast("int")
+    pieces = max(shards, math.ceil(total / PIECE_BYTES))
+    ordered = rows.repartitionByRange(pieces, "key").sortWithinPartitions("key", F.col("row")[doc_id], F.col("row")[text])
+    # Written before it is numbered on, so that a repeated task can't place rows differently.
+    placed = cut_lineage(ordered.select(
+        "row", "size", shard.alias("shard"), F.spark_partition_id().alias("piece"),
+        F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("place"),
+    ), "shard-rows")
+    counts = placed.groupBy("shard", "piece").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first"))
+    earlier = F.sum("n").over(Window.partitionBy("shard").orderBy("piece")) - F.col("n")
+    shifts = cut_lineage(counts.select("shard", "piece", (earlier - F.col("first")).alias("shift")), "shard-shifts")
+    return placed.join(shifts, ["shard", "piece"]).select("row", "size", "shard", (F.col("place") + F.col("shift")).alias("slot"))
 
 
 def run_shards(spark: SparkSession, root: str) -> DataFrame:

@@ -26,15 +26,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from postlake.llm.sharding import KEY_BITS, _range_of, find_splitters, row_size
+from postlake.llm.sharding import row_size
 from postlake.llm.tables import in_small_batches, read_corpus
-from postlake.session import cut_lineage, fresh_dir
+from postlake.session import fresh_dir
 
 END_ID = 2
 VOCABULARY = "word_bpe_49k.json"
 BLOCK_IDS = 1 << 16
-# Text of one part, which one task encodes and writes.
+# Usual text of one part, which one task encodes and writes.
 PART_BYTES = 24 << 20
+# How much of a text helps to part rows of the same doc_id.
+START_CHARS = 32
 # Words whose ids a worker remembers, twice at most. Results don't depend on it.
 REMEMBERED = 300_000
 _CHUNKS = "part int, chunk int, n_ids long, doc_ids array<long>, lengths array<long>, planes array<binary>"
@@ -152,14 +154,12 @@ def write_tokens(
     documents with the same doc_id are ordered by text.
     """
     rows = in_small_batches(docs).select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    # Ascending doc_ids as keys without sign; sixteen neighbours share one.
-    key = F.coalesce(F.shiftrightunsigned(F.col("doc_id").bitwiseXOR(F.lit(-(1 << 63))), 64 - KEY_BITS), F.lit(0).cast("long"))
-    keys = cut_lineage(rows.select(key.alias("key"), row_size("text").alias("size")), "token-keys")
-    total = keys.agg(F.sum("size").alias("size")).first().size or 0
+    total = rows.agg(F.sum(row_size("text")).alias("size")).first().size or 0
     parts = max(1, math.ceil(total / PART_BYTES))
-    splitters = find_splitters(keys, parts, tolerance=0.1)
-    sent = rows.select(_range_of(key, splitters).alias("part"), "doc_id", "text").repartitionById(parts, F.col("part"))
-    ordered = sent.sortWithinPartitions("part", F.asc_nulls_first("doc_id"), "text")
+    by_id = F.asc_nulls_first("doc_id")
+    # The start of the text lets rows of one doc_id go to several parts.
+    sent = rows.repartitionByRange(parts, by_id, F.asc_nulls_first(F.left("text", F.lit(START_CHARS))))
+    ordered = sent.sortWithinPartitions(by_id, F.asc_nulls_first("text")).select(F.spark_partition_id().alias("part"), "doc_id", "text")
     ordered.mapInArrow(_encode(vocabulary, end_id, bits), _CHUNKS).write.parquet(target)
 
 
