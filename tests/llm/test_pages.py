@@ -9,6 +9,8 @@ import numpy as np
 import pytest
 
 from conftest import data_dir
+from pyspark.sql import functions as F
+
 from postlake.llm import language_id, main_text, url_rules
 from postlake.llm.page_examples import labelled_pages
 
@@ -101,7 +103,7 @@ def test_languages_use_all_evidence(spark):
     vocabulary = {"de": "der und nicht wasser straße".split(), "en": "the and water street of".split(), "fr": "le et eau rue été".split()}
     rows = [(f"{lang}.x", lang, " ".join(draw.choices(words, k=20))) for lang, words in vocabulary.items() for _ in range(60)]
     known = spark.createDataFrame(rows, "host string, lang string, text string")
-    model = language_id.text_losses(known)
+    model = language_id.fit_texts(known)
     odd = [("en.x", "de", " ".join(["the water"] * 9)), ("fr.x", None, None), ("new.x", None, "12 %% 34"), (None, "zz", "été rue"), ("en.x", "en", "")]
     cases = spark.createDataFrame([*rows, *odd], "host string, lang string, text string")
     judged = language_id.identify_languages(cases, model, *(cases[c] for c in ("text", "lang", "host", "host"))).collect()
@@ -109,3 +111,24 @@ def test_languages_use_all_evidence(spark):
     got = {tuple(r.row): r.language for r in judged}
     assert sum(got[r] == r[1] for r in rows) >= 0.99 * len(rows)
     assert got[odd[0]] == "en" and got[odd[1]] == "fr" and got[odd[3]] == "fr" and got[odd[4]] == "en"
+
+
+def test_documents_of_every_labelled_language_are_accepted(spark):
+    draw = random.Random(4)
+    vocabulary = {
+        "en": "the and water street of".split(), "it": "della acqua strada perché gli".split(), "pt": "não água rua você uma".split(),
+        "ru": "вода улица это который где".split(), "nl": "het water straat niet een".split(), "pl": "woda ulica który jest się".split(),
+    }
+    rows = [(i, " ".join(draw.choices(vocabulary[lang], k=30)), lang, "a") for i, lang in enumerate([*vocabulary] * 40)]
+    unnamed = [(1000, " ".join(["вода улица"] * 9), None, None), (1001, " ".join(["acqua strada"] * 9), "mul", "b")]
+    refused = [(1002, None, "en", "a"), (1003, " ", "it", "a"), (1004, "12 34 %%", None, "new")]
+    docs = spark.createDataFrame([*rows, *unnamed, *refused], "doc_id long, text string, lang string, source string")
+    kept = language_id.accepted_documents(docs)
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {r[0] for r in [*rows, *unnamed]}
+    model = language_id.fit_texts(docs)
+    assert model.languages == tuple(sorted(vocabulary))
+    judged = language_id.identify_languages(docs, model, docs.text, F.lit(None), F.lit(None), F.lit(None))
+    assert all(r.language == r.row.lang for r in judged.where("row.doc_id < 1000").collect())
+    assert language_id.accepted_documents(docs.limit(0)).collect() == []
+    assert language_id.accepted_documents(docs.withColumn("lang", F.lit(None).cast("string"))).collect() == []
