@@ -162,6 +162,13 @@ def test_marginals_reach_their_targets(spark, docs):
     assert max(r.probability for r in mixed if r.tokens) == pytest.approx(1)
 
 
+def test_small_sources_gain_on_large_ones(spark):
+    rows = [(i, "one two three", "large" if i % 10 else "small", "en") for i in range(200)]
+    mixed = mixing.mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string"))
+    chance = {r.source: r.probability for r in mixed.select("row.source", "probability").distinct().collect()}
+    assert chance["small"] == pytest.approx(1) and chance["large"] < 0.6
+
+
 def test_scores_tell_held_out_texts_apart(spark):
     draw = random.Random(3)
     kinds = [("good", "water street house garden".split()), ("bad", "xqz kkw vvj zzq".split())]
