@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from postlake.functions.columns import EVENT_DATE_SQL, event_date, id_bucket, post_time, sql
+from postlake.functions.packing import pack_rows, unpack_rows
 from postlake.session import configure, cut_lineage, fresh_dir
 from postlake.sources.lake import read_table
 from postlake.sources.schemas import SILVER_POSTS_TYPE
@@ -62,7 +63,8 @@ def export_spread(posts: DataFrame, dest: str, n: int = SPREAD_FILES) -> DataFra
     plus the rows of all partitions before it. The number decides the file. With
     fewer than ``n`` rows, each row gets its own file. Rows are written with
     their places before they are counted, as a query behind ``posts`` may deal
-    its rows over partitions differently each time it runs.
+    its rows over partitions differently each time it runs. They travel packed, as
+    each file has one writer, which takes in its whole share of the table.
     """
     if n < 1:
         raise ValueError("n must be positive")
@@ -74,8 +76,8 @@ def export_spread(posts: DataFrame, dest: str, n: int = SPREAD_FILES) -> DataFra
     sizes = rows.groupBy("part").agg(F.count(F.lit(1)).alias("n_rows"))
     before = F.sum("n_rows").over(Window.orderBy("part")) - F.col("n_rows")
     numbered = rows.join(sizes.select("part", before.alias("before")), "part")
-    spread = numbered.repartitionById(n, ((F.col("before") + F.col("place")) % n).cast("int"))
-    return publish_json(spread.select("row.*"), dest)
+    packs = pack_rows(numbered.withColumn("file", ((F.col("before") + F.col("place")) % n).cast("int")))
+    return publish_json(unpack_rows(packs.repartitionById(n, "file"), posts.schema), dest)
 
 
 def export_compact(posts: DataFrame, dest: str, n: int = 1) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from builders import posts_frame
 from conftest import data_dir
+from postlake.functions.packing import pack_rows, unpack_rows
 from postlake.operators.engagement import daily_engagement
 from postlake.plans import exports
 from postlake.sources.lake import read_table
@@ -87,6 +88,15 @@ def test_spread_keeps_every_row_of_a_shuffled_input(spark, scratch_dir):
     assert {r.id for r in back.select("id").collect()} == {r.id for r in posts.select("id").collect()}
 
 
+def test_packed_rows_take_less_room_on_their_way(spark):
+    posts = read_table(spark, os.path.join(data_dir(), "sf0.01"), "posts")
+    rows = posts.select(F.lit(0).alias("file"), F.struct("*").alias("row"))
+    packs = pack_rows(rows)
+    assert multiset(unpack_rows(packs, posts.schema)) == multiset(posts)
+    texts = sum(len(v.encode()) for r in posts.collect() for v in r if isinstance(v, str))
+    assert packs.agg(F.sum(F.octet_length("pack"))).first()[0] < texts / 2
+
+
 def test_compact_writes_at_most_n_files(spark, scratch_dir):
     posts = read_table(spark, os.path.join(data_dir(), "sf0.001"), "posts")
     exports.export_compact(posts, f"{scratch_dir}/one")
