@@ -23,7 +23,7 @@ from postlake.functions.packing import pack_rows, unpack_rows
 from postlake.session import configure, cut_lineage, fresh_dir
 from postlake.sources.lake import read_table
 from postlake.sources.schemas import SILVER_POSTS_TYPE
-from postlake.sources.sinks import export_csv, publish_json, write_parquet
+from postlake.sources.sinks import export_csv, publish_json
 
 logger = logging.getLogger(__name__)
 
@@ -183,6 +183,19 @@ _RANKED = (
 _KEPT = [f"ranked.{'counters.' if c in _COUNTERS else ''}{c}" for c in MERGED_COLUMNS if c in _COUNTERS + _TEXTS]
 
 
+def _best_rows(rows: DataFrame) -> DataFrame:
+    """One row per id of rows that have been seen from ``first_seen`` to ``last_seen``."""
+    ranked = rows.selectExpr("id", _RANKED.format(seen="last_seen"), "first_seen", "last_seen")
+    best = ranked.groupBy("id").agg(F.expr("min(ranked) as ranked"), F.expr("min(first_seen) as first_seen"), F.expr("max(last_seen) as last_seen"))
+    return best.selectExpr("id", *_KEPT, "first_seen", "last_seen").select(*MERGED_COLUMNS)
+
+
+def _as_seen(batch: DataFrame) -> DataFrame:
+    """Silver rows with an id in the columns of the current-state table."""
+    dates = {"first_seen": F.col("process_date"), "last_seen": F.col("process_date")}
+    return batch.where("id is not null").withColumns(dates).select(*MERGED_COLUMNS)
+
+
 def merge_posts(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Upsert ``batch`` (silver rows) into ``current`` (one row per id).
 
@@ -190,38 +203,54 @@ def merge_posts(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     merge order, and first/last seen dates are combined. Applying a batch
     twice, or all batches at once, gives the same table.
     """
-    rows = batch.where("id is not null").selectExpr(
-        "id", _RANKED.format(seen="process_date"), "process_date as first_seen", "process_date as last_seen"
-    )
-    if current is not None:
-        rows = rows.union(current.selectExpr("id", _RANKED.format(seen="last_seen"), "first_seen", "last_seen"))
-    best = rows.groupBy("id").agg(F.expr("min(ranked) as ranked"), F.expr("min(first_seen) as first_seen"), F.expr("max(last_seen) as last_seen"))
-    return best.selectExpr("id", *_KEPT, "first_seen", "last_seen").select(*MERGED_COLUMNS)
+    rows = _as_seen(batch)
+    return _best_rows(rows if current is None else rows.union(current.select(*MERGED_COLUMNS)))
 
 
-def merge_into(table: str, batch: DataFrame, buckets: list[str] | None = None) -> None:
-    """Upsert silver rows into the current-state table at ``table``.
-
-    Only the id buckets the batch touches are read, merged and rewritten;
-    ``buckets`` names them where the caller knows them. New files replace those of
-    their buckets when all of them are written (dynamic partition overwrite), so
-    the old ones can be read until then. Applying the same batch again changes nothing.
-    """
-    spark = batch.sparkSession
-    if buckets is None:
-        buckets = [r.bucket for r in batch.select(id_bucket("id").alias("bucket")).distinct().collect() if r.bucket]
+def _stored(spark: SparkSession, table: str) -> DataFrame | None:
+    """The table's files as they are: merged rows, and ``added`` ones that still await their merge."""
     try:
-        current = spark.read.parquet(table).where(F.col("bucket").isin(buckets))
+        found = spark.read.parquet(table)
     except AnalysisException as err:
         if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
-        current = None
-    merged = merge_posts(current, batch).withColumn("bucket", id_bucket("id"))
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
+        return None
+    return spark.read.schema(f"{found.select(*MERGED_COLUMNS).schema.toDDL()}, added boolean, bucket string").parquet(table)
+
+
+def merge_into(table: str, batch: DataFrame) -> None:
+    """Upsert silver rows into the current-state table at ``table``.
+
+    Only the id buckets the batch touches change. Rows are added to a bucket until
+    they are as many as its merged ones; then the bucket is merged and rewritten.
+    So a row is rewritten a few times at most, however many batches follow, and
+    ``read_current`` never has more than twice the rows to go through. New files
+    replace those of their buckets when all of them are written (dynamic partition
+    overwrite). Applying the same batch again changes nothing in what is read.
+    """
+    rows = _as_seen(batch).withColumn("bucket", id_bucket("id"))
+    new = {r.bucket: r["count"] for r in rows.groupBy("bucket").count().collect()}
+    current = _stored(batch.sparkSession, table)
+    merged = dict.fromkeys(new, 0)
+    if current is not None:
+        current = current.where(F.col("bucket").isin(list(new)))
+        for r in current.groupBy("bucket").agg(F.count("*").alias("n"), F.count_if("added").alias("added")).collect():
+            new[r.bucket] += r.added
+            merged[r.bucket] = r.n - r.added
+    full = F.col("bucket").isin([b for b in new if new[b] >= merged[b]])
+    if any(new[b] < merged[b] for b in new):
+        rows.where(~full).withColumn("added", F.lit(True)).write.mode("append").partitionBy("bucket").parquet(table)
+    if any(new[b] >= merged[b] for b in new):
+        every = rows.where(full).drop("bucket")
+        if current is not None:
+            every = every.union(current.where(full).select(*MERGED_COLUMNS))
+        best = _best_rows(every).withColumns({"added": F.lit(False), "bucket": id_bucket("id")})
+        best.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*MERGED_COLUMNS)
+    """One row per id, whether its latest rows have been merged in the files or not."""
+    return _best_rows(_stored(spark, table))
 
 
 def merge_partitions(posts: DataFrame, table: str, days: list[dt.date]) -> DataFrame:
@@ -231,12 +260,10 @@ def merge_partitions(posts: DataFrame, table: str, days: list[dt.date]) -> DataF
     """
     spark = posts.sparkSession
     by_day = fresh_dir(spark, "posts-by-run")
-    write_parquet(posts.where(F.col("process_date").isin(list(days))), by_day, partition_by=["process_date"])
+    posts.where(F.col("process_date").isin(list(days))).write.partitionBy("process_date").parquet(by_day)
     stored = spark.read.schema(posts.schema).parquet(by_day)
-    # A few names per run date.
-    touched = stored.where("id is not null").groupBy("process_date").agg(F.collect_set(id_bucket("id")).alias("buckets"))
-    for process_date, buckets in sorted(touched.collect()):
-        merge_into(table, stored.where(F.col("process_date") == F.lit(process_date)), buckets)
+    for day in sorted(days):
+        merge_into(table, stored.where(F.col("process_date") == F.lit(day)))
     return read_current(spark, table)
 
 

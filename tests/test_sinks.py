@@ -192,6 +192,24 @@ def test_merge_rewrites_only_touched_buckets(spark, scratch_dir):
     assert exports.read_current(spark, table).count() == 2
 
 
+def test_small_batches_leave_merged_files_alone(spark, scratch_dir):
+    """A bucket is rewritten only when as many rows were added as it holds."""
+    table = f"{scratch_dir}/current"
+
+    def batch(day, ids):
+        return posts_frame(spark, [{"id": f"11110{i}", "process_date": dt.date(2024, 3, day), "like_count": day} for i in ids])
+
+    exports.merge_into(table, batch(1, range(6)))
+    first = set(data_files(table, "*.parquet"))
+    exports.merge_into(table, batch(2, [0, 6]))
+    exports.merge_into(table, batch(3, [0, 7]))
+    assert first < set(data_files(table, "*.parquet"))
+    got = {r.id: (r.like_count, r.first_seen.day, r.last_seen.day) for r in exports.read_current(spark, table).collect()}
+    assert got == {"111100": (3, 1, 3), "111106": (2, 2, 2), "111107": (3, 3, 3)} | {f"11110{i}": (1, 1, 1) for i in range(1, 6)}
+    exports.merge_into(table, batch(4, [0, 8]))
+    assert not first & set(data_files(table, "*.parquet")) and exports.read_current(spark, table).count() == 9
+
+
 def test_files_of_a_curve_are_skipped_by_author_and_by_date(spark, scratch_dir):
     posts = read_table(spark, os.path.join(data_dir(), "sf0.01"), "posts")
     back = exports.export_curve(posts, f"{scratch_dir}/curve", rows_per_file=200)
