@@ -31,21 +31,26 @@ def _among(value: Column, ids: Sequence[str]) -> Column:
     return F.coalesce(value.isin(*ids), F.lit(False))
 
 
-def _rewrite(spark: SparkSession, path: str, partitions: Sequence[str], erased: Column, clean: Callable[[DataFrame], DataFrame]) -> int:
+def _rewrite(
+    spark: SparkSession, path: str, partitions: Sequence[str], erased: Column, clean: Callable[[DataFrame], DataFrame], stays: Column | None = None,
+    look: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> int:
     """Clean the partitions of a table that hold something to erase; returns how much that was.
 
-    ``erased`` is the number of things to erase in a row.
+    ``erased`` is the number of things to erase in a row; ``stays`` tells whether
+    ``clean`` leaves the row in the table (by default all rows). ``look`` adds columns
+    that ``erased`` needs.
     """
     stored = spark.read.parquet(path)
     # One small row per partition.
-    touched = stored.groupBy(*partitions).agg(F.sum(erased).alias("n")).where("n > 0").collect()
+    left = F.count_if(F.lit(True) if stays is None else stays)
+    touched = look(stored).groupBy(*partitions).agg(F.sum(erased).alias("n"), left.alias("left")).where("n > 0").collect()
     if not touched:
         return 0
     names = spark.createDataFrame([tuple(r[c] for c in partitions) for r in touched], stored.select(*partitions).schema)
-    kept = clean(stored.join(names, list(partitions), "left_semi").select(*stored.columns))
-    filled = {tuple(r) for r in kept.select(*partitions).distinct().collect()}
-    emptied = [{c: r[c] for c in partitions} for r in touched if tuple(r[c] for c in partitions) not in filled]
-    if filled:
+    kept = clean(stored.join(F.broadcast(names), list(partitions), "left_semi")).select(*stored.columns)
+    emptied = [{c: r[c] for c in partitions} for r in touched if not r.left]
+    if len(emptied) < len(touched):
         replace_partitions(kept, path, partitions, emptied)
     else:
         replace_partitions(stored.limit(0), path, partitions, emptied)
@@ -95,7 +100,7 @@ def erase_accounts(spark: SparkSession, lake: str, ids: Sequence[str]) -> dict[s
     counts = {}
     for table, column in (("posts", "author_id"), ("users", "id")):
         hit = _among(F.col(column), ids)
-        counts[table] = _rewrite(spark, f"{lake}/{table}", SILVER_PARTITIONS, hit.cast("int"), lambda rows, hit=hit: rows.where(~hit))
+        counts[table] = _rewrite(spark, f"{lake}/{table}", SILVER_PARTITIONS, hit.cast("int"), lambda rows, hit=hit: rows.where(~hit), stays=~hit)
 
     def others(rows: str, field: str) -> Column:
         return F.filter(rows, lambda r: ~_among(r[field], ids))
@@ -112,11 +117,17 @@ def erase_accounts(spark: SparkSession, lake: str, ids: Sequence[str]) -> dict[s
 
     whole = one_json_object("payload")
     named = F.arrays_overlap(F.regexp_extract_all("payload", F.lit(r"([\p{L}\p{N}_]+)"), 1), F.array(*map(F.lit, ids)))
-    cleaned = F.when(~named, F.col("payload")).when(whole, clean_lines(ids)(F.when(named & whole, F.col("payload")))).otherwise("")
-    cleaned = F.when(F.col("payload").isNotNull(), cleaned)
+
+    def cleaned(lines: DataFrame) -> DataFrame:
+        """Lines with their ``cleaned`` text; each is searched and parsed once."""
+        rows = lines.withColumn("named", named)
+        rows = rows.withColumn("whole", F.when(F.col("named") & whole, F.col("payload")))
+        text = F.when(F.col("whole").isNotNull(), clean_lines(ids)("whole")).when(F.col("named"), "").otherwise(F.col("payload"))
+        return rows.withColumn("cleaned", text)
+
     counts["landed_lines"] = _rewrite(
-        spark, f"{lake}/landed_lines", BRONZE_PARTITIONS, (~cleaned.eqNullSafe(F.col("payload"))).cast("int"),
-        lambda lines: lines.withColumn("payload", cleaned),
+        spark, f"{lake}/landed_lines", BRONZE_PARTITIONS, (~F.col("cleaned").eqNullSafe(F.col("payload"))).cast("int"),
+        lambda lines: cleaned(lines).withColumn("payload", F.col("cleaned")), look=cleaned,
     )
     logger.info("erased rows: %s", counts)
     return counts

@@ -5,13 +5,29 @@ import glob
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from builders import page_row, pages_frame, posts_frame
+from postlake.plans import erasure
 from postlake.plans.erasure import erase_accounts
 
 D1, D2 = dt.date(2024, 3, 4), dt.date(2024, 3, 5)
 AT = dt.datetime(2024, 3, 6)
 
 
+def test_tables_are_not_shuffled_to_find_their_partitions(spark, scratch_dir, monkeypatch):
+    """Made-up posts, of which account 7 wrote a few."""
+    plans = []
+    replace = erasure.replace_partitions
+    monkeypatch.setattr(erasure, "replace_partitions", lambda df, *rest: plans.append(df._jdf.queryExecution().toString()) or replace(df, *rest))
+    rows = [{"id": str(i), "author_id": str(i % 9), "process_date": D1} for i in range(50)]
+    posts_frame(spark, rows).write.partitionBy("query", "process_date").parquet(f"{scratch_dir}/posts")
+    hit = F.col("author_id") == "7"
+    assert erasure._rewrite(spark, f"{scratch_dir}/posts", ("query", "process_date"), hit.cast("int"), lambda r: r.where(~hit), stays=~hit) == 5
+    assert len(plans) == 1 and "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+    assert spark.read.parquet(f"{scratch_dir}/posts").count() == 45
+
+
 def test_accounts_leave_all_layers(spark, scratch_dir):
     """Made-up tables in which account 7 wrote something on the second date only."""
     lake = f"{scratch_dir}/lake"
