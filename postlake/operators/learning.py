@@ -12,6 +12,7 @@ only model parameters (a few medians, cluster centres) reach the driver.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
@@ -134,6 +135,8 @@ def like_count_model(posts: DataFrame, model_path: str | None = None) -> DataFra
 TOPIC_COUNT = 8
 TOPIC_TERMS = 5
 TOPIC_FEATURES = 1 << 16
+# Posts whose words one task holds in memory while topics are learnt.
+TOPIC_TASK_POSTS = 100_000
 TOKEN_PATTERN = r"[^\p{L}\p{N}_#]+"
 
 
@@ -152,7 +155,8 @@ def post_topics(posts: DataFrame, k: int = TOPIC_COUNT, features: int = TOPIC_FE
     texts = texts.select("id", F.filter(tokens, lambda w: w != "").alias("tokens"))
     worded = StopWordsRemover(inputCol="tokens", outputCol="words").transform(texts).select("id", "words")
     worded = cut_lineage(worded.where(F.size("words") > 0), "topic-words")
-    if worded.isEmpty():
+    n_posts = worded.count()
+    if not n_posts:
         return finds.select(
             "query", event_date("created_at").alias("created_date"), "id",
             F.lit(None).cast("int").alias("topic"), F.lit(None).cast("array<string>").alias("topic_terms"),
@@ -163,7 +167,10 @@ def post_topics(posts: DataFrame, k: int = TOPIC_COUNT, features: int = TOPIC_FE
         Normalizer(inputCol="tfidf", outputCol="features"),
         KMeans(featuresCol="features", predictionCol="topic", k=k, seed=11, maxIter=100, tol=1e-3),
     ])
-    labelled = pipeline.fit(worded).transform(worded).select("id", "words", F.col("topic").cast("int"))
+    # k-means keeps its input in memory, where it takes far more room than in files.
+    parts = math.ceil(n_posts / TOPIC_TASK_POSTS)
+    fitted = pipeline.fit(worded.repartition(parts) if parts > worded.rdd.getNumPartitions() else worded)
+    labelled = fitted.transform(worded).select("id", "words", F.col("topic").cast("int"))
     labelled = cut_lineage(labelled, "topic-labels")
     # Words that are frequent in a topic and rare elsewhere lead it.
     counts = labelled.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
