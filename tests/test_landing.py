@@ -3,9 +3,12 @@ import json
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
+from postlake.session import configure
 from postlake.sources import payloads as pl
 from postlake.sources import search
 from postlake.sources.lake import read_table
@@ -44,6 +47,12 @@ def test_schema_drift_matches_brute_force(spark):
     assert ("data[].public_metrics.like_count", "number") in got
 
 
+def test_long_lines_reach_python_in_small_batches(spark):
+    lines = configure(spark).range(0, 2000, numPartitions=1).select(F.repeat(F.lit("x"), 20_000).alias("payload"))
+    sizes = lines.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"size": [b.nbytes]}) for b in batches), "size long").collect()
+    assert sum(r.size for r in sizes) >= 40_000_000 and max(r.size for r in sizes) < 10_000_000
+
+
 def test_key_paths_walks_nested_arrays():
     doc = json.dumps({"a": [{"b": 1, "c": [{"d": None}]}, {"b": "x"}], "e": True})
     got = {(p, k): n for p, k, n in pl.key_paths(doc)}
