@@ -105,6 +105,11 @@ def account_rank(posts: DataFrame, damping: float = DAMPING, tolerance: float =
     rounds therefore work on x(v) = 1 + d * (sum over u of x(u) w(u,v)/W(u)) and
     real edges alone, until the sum of changes is below ``tolerance`` of the sum
     of x; x divided by its sum is the rank.
+
+    Accounts are numbered, and edges stay dealt by their author, so a round
+    shuffles nothing but one sum per replied account and task. After some rounds
+    the changes shrink by a steady ratio; every second block therefore ends with
+    a step to where they lead. Rounds converge from any x, so that only saves rounds.
     """
     edges = cut_lineage(weighted_reply_edges(posts), "rank-edges")
     out_w = edges.groupBy(F.col("src").alias("v")).agg(F.sum("w").alias("out_weight"))
@@ -112,40 +117,49 @@ def account_rank(posts: DataFrame, damping: float = DAMPING, tolerance: float =
     vertices = edges.select(F.col("src").alias("v")).unionByName(edges.select(F.col("dst").alias("v"))).distinct()
     vertices = cut_lineage(
         vertices.join(out_w, "v", "left").join(in_w, "v", "left").select(
+            F.monotonically_increasing_id().alias("n"),
             "v",
             F.coalesce("out_weight", F.lit(0)).cast("bigint").alias("out_weight"),
             F.coalesce("in_weight", F.lit(0)).cast("bigint").alias("in_weight"),
         )
     )
-    links = edges.join(out_w.withColumnRenamed("v", "src"), "src").select(
-        "src", "dst", (F.col("w") / F.col("out_weight")).alias("p")
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = (
+        edges.join(vertices.select(F.col("v").alias("src"), F.col("n").alias("a"), "out_weight"), "src")
+        .join(vertices.select(F.col("v").alias("dst"), F.col("n").alias("b")), "dst")
+        .select("a", "b", (F.col("w") / F.col("out_weight")).alias("p"))
     )
-    links = cut_lineage(links, "rank-links").persist(StorageLevel.MEMORY_AND_DISK)
-    start = cut_lineage(vertices.select("v", F.lit(0.0).alias("c")), "rank-nodes")
-    ranks = start.select("v", F.lit(1.0).alias("x"))
+    links = links.repartition(parts, "a").persist(StorageLevel.MEMORY_AND_DISK)
+    nodes = vertices.select("n").repartition(parts, "n").persist(StorageLevel.MEMORY_AND_DISK)
+    ranks = nodes.select("n", F.lit(1.0).alias("x"))
+    blocks, last = 0, None
     while True:
         # A block of rounds is chained lazily and runs as one job when it is
         # written out; convergence is checked between consecutive blocks.
         nxt = ranks
         for _ in range(CHECKPOINT_EVERY):
-            # Contributions along edges plus a zero for every vertex, summed in
-            # one aggregation: a vertex without incoming edges keeps its row.
-            flows = links.join(nxt.withColumnRenamed("v", "src"), "src").select(
-                F.col("dst").alias("v"), (F.col("x") * F.col("p")).alias("c")
-            )
-            nxt = flows.unionByName(start).groupBy("v").agg((1.0 + damping * F.sum("c")).alias("x"))
+            flows = links.join(nxt.withColumnRenamed("n", "a"), "a").groupBy(F.col("b").alias("n"))
+            sums = flows.agg(F.sum(F.col("x") * F.col("p")).alias("c"))
+            # An account that nobody replies to keeps its row.
+            nxt = nodes.join(sums, "n", "left").select("n", (1.0 + damping * F.coalesce("c", F.lit(0.0))).alias("x"))
         # The change since the previous block is written with the block, so
         # the convergence check reads two small columns instead of a join.
-        block = nxt.join(ranks.withColumnRenamed("x", "before"), "v")
-        block = cut_lineage(block.select("v", "x", F.abs(F.col("x") - F.col("before")).alias("change")), "ranks")
-        ranks = block.select("v", "x")
-        sums = block.agg(F.sum("change").alias("change"), F.sum("x").alias("total")).first()
+        block = nxt.join(ranks.withColumnRenamed("x", "before"), "n")
+        block = cut_lineage(block.select("n", "x", (F.col("x") - F.col("before")).alias("change")), "ranks")
+        sums = block.agg(F.sum(F.abs("change")).alias("change"), F.sum("x").alias("total")).first()
+        ranks = block.select("n", "x")
         if sums.total is None or sums.change < tolerance * sums.total:
             break
-    ranks = ranks.select("v", (F.col("x") / F.lit(sums.total)).alias("rank"))
-    result = ranks.join(vertices, "v").select(
+        blocks += 1
+        if blocks % 2 == 0:
+            ratio = min(sums.change / last, damping**CHECKPOINT_EVERY)
+            ranks = block.select("n", (F.col("x") + F.col("change") * (ratio / (1 - ratio))).alias("x"))
+        last = sums.change
+    ranks = ranks.select("n", (F.col("x") / F.lit(sums.total)).alias("rank"))
+    result = ranks.join(vertices, "n").select(
         F.col("v").alias("account_id"), "rank", "out_weight", "in_weight"
     )
     result = cut_lineage(result, "account-rank")
     links.unpersist()
+    nodes.unpersist()
     return result

@@ -139,6 +139,14 @@ def test_account_rank_matches_power_iteration(spark):
         assert got[v].out_weight == int(w[ix[v]].sum()) and got[v].in_weight == int(w[:, ix[v]].sum())
 
 
+def test_account_rank_needs_few_rounds(spark, monkeypatch):
+    written = []
+    cut = graph.cut_lineage
+    monkeypatch.setattr(graph, "cut_lineage", lambda df, label="stage": written.append(label) or cut(df, label))
+    graph.account_rank(posts(spark, "sf0.01"))
+    assert written.count("ranks") <= 8
+
+
 @pytest.mark.parametrize("root", ROOTS)
 def test_like_model_beats_training_median(spark, root, scratch_dir):
     df = posts(spark, root)
@@ -172,6 +180,15 @@ def test_topics_use_rare_words_and_leave_posts_without_text_null(spark):
     assert learning.post_topics(posts_frame(spark, rows).limit(0)).collect() == []
 
 
+def test_topics_are_learnt_in_parts_of_limited_size(spark, monkeypatch):
+    monkeypatch.setattr(learning, "TOPIC_TASK_POSTS", 5)
+    seen = []
+    fit = learning.Pipeline.fit
+    monkeypatch.setattr(learning.Pipeline, "fit", lambda self, df: seen.append(df.rdd.getNumPartitions()) or fit(self, df))
+    rows = [{"id": str(i), "text": "river boat water" if i % 2 else "engine wheel road"} for i in range(300)]
+    assert len(learning.post_topics(posts_frame(spark, rows), k=2).collect()) == 300 and seen == [60]
+
+
 def test_components_of_a_long_chain(spark):
     """Far more steps from end to end than there are rounds."""
     chain = [(i, i + 1) for i in range(1, 300)] + [(1000, 1001)]
