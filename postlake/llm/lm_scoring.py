@@ -18,12 +18,10 @@ import os
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.llm.bitmap import may_be_in, value_bitmap
 from postlake.llm.pair_sums import numbered_rows, pair_sums
 from postlake.llm.tables import in_small_batches, read_corpus
 from postlake.llm.token_alignment import BYTE_VOCABULARY, ByteLevel
@@ -63,23 +61,23 @@ def token_pairs(vocabulary: str):
     return count
 
 
-def pair_counts(texts: DataFrame, label: str) -> DataFrame:
-    """How often each pair occurs in all rows of ``texts`` (pairs), and in how many rows."""
-    counts = texts.select(F.inline("pairs")).groupBy("a", "b").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("rows"))
-    return cut_lineage(counts, label)
+def pair_counts(texts: DataFrame) -> DataFrame:
+    """How often each pair occurs in all rows of ``texts`` (pairs, is_target) and in those of the target, and in how many rows."""
+    pairs = texts.select("is_target", F.inline("pairs"))
+    in_target = F.sum(F.when(F.col("is_target"), F.col("n")).otherwise(0))
+    counts = pairs.groupBy("a", "b").agg(F.sum("n").alias("n"), in_target.alias("n_target"), F.count(F.lit(1)).alias("rows"))
+    return cut_lineage(counts, "pair-counts")
 
 
-def loss_differences(target: DataFrame, corpus: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
-    """Target loss less background loss of every pair in the corpus: a, b, rows and difference.
+def loss_differences(counts: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
+    """Target loss less background loss of every counted pair: a, b, rows and difference.
 
     Each estimate leans on that of the single token, which leans on equal shares of
     all tokens of the corpus.
     """
-    sizes = [c.agg(F.sum("n").alias("n")).first().n or 0 for c in (target, corpus)]
+    sizes = [n or 0 for n in counts.agg(F.sum("n_target"), F.sum("n")).first()]
     scale = sizes[0] / sizes[1] if all(sizes) else 1.0
-    both = corpus.select("a", "b", "rows", (F.col("n") * scale).alias("n_corpus")).join(
-        target.select("a", "b", F.col("n").alias("n_target")), ["a", "b"], "left"
-    ).fillna(0, ["n_target"])
+    both = counts.select("a", "b", "rows", "n_target", (F.col("n") * scale).alias("n_corpus"))
     # One row per token of the vocabulary.
     contexts, tokens = (
         both.groupBy(c).agg(*(F.sum(n).alias(f"{n}_{c}") for n in ("n_target", "n_corpus"))) for c in ("a", "b")
@@ -94,20 +92,12 @@ def loss_differences(target: DataFrame, corpus: DataFrame, smoothing: float = SM
     return both.join(contexts, "a").join(tokens, "b").select("a", "b", "rows", difference.alias("difference"))
 
 
-def _among(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``ids`` (target_id).
-
-    A bitmap of the ids sorts out most others first, so only texts that are
-    wanted are shuffled, however many ids there are.
-    """
-    bitmap = value_bitmap(ids.select(F.xxhash64("target_id").alias("value")), "value")
-
-    @F.pandas_udf("boolean")
-    def wanted(hashes: pd.Series) -> pd.Series:
-        return pd.Series(may_be_in(bitmap, hashes.to_numpy().view(np.uint64)))
-
-    some = docs.where(F.col("doc_id").isNotNull()).where(wanted(F.xxhash64("doc_id")))
-    return some.join(ids.hint("merge"), F.col("doc_id") == F.col("target_id"), "left_semi")
+def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` with a column that tells whether their doc_id is in ``ids``, however many ids there are."""
+    ids = ids.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("target_id"))
+    ids = ids.where("target_id is not null").distinct()
+    joined = docs.join(ids.hint("merge"), F.col("doc_id") == F.col("target_id"), "left")
+    return joined.select(*docs.columns, F.col("target_id").isNotNull().alias("is_target"))
 
 
 def score_documents(
@@ -122,12 +112,10 @@ def score_documents(
     shares of all tokens. An empty table gives no rows.
     """
     docs = in_small_batches(docs).select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    ids = target_ids.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("target_id"))
-    ids = ids.where("target_id is not null").distinct()
     tokens = token_pairs(vocabulary)("text").alias("tokens")
-    rows = numbered_rows(docs.select("doc_id", tokens).select("doc_id", "tokens.*"), "token-pairs")
-    target = pair_counts(_among(docs, ids).select(tokens).select("tokens.pairs"), "target-pairs")
-    model = cut_lineage(loss_differences(target, pair_counts(rows, "corpus-pairs")), "pair-losses")
+    counted = _marked(docs, target_ids).select("doc_id", "is_target", tokens)
+    rows = numbered_rows(counted.select("doc_id", "is_target", "tokens.*"), "token-pairs")
+    model = cut_lineage(loss_differences(pair_counts(rows)), "pair-losses")
     totals = pair_sums(rows, model, COMMON_PAIRS, total=F.col("n") * F.col("difference"))
     return rows.join(totals, "row_no", "left").select("doc_id", "n_tokens", (F.col("total") / F.col("n_tokens")).alias("score"))
 

@@ -55,6 +55,7 @@ class ByteLevel:
     _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
     # The quick encoder can't look ahead over longer white space.
     _WIDE = re.compile(r"\s{1000}")
+    _MAY_BE_WIDE = re.compile(r"\s{10}")
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
@@ -76,7 +77,8 @@ class ByteLevel:
 
     def encode(self, text: str) -> list[int]:
         text = " " + text
-        if self.quick is None or self._WIDE.search(text):
+        # Long white space also shows in every hundredth character, which is quicker to look through.
+        if self.quick is None or self._MAY_BE_WIDE.search(text[::100]) and self._WIDE.search(text):
             return self.tokenizer.encode(text, add_special_tokens=False).ids
         return self.quick.encode_ordinary(text)
 

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -205,6 +206,21 @@ def test_scores_equal_plain_models(spark, monkeypatch):
     assert lm_scoring.score_documents(df.limit(0), df, BYTE_LEVEL).collect() == []
 
 
+def test_each_text_is_tokenized_once(spark, monkeypatch):
+    """Also those of the target."""
+    seen, count = spark.sparkContext.accumulator(0), lm_scoring.token_pairs(BYTE_LEVEL).func
+
+    @F.arrow_udf("struct<n_tokens:long,pairs:array<struct<a:int,b:int,n:int>>>")
+    def counted(texts: pa.Array) -> pa.Array:
+        seen.add(len(texts))
+        return count(texts)
+
+    monkeypatch.setattr(lm_scoring, "token_pairs", lambda _: counted)
+    df = spark.createDataFrame([(i, f"text {i}") for i in range(20)], "doc_id long, text string")
+    assert lm_scoring.score_documents(df, df.where("doc_id < 15"), BYTE_LEVEL).count() == 20
+    assert seen.value == 20
+
+
 def test_shards_are_even_and_gapless(spark, docs):
     many = spark.range(5000).select(F.col("id").alias("doc_id"), F.expr("repeat('x', int(id % 90))").alias("text"))
     for df, shards in ((many, 7), (docs.select("doc_id", "text"), 3), (many.limit(0), 4)):
