@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 import os
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -42,16 +43,22 @@ REMEMBERED = 300_000
 _CHUNKS = "part int, chunk int, n_ids long, doc_ids array<long>, lengths array<long>, planes array<binary>"
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordEncoder(dict):
     """Ids, as little-endian 32-bit integers, of words without white space.
 
-    For vocabularies that drop white space and never join words across it: the
-    ids of a text are then those of its words, and repeated words are encoded once.
+    For vocabularies that ignore case, drop white space and never join words across
+    it or letters with marks: the ids of a text are then those of its words, and
+    repeated words are encoded once, whatever their case and the marks after them.
     """
 
     # What Python takes for white space and the tokenizer doesn't.
     _SEPARATORS = re.compile("[\x1c-\x1f]")
-    _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]*)")
+    # Letters, then marks other than the apostrophe, which can belong to a word.
+    _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@[-`{-~]*)")
 
     def __init__(self, path: str) -> None:
         super().__init__()
@@ -63,17 +70,24 @@ class WordEncoder(dict):
         self.letters = str.maketrans({c: to_bytes.pre_tokenize_str(c)[0][0] for c in letters})
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def word(self, word: str) -> bytes:
+        plain = self._PLAIN.fullmatch(word)
+        if not plain:
+            return self.whole(word)
+        letters, marks = plain.groups()
+        lower = letters.lower()
+        if letters and marks:
+            return self[lower] + self[marks]
+        if lower != letters:
+            return self[lower]
+        return _packed([t.id for t in self.model.tokenize(word if word.isascii() else word.translate(self.letters))])
 
     def __missing__(self, word: str) -> bytes:
         found = self.older.get(word)
         if found is None:
-            plain = self._PLAIN.fullmatch(word)
-            if plain:
-                pieces = (plain[1].lower().translate(self.letters), plain[2])
-                found = np.array([t.id for p in pieces if p for t in self.model.tokenize(p)], "<u4").tobytes()
-            else:
-                found = self.whole(word)
+            found = self.word(word)
         if len(self) >= REMEMBERED:
             self.older = dict(self)
             self.clear()

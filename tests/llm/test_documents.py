@@ -4,6 +4,7 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -251,6 +252,15 @@ def test_token_files_round_trip(spark, docs, scratch_dir, bits):
         start += len(ids) // 4
 
 
+def test_words_are_tokenized_once_in_any_case_and_before_any_marks():
+    encoder = token_planes.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], token_planes.VOCABULARY))
+    model, seen = encoder.model, []
+    encoder.model = SimpleNamespace(tokenize=lambda piece: seen.append(piece) or model.tokenize(piece))
+    text = "harbour Harbour. HARBOUR, harbour!! (harbour) it's Harbour_ <harbour> harbour"
+    assert encoder.encode(text) == encoder.whole(text)
+    assert seen.count("harbour") == 1
+
+
 def test_search_equals_brute_force(spark):
     draw = np.random.default_rng(1)
     vectors = [(i, v.tolist()) for i, v in enumerate(draw.normal(size=(300, 12)) * draw.choice([0.01, 1, 50], (300, 1)))]
