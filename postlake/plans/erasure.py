erase_accounts: read only the folders near what is erased

Symptom: erasing an account read every table whole twice, once to find its partitions and once more to rewrite a few of them.
Evidence: both scans of posts read 828,917 rows, while the rewritten partitions held 24,774; the join with the list of touched partitions dropped rows only after they were read.
Fix: the rewrite filters on the values of the partition columns first, so Spark skips the other folders; the join still picks the exact partitions.
Effect: at 1 GB of input CPU 1036 -> 1075 s, shuffle 3.56 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 6.25 -> 3.96 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 4538 -> 4753 s, shuffle 21.29 -> 21.29 GB, spill 0.00 -> 0.00 GB, read 37.89 -> 23.99 GB, longest task 32 -> 37 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1050 -> 941 s, shuffle 3.52 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 6.16 -> 3.91 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -48,7 +48,11 @@ def _rewrite(
     if not touched:
         return 0
     names = spark.createDataFrame([tuple(r[c] for c in partitions) for r in touched], stored.select(*partitions).schema)
-    kept = clean(stored.join(F.broadcast(names), list(partitions), "left_semi")).select(*stored.columns)
+    # A join alone reads every folder before it drops rows; these filters leave most folders unread.
+    near = stored
+    for c in partitions:
+        near = near.where(F.col(c).isin({r[c] for r in touched}))
+    kept = clean(near.join(F.broadcast(names), list(partitions), "left_semi")).select(*stored.columns)
     emptied = [{c: r[c] for c in partitions} for r in touched if not r.left]
     if len(emptied) < len(touched):
         replace_partitions(kept, path, partitions, emptied)

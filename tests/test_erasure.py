@@ -4,6 +4,7 @@ import datetime as dt
 import glob
 import json
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -28,6 +29,23 @@ def test_tables_are_not_shuffled_to_find_their_partitions(spark, scratch_dir, mo
     assert spark.read.parquet(f"{scratch_dir}/posts").count() == 45
 
 
+def test_folders_without_the_accounts_are_read_once(spark, scratch_dir, monkeypatch):
+    """Made-up posts of two dates and two terms; account 7 wrote under one term on one date, and once without a term."""
+    plans = []
+    replace = erasure.replace_partitions
+    monkeypatch.setattr(erasure, "replace_partitions", lambda df, *rest: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or replace(df, *rest))
+    authors = {("acme", D1): "1", ("acme", D2): "7", ("other", D2): "17", (None, D1): "7"}
+    rows = [{"id": f"{i}{k}", "author_id": a, "query": q, "process_date": d} for i, ((q, d), who) in enumerate(authors.items()) for k, a in enumerate((who, "2", "2", None))]
+    posts_frame(spark, rows).write.partitionBy("query", "process_date").parquet(f"{scratch_dir}/posts")
+    hit = F.coalesce(F.col("author_id") == "7", F.lit(False))
+    erasure._rewrite(spark, f"{scratch_dir}/posts", ("query", "process_date"), hit.cast("int"), lambda r: r.where(~hit), stays=~hit)
+    # Both columns narrow down the folders before any row is read.
+    folders = next(line for line in plans[0].splitlines() if "author_id" in line)
+    assert re.search(r"query#\d+ (IN|=|INSET) ", folders) and re.search(r"process_date#\d+ (IN|=|INSET) ", folders)
+    left = {r.id for r in spark.read.parquet(f"{scratch_dir}/posts").collect()}
+    assert "10" not in left and left >= {r["id"] for r in rows if r["author_id"] != "7"}
+
+
 def test_accounts_leave_all_layers(spark, scratch_dir):
     """Made-up tables in which account 7 wrote something on the second date only."""
     lake = f"{scratch_dir}/lake"
