rising_words_daily: group posts before taking them apart into words

Symptom: tasks filled their memory and spilled while counting the posts of each word.
Evidence: counting distinct ids kept and shuffled a row for each word of each post, 13,614,686 rows from 828,917 posts, with up to 218 MB in a task. In a session with 1 GB of memory, Spark's event log showed 2,847 MB spilled from 0.07 GB of posts.
Fix: rows of the same post and date are grouped first, with their few different texts; then each word is plainly counted, and partial counts stay small.
Effect: at 1 GB of input CPU 1235 -> 421 s, shuffle 3.16 -> 1.08 GB, spill 2.13 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 85 -> 14 s, peak JVM execution memory of a task 885 -> 75 MB; at 6 GB of input CPU 6009 -> 1576 s, shuffle 18.46 -> 6.45 GB, spill 12.97 -> 0.00 GB, read 3.36 -> 3.36 GB, longest task 122 -> 17 s, peak JVM execution memory of a task 2550 -> 101 MB; with hot keys, at 1 GB of input CPU 1156 -> 407 s, shuffle 3.15 -> 1.08 GB, spill 2.16 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 81 -> 14 s, peak JVM execution memory of a task 885 -> 75 MB.

@@ -44,10 +44,16 @@ def rising_words_daily(posts: DataFrame, n: int = 10) -> DataFrame:
     A word's rise is seven times its posts of the day minus its posts of the
     seven days before. Ties go to the smaller word.
     """
-    used = posts.select(
-        event_date("created_at").alias("created_date"), "id", F.explode(F.array_distinct(words("text"))).alias("word")
-    ).where(F.col("created_date").isNotNull() & F.col("id").isNotNull())
-    daily = used.groupBy("created_date", "word").agg(F.count_distinct("id").alias("n_posts"))
+    # A post loaded several times has the same text or a few versions of it. With these in one row,
+    # words are plainly counted, and no task holds each word of each post to tell ids apart.
+    texts = (
+        posts.select(event_date("created_at").alias("created_date"), "id", "text")
+        .where(F.col("created_date").isNotNull() & F.col("id").isNotNull())
+        .groupBy("created_date", "id")
+        .agg(F.collect_set("text").alias("texts"))
+    )
+    used = texts.select("created_date", F.explode(F.array_distinct(words(F.concat_ws(" ", "texts")))).alias("word"))
+    daily = used.groupBy("created_date", "word").agg(F.count(F.lit(1)).alias("n_posts"))
     before = Window.partitionBy("word").orderBy(F.unix_date("created_date")).rangeBetween(-BASE_DAYS, -1)
     rise = BASE_DAYS * F.col("n_posts") - F.coalesce(F.sum("n_posts").over(before), F.lit(0))
     best_first = Window.partitionBy("created_date").orderBy(F.desc("rise"), "word")
