@@ -218,7 +218,7 @@ def _stored(spark: SparkSession, table: str) -> DataFrame | None:
     return spark.read.schema(f"{found.select(*MERGED_COLUMNS).schema.toDDL()}, added boolean, bucket string").parquet(table)
 
 
-def merge_into(table: str, batch: DataFrame) -> None:
+def merge_into(table: str, batch: DataFrame, known: dict[str, tuple[int, int]] | None = None) -> None:
     """Upsert silver rows into the current-state table at ``table``.
 
     Only the id buckets the batch touches change. Rows are added to a bucket until
@@ -227,16 +227,23 @@ def merge_into(table: str, batch: DataFrame) -> None:
     ``read_current`` never has more than twice the rows to go through. New files
     replace those of their buckets when all of them are written (dynamic partition
     overwrite). Applying the same batch again changes nothing in what is read.
+
+    ``known`` has the merged and the added rows of buckets and is kept up to date. Given
+    again with the next batch, it saves counting buckets that weren't rewritten since.
     """
+    known = {} if known is None else known
     rows = _as_seen(batch).withColumn("bucket", id_bucket("id"))
     new = {r.bucket: r["count"] for r in rows.groupBy("bucket").count().collect()}
     current = _stored(batch.sparkSession, table)
-    merged = dict.fromkeys(new, 0)
-    if current is not None:
-        current = current.where(F.col("bucket").isin(list(new)))
-        for r in current.groupBy("bucket").agg(F.count("*").alias("n"), F.count_if("added").alias("added")).collect():
-            new[r.bucket] += r.added
-            merged[r.bucket] = r.n - r.added
+    uncounted = [b for b in new if b not in known]
+    if current is not None and uncounted:
+        some = current.where(F.col("bucket").isin(uncounted))
+        for r in some.groupBy("bucket").agg(F.count("*").alias("n"), F.count_if("added").alias("added")).collect():
+            known[r.bucket] = (r.n - r.added, r.added)
+    merged = {}
+    for b in new:
+        merged[b], added = known.pop(b, (0, 0))
+        new[b] += added
     full = F.col("bucket").isin([b for b in new if new[b] >= merged[b]])
     if any(new[b] < merged[b] for b in new):
         rows.where(~full).withColumn("added", F.lit(True)).write.mode("append").partitionBy("bucket").parquet(table)
@@ -246,6 +253,7 @@ def merge_into(table: str, batch: DataFrame) -> None:
             every = every.union(current.where(full).select(*MERGED_COLUMNS))
         best = _best_rows(every).withColumns({"added": F.lit(False), "bucket": id_bucket("id")})
         best.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
+    known.update({b: (merged[b], new[b]) for b in new if new[b] < merged[b]})
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
@@ -262,8 +270,9 @@ def merge_partitions(posts: DataFrame, table: str, days: list[dt.date]) -> DataF
     by_day = fresh_dir(spark, "posts-by-run")
     posts.where(F.col("process_date").isin(list(days))).write.partitionBy("process_date").parquet(by_day)
     stored = spark.read.schema(posts.schema).parquet(by_day)
+    known: dict[str, tuple[int, int]] = {}
     for day in sorted(days):
-        merge_into(table, stored.where(F.col("process_date") == F.lit(day)))
+        merge_into(table, stored.where(F.col("process_date") == F.lit(day)), known)
     return read_current(spark, table)
 
 

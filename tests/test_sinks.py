@@ -210,6 +210,25 @@ def test_small_batches_leave_merged_files_alone(spark, scratch_dir):
     assert not first & set(data_files(table, "*.parquet")) and exports.read_current(spark, table).count() == 9
 
 
+def test_buckets_are_counted_again_only_after_a_rewrite(spark, scratch_dir, monkeypatch):
+    """Made-up posts of one bucket: day 1 fills it, days 2 and 3 add rows (one of them twice, one without id), day 4 makes it double."""
+    days = {1: [*range(6)], 2: [0, 6], 3: [7, 7, None], 4: [0, 8]}
+    rows = [{"id": None if i is None else f"11110{i}", "process_date": dt.date(2024, 3, d)} for d, ids in days.items() for i in ids]
+    merge, carried = exports.merge_into, []
+
+    def merge_and_compare(table, batch, known):
+        merge(table, batch, known)
+        counts = spark.read.parquet(table).groupBy("bucket").agg(F.count_if(~F.col("added")).alias("merged"), F.count_if("added").alias("added")).collect()
+        assert known.items() <= {r.bucket: (r.merged, r.added) for r in counts}.items()
+        carried.append(dict(known))
+
+    monkeypatch.setattr(exports, "merge_into", merge_and_compare)
+    found = exports.merge_partitions(posts_frame(spark, rows), f"{scratch_dir}/current", [dt.date(2024, 3, d) for d in days])
+    assert carried == [{}, {"6-1111": (6, 2)}, {"6-1111": (6, 4)}, {}]
+    seen = {r.id: (r.first_seen.day, r.last_seen.day) for r in found.collect()}
+    assert seen == {f"11110{i}": (1, 1) for i in range(1, 6)} | {"111100": (1, 4), "111106": (2, 2), "111107": (3, 3), "111108": (4, 4)}
+
+
 def test_files_of_a_curve_are_skipped_by_author_and_by_date(spark, scratch_dir):
     posts = read_table(spark, os.path.join(data_dir(), "sf0.01"), "posts")
     back = exports.export_curve(posts, f"{scratch_dir}/curve", rows_per_file=200)
